@@ -1,0 +1,316 @@
+"""DuckDB SQL stating what several jobs return, over views named like the tables.
+
+The tests run each statement against the same Parquet tables and compare with
+the Spark job.  ``STORED_WIFI`` restates the WiFi ingest rules (strict JSON,
+typed readings, rejects, first arrival per key) and is the base of the others.
+"""
+
+from __future__ import annotations
+
+
+
+def _ovf(x: str) -> str:
+    """Particle counter overflow text reads as -1."""
+    return f"CASE WHEN {x} = 'ovf' THEN '-1' ELSE {x} END"
+
+
+def _reading(x: str) -> str:
+    """Typed reading: 'nan' is NaN, other text must be a finite number."""
+    return (f"CASE WHEN lower(trim({x})) = 'nan' THEN 'nan'::DOUBLE "
+            f"WHEN isfinite(TRY_CAST({x} AS DOUBLE)) THEN TRY_CAST({x} AS DOUBLE) END")
+
+
+def _bad(x: str) -> str:
+    """A present reading that is not a number."""
+    return (f"({x} IS NOT NULL AND lower(trim({x})) <> 'nan' "
+            f"AND NOT coalesce(isfinite(TRY_CAST({x} AS DOUBLE)), false))")
+
+
+_RAW = {"t": "'$.t'", "a": "'$.a'", "b": "'$.b'", "p10": "'$.p10'", "p25": "'$.\"p2.5\"'", "h": "'$.h'"}
+_RAW_COLS = ",\n    ".join(
+    f"CASE WHEN strict THEN {_ovf(f'json_extract_string(txt, {path})') if k in ('p10', 'p25') else f'json_extract_string(txt, {path})'} END AS {k}_raw"
+    for k, path in _RAW.items())
+_NAMES = {"t": "temp", "a": "no2a", "b": "no2b", "p10": "pm10", "p25": "pm25", "h": "humidity"}
+
+# Every WiFi message with its typed fields and the first reason that applies.
+PARSED_WIFI = f"""
+WITH m AS (
+  SELECT seq, topic, srv_ts, payload, try(decode(payload)) AS txt
+  FROM messages WHERE regexp_full_match(topic, 'sensor/[^/]*/data')
+), v0 AS (
+  SELECT *, CASE WHEN json_valid(txt) THEN txt END AS jtxt FROM m
+), j AS (
+  SELECT * REPLACE (jtxt AS txt), txt AS raw_txt, txt IS NOT NULL AS utf8,
+         coalesce(json_type(jtxt) = 'OBJECT', false) AS strict
+  FROM v0
+), f AS (
+  SELECT *,
+    CASE WHEN strict THEN coalesce(TRY_CAST(json_extract_string(txt, '$.id') AS BIGINT),
+                                   TRY_CAST(json_extract_string(txt, '$.i') AS BIGINT)) END AS key_id,
+    CASE WHEN strict THEN json_extract_string(txt, '$.r') END AS r_raw,
+    {_RAW_COLS},
+    CASE WHEN strict THEN json_extract_string(txt, '$.message') END AS msg
+  FROM j
+), v AS (
+  SELECT *,
+    {", ".join(f"{_reading(k + '_raw')} AS {n}" for k, n in _NAMES.items())},
+    TRY_CAST(r_raw AS DOUBLE) AS r_num,
+    {" OR ".join(_bad(k + '_raw') for k in _NAMES)}
+      OR (r_raw IS NOT NULL AND NOT coalesce(isfinite(TRY_CAST(r_raw AS DOUBLE)), false)) AS any_bad
+  FROM f
+)
+SELECT seq, srv_ts, topic, payload,
+  CASE WHEN NOT strict OR key_id IS NULL THEN -1 ELSE key_id END AS id,
+  CASE WHEN r_num BETWEEN -32768 AND 32767 THEN CAST(trunc(r_num) AS SMALLINT) END AS rssi,
+  temp, pm10, pm25, no2a, no2b, humidity,
+  CASE WHEN NOT strict OR key_id IS NULL THEN raw_txt ELSE msg END AS message,
+  CASE WHEN NOT utf8 THEN 'encoding' WHEN NOT strict THEN 'malformed' WHEN key_id IS NULL THEN 'no_id'
+       WHEN any_bad THEN 'bad_number' WHEN r_num < -32768 OR r_num > 32767 THEN 'rssi_range'
+       ELSE 'ok' END AS reason
+FROM v
+"""
+
+# Classified messages: the key rule marks later arrivals of a stored key.
+CLASSIFIED_WIFI = f"""
+WITH p AS ({PARSED_WIFI})
+SELECT * EXCLUDE (reason),
+  CASE WHEN reason = 'ok' AND id >= 0
+        AND row_number() OVER (PARTITION BY id, srv_ts, (reason = 'ok' AND id >= 0) ORDER BY seq) > 1
+       THEN 'duplicate' ELSE reason END AS reason
+FROM p
+"""
+
+# The stored WiFi measures table.
+STORED_WIFI = f"""
+SELECT seq, id, srv_ts, topic, rssi, temp, pm10, pm25, no2a, no2b, humidity, message
+FROM ({CLASSIFIED_WIFI}) WHERE reason IN ('ok', 'malformed', 'no_id')
+"""
+
+WIFI_REJECT_SUMMARY = f"""
+SELECT reason, count(*) AS messages, count(DISTINCT topic) AS topics
+FROM ({CLASSIFIED_WIFI}) GROUP BY reason
+"""
+
+COUNT_REDELIVERIES = f"""
+SELECT id, srv_ts, min(seq) AS seq, CAST(count(*) AS INT) AS msgcount,
+       CAST(count(DISTINCT payload) AS INT) AS distinct_payloads
+FROM ({PARSED_WIFI}) WHERE reason IN ('ok', 'malformed', 'no_id') AND id >= 0
+GROUP BY id, srv_ts
+"""
+
+# Current conditions at 2025-06-12 12:00 UTC.
+CURRENT_CONDITIONS = f"""
+WITH s AS ({STORED_WIFI}),
+c AS (SELECT * REPLACE (
+        CASE WHEN isnan(temp) THEN NULL ELSE temp END AS temp,
+        CASE WHEN isnan(humidity) THEN NULL ELSE humidity END AS humidity,
+        CASE WHEN isnan(pm10) THEN NULL ELSE pm10 END AS pm10,
+        CASE WHEN isnan(pm25) THEN NULL ELSE pm25 END AS pm25,
+        CASE WHEN isnan(no2a) THEN NULL ELSE no2a END AS no2a,
+        CASE WHEN isnan(no2b) THEN NULL ELSE no2b END AS no2b)
+      FROM s WHERE srv_ts <= TIMESTAMPTZ '2025-06-12 12:00:00+00'),
+w AS (SELECT * FROM c WHERE srv_ts > TIMESTAMPTZ '2025-06-12 11:00:00+00' AND temp IS NOT NULL),
+last AS (SELECT id, max(srv_ts) AS srv_ts FROM c GROUP BY id),
+means AS (SELECT id, avg(rssi) AS rssi, avg(temp) AS temp, avg(humidity) AS humidity, avg(pm10) AS pm10,
+                 avg(pm25) AS pm25, avg(no2a) AS no2a, avg(no2b) AS no2b FROM w GROUP BY id),
+z AS (SELECT l.id, l.srv_ts, coalesce(m.rssi, 0) AS rssi, coalesce(m.temp, 0) AS temp,
+             coalesce(m.humidity, 0) AS humidity, coalesce(m.pm10, 0) AS pm10, coalesce(m.pm25, 0) AS pm25,
+             coalesce(m.no2a, 0) AS no2a, coalesce(m.no2b, 0) AS no2b
+      FROM last l LEFT JOIN means m USING (id))
+SELECT z.id, k.sensorname, z.srv_ts,
+  round(z.rssi, 2) AS rssi, round(z.temp, 2) AS temp, round(z.humidity, 2) AS humidity,
+  round(z.pm10, 2) AS pm10, round(z.pm25, 2) AS pm25, round(z.no2a, 2) AS no2a, round(z.no2b, 2) AS no2b,
+  round(coalesce(k.no2_offset, 0) + coalesce(k.no2_no2a_coeff, 0) * z.no2a + coalesce(k.no2_no2b_coeff, 0) * z.no2b
+        + coalesce(k.no2_t_coeff, 0) * z.temp + coalesce(k.no2_rh_coeff, 0) * z.humidity, 2) AS no2,
+  round(coalesce(k.pm10_offset, 0) + coalesce(k.pm10_pm10_coeff, 0) * z.pm10 + coalesce(k.pm10_pm25_coeff, 0) * z.pm25
+        + coalesce(k.pm10_t_coeff, 0) * z.temp + coalesce(k.pm10_rh_coeff, 0) * z.humidity, 2) AS pm10_ug,
+  round(coalesce(k.pm25_offset, 0) + coalesce(k.pm25_pm25_coeff, 0) * z.pm25 + coalesce(k.pm25_pm10_coeff, 0) * z.pm10
+        + coalesce(k.pm25_t_coeff, 0) * z.temp + coalesce(k.pm25_rh_coeff, 0) * z.humidity, 2) AS pm25_ug
+FROM z JOIN coefficients k USING (id)
+"""
+
+# Report rows of the activity report window, NaN as NULL.
+REPORT_ROWS = f"""
+SELECT seq, id, srv_ts,
+  CAST(rssi AS DOUBLE) AS rssi,
+  CASE WHEN isnan(temp) THEN NULL ELSE temp END AS temp,
+  CASE WHEN isnan(humidity) THEN NULL ELSE humidity END AS humidity,
+  CASE WHEN isnan(pm25) THEN NULL ELSE pm25 END AS pm25,
+  CASE WHEN isnan(pm10) THEN NULL ELSE pm10 END AS pm10,
+  CASE WHEN isnan(no2a) THEN NULL ELSE no2a END AS no2a,
+  CASE WHEN isnan(no2b) THEN NULL ELSE no2b END AS no2b,
+  message
+FROM ({STORED_WIFI})
+WHERE id > 100 AND srv_ts >= TIMESTAMPTZ '2025-06-03 06:30:00+00' AND srv_ts <= TIMESTAMPTZ '2025-06-10 06:29:59+00'
+"""
+
+HOURLY_ACTIVITY = f"""
+WITH r AS ({REPORT_ROWS}),
+c AS (SELECT *, CASE WHEN message IS NOT NULL THEN 'startup'
+        WHEN rssi IS NOT NULL AND temp IS NOT NULL AND humidity IS NOT NULL AND pm25 IS NOT NULL
+             AND pm10 IS NOT NULL AND no2a IS NOT NULL AND no2b IS NOT NULL THEN 'full' ELSE 'partial' END AS cls,
+        (epoch_us(srv_ts) - epoch_us(TIMESTAMPTZ '2025-06-03 06:30:00+00')) // 3600000000 AS slot
+      FROM r),
+b AS (SELECT id, slot, count(*) FILTER (cls = 'full') AS "full", count(*) FILTER (cls = 'partial') AS partial,
+        count(*) FILTER (cls = 'startup') AS startup,
+        avg(temp) FILTER (cls = 'full') AS temp, avg(humidity) FILTER (cls = 'full') AS humidity,
+        avg(pm25) FILTER (cls = 'full') AS pm25, avg(pm10) FILTER (cls = 'full') AS pm10,
+        avg(no2a) FILTER (cls = 'full') AS no2a, avg(no2b) FILTER (cls = 'full') AS no2b
+      FROM c GROUP BY id, slot),
+g AS (SELECT id, unnest(range(0, 168)) AS slot FROM (SELECT DISTINCT id FROM r))
+SELECT g.id, TIMESTAMPTZ '2025-06-03 06:30:00+00' + to_microseconds(g.slot * 3600000000) AS slot_start,
+  coalesce(b."full", 0) AS "full", coalesce(b.partial, 0) AS partial, coalesce(b.startup, 0) AS startup,
+  coalesce(b.temp, 0) AS temp, coalesce(b.humidity, 0) AS humidity, coalesce(b.pm25, 0) AS pm25,
+  coalesce(b.pm10, 0) AS pm10, coalesce(b.no2a, 0) AS no2a, coalesce(b.no2b, 0) AS no2b
+FROM g LEFT JOIN b USING (id, slot)
+"""
+
+CADENCE_VIOLATIONS = f"""
+SELECT id, count(*) FILTER (abs("full" - 60) > 30) AS violating_hours, count(*) AS total_hours,
+  CAST(round_even(100.0 * count(*) FILTER (abs("full" - 60) > 30) / count(*), 0) AS DOUBLE) AS percent
+FROM ({HOURLY_ACTIVITY}) GROUP BY id HAVING count(*) FILTER (abs("full" - 60) > 30) > 0
+"""
+
+SILENT_SENSORS = f"""
+SELECT k.id, trim(k.sensorname) AS sensorname, (SELECT max(srv_ts) FROM ({STORED_WIFI}) s WHERE s.id = k.id) AS last_seen
+FROM coefficients k WHERE k.id NOT IN (SELECT id FROM ({REPORT_ROWS}))
+"""
+
+EMPTY_SERIES = f"""
+WITH r AS (SELECT * FROM ({REPORT_ROWS}) WHERE message IS NULL),
+l AS (SELECT * FROM r UNPIVOT (value FOR measure IN (rssi, temp, humidity, pm25, pm10, no2a, no2b)))
+SELECT id, measure FROM (
+  SELECT r.id, m.measure FROM (SELECT DISTINCT id FROM r) r
+  CROSS JOIN (SELECT unnest(['rssi','temp','humidity','pm25','pm10','no2a','no2b']) AS measure) m) a
+WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.id = a.id AND l.measure = a.measure AND l.value IS NOT NULL)
+"""
+
+OUTLIER_SHARE = f"""
+WITH r AS (SELECT * FROM ({REPORT_ROWS}) WHERE message IS NULL),
+l AS (SELECT * FROM r UNPIVOT INCLUDE NULLS (value FOR measure IN (rssi, temp, humidity, pm25, pm10, no2a, no2b))),
+m AS (SELECT measure, median(value) AS median FROM l GROUP BY measure),
+b AS (SELECT measure, median, median - 5 * abs(median) AS low, median + 5 * abs(median) AS high FROM m)
+SELECT b.measure, b.median, b.low, b.high,
+  round(100.0 * count(*) FILTER (l.value < b.low) / count(*), 3) AS below_pct,
+  round(100.0 * count(*) FILTER (l.value > b.high) / count(*), 3) AS above_pct
+FROM l JOIN b USING (measure) GROUP BY b.measure, b.median, b.low, b.high
+"""
+
+EXPORT_RECENT = f"""
+SELECT id, srv_ts, rssi, temp, humidity, pm25, pm10, no2a, no2b FROM ({STORED_WIFI})
+WHERE srv_ts > TIMESTAMPTZ '2025-06-12 11:00:00+00' AND id >= 100
+  AND coalesce(temp, humidity, pm25, pm10, no2a, no2b) IS NOT NULL
+"""
+
+EXPORT_PREVIOUS_DAY = f"""
+SELECT id, srv_ts, rssi, temp, humidity, pm25, pm10, no2a, no2b FROM ({STORED_WIFI})
+WHERE srv_ts >= TIMESTAMPTZ '2025-06-08 22:00:00+00' AND srv_ts < TIMESTAMPTZ '2025-06-09 22:00:00+00'
+  AND id >= 100 AND coalesce(temp, humidity, pm25, pm10, no2a, no2b) IS NOT NULL
+"""
+
+CANARY_CHECK = f"""
+WITH h AS (SELECT message AS token, count(DISTINCT srv_ts) AS stored, min(srv_ts) AS first_seen
+           FROM ({STORED_WIFI}) WHERE id = 0 GROUP BY message)
+SELECT p.token, p.sent_ts, coalesce(h.stored, 0) AS stored, h.first_seen, coalesce(h.stored, 0) = 0 AS lost
+FROM probes p LEFT JOIN h USING (token)
+"""
+
+REPORT_PARAMETERS = r"""
+SELECT k.id, trim(k.sensorname) AS sensorname,
+  coalesce(no2_offset, 0) AS no2_offset, coalesce(no2_no2a_coeff, 0) AS no2_no2a_coeff,
+  coalesce(no2_no2b_coeff, 0) AS no2_no2b_coeff, coalesce(no2_t_coeff, 0) AS no2_t_coeff,
+  coalesce(no2_rh_coeff, 0) AS no2_rh_coeff, coalesce(pm10_offset, 0) AS pm10_offset,
+  coalesce(pm10_pm10_coeff, 0) AS pm10_pm10_coeff, coalesce(pm10_pm25_coeff, 0) AS pm10_pm25_coeff,
+  coalesce(pm10_t_coeff, 0) AS pm10_t_coeff, coalesce(pm10_rh_coeff, 0) AS pm10_rh_coeff,
+  coalesce(pm25_offset, 0) AS pm25_offset, coalesce(pm25_pm25_coeff, 0) AS pm25_pm25_coeff,
+  coalesce(pm25_pm10_coeff, 0) AS pm25_pm10_coeff, coalesce(pm25_t_coeff, 0) AS pm25_t_coeff,
+  coalesce(pm25_rh_coeff, 0) AS pm25_rh_coeff,
+  f.we_zero_total, f.aux_zero_total, f.we_sens_total,
+  coalesce(pm10_offset, 0) <> 0 OR coalesce(pm10_pm10_coeff, 0) <> 0 OR coalesce(pm10_pm25_coeff, 0) <> 0
+   OR coalesce(pm10_t_coeff, 0) <> 0 OR coalesce(pm10_rh_coeff, 0) <> 0 OR coalesce(pm25_offset, 0) <> 0
+   OR coalesce(pm25_pm25_coeff, 0) <> 0 OR coalesce(pm25_pm10_coeff, 0) <> 0 OR coalesce(pm25_t_coeff, 0) <> 0
+   OR coalesce(pm25_rh_coeff, 0) <> 0 AS has_pm_model
+FROM coefficients k LEFT JOIN factory_constants f USING (id)
+"""
+
+STATION_HOURLY_CLEAN = r"""
+WITH l AS (UNPIVOT station_hourly ON no2, pm1, pm25, pm10 INTO NAME pollutant VALUE value)
+SELECT station, tm, pollutant, min(value) AS value FROM l
+WHERE value IS NOT NULL AND NOT isnan(value) AND value >= 0
+GROUP BY station, tm, pollutant HAVING min(value) = max(value)
+"""
+
+PARSE_BROKER_LOG = r"""
+SELECT source, line_no,
+  CASE WHEN regexp_full_match(line, '[0-9]+:.*') THEN make_timestamptz(TRY_CAST(regexp_extract(line, '^([0-9]+):', 1) AS BIGINT) * 1000000) END AS ts,
+  CASE WHEN regexp_full_match(line, '[0-9]+:.*') THEN regexp_replace(regexp_extract(line, '^[0-9]+:(.*)$', 1), '^ ', '') ELSE line END AS text
+FROM log_lines WHERE starts_with(source, 'broker-')
+"""
+
+ERROR_CONTEXT = r"""
+WITH l AS (SELECT DISTINCT source, line_no, line FROM log_lines),
+e AS (SELECT source, line_no FROM l WHERE contains(line, 'ERROR') OR contains(line, 'CRITICAL'))
+SELECT source, line_no, line, contains(line, 'ERROR') OR contains(line, 'CRITICAL') AS is_error
+FROM l WHERE EXISTS (SELECT 1 FROM e WHERE e.source = l.source AND e.line_no <= l.line_no AND l.line_no <= e.line_no + 10)
+"""
+
+BLOCK_AVERAGE = r"""
+WITH s AS (SELECT DISTINCT id, seq, op1, op2 FROM adc_samples)
+SELECT id, (seq - 1) // 32 AS block,
+  CASE WHEN count(op1) = 32 THEN CAST(floor(sum(op1) / 32) AS BIGINT) END AS no2a,
+  CASE WHEN count(op2) = 32 THEN CAST(floor(sum(op2) / 32) AS BIGINT) END AS no2b
+FROM s GROUP BY id, (seq - 1) // 32 HAVING count(*) = 32
+"""
+
+PARSE_SERIAL_FRAMES = r"""
+WITH f AS (
+  SELECT TRY_CAST(substr(source, 8) AS BIGINT) AS id, line_no,
+         regexp_extract(line, '^--ESP:([^:#]*):([^:#]*):([^:#]*):([^:#]*):([^:#]*):([^:#]*)#$',
+                        ['t', 'h', 'a', 'b', 'p10', 'p25']) AS g
+  FROM log_lines WHERE starts_with(source, 'serial-')
+    AND regexp_full_match(line, '--ESP:[^:#]*:[^:#]*:[^:#]*:[^:#]*:[^:#]*:[^:#]*#'))
+SELECT id, line_no, TRY_CAST(g.t AS DOUBLE) AS temp, TRY_CAST(g.h AS DOUBLE) AS humidity,
+  TRY_CAST(g.a AS DOUBLE) AS no2a, TRY_CAST(g.b AS DOUBLE) AS no2b,
+  TRY_CAST(g.p10 AS DOUBLE) AS pm10, TRY_CAST(g.p25 AS DOUBLE) AS pm25
+FROM f
+"""
+
+SLOT_MEANS = f"""
+WITH r AS (SELECT * FROM ({REPORT_ROWS}) WHERE message IS NULL),
+a AS (SELECT epoch_us(date_trunc('minute', min(srv_ts))) AS t0 FROM r),
+s AS (SELECT r.*, (epoch_us(srv_ts) - a.t0) // 300000000 AS slot, a.t0 FROM r, a),
+g AS (SELECT id, slot, any_value(t0) AS t0, count(*) AS n,
+  CASE WHEN count(rssi) = count(*) THEN avg(rssi) END AS rssi,
+  CASE WHEN count(temp) = count(*) THEN avg(temp) END AS temp,
+  CASE WHEN count(humidity) = count(*) THEN avg(humidity) END AS humidity,
+  CASE WHEN count(pm25) = count(*) THEN avg(pm25) END AS pm25,
+  CASE WHEN count(pm10) = count(*) THEN avg(pm10) END AS pm10,
+  CASE WHEN count(no2a) = count(*) THEN avg(no2a) END AS no2a,
+  CASE WHEN count(no2b) = count(*) THEN avg(no2b) END AS no2b
+  FROM s GROUP BY id, slot)
+SELECT id, make_timestamptz(t0 + slot * 300000000) AS slot_start, rssi, temp, humidity, pm25, pm10, no2a, no2b,
+  no2a - no2b AS no2diff FROM g
+"""
+
+# Statements keyed by job name.
+BY_JOB = {
+    "ingest_wifi_messages": STORED_WIFI,
+    "wifi_reject_summary": WIFI_REJECT_SUMMARY,
+    "count_redeliveries": COUNT_REDELIVERIES,
+    "current_conditions": CURRENT_CONDITIONS,
+    "hourly_activity": HOURLY_ACTIVITY,
+    "cadence_violations": CADENCE_VIOLATIONS,
+    "silent_sensors": SILENT_SENSORS,
+    "empty_series": EMPTY_SERIES,
+    "outlier_share": OUTLIER_SHARE,
+    "export_recent": EXPORT_RECENT,
+    "export_previous_day": EXPORT_PREVIOUS_DAY,
+    "canary_check": CANARY_CHECK,
+    "report_parameters": REPORT_PARAMETERS,
+    "station_hourly_clean": STATION_HOURLY_CLEAN,
+    "parse_broker_log": PARSE_BROKER_LOG,
+    "error_context": ERROR_CONTEXT,
+    "block_average": BLOCK_AVERAGE,
+    "parse_serial_frames": PARSE_SERIAL_FRAMES,
+    "slot_means": SLOT_MEANS,
+}

@@ -1,0 +1,42 @@
+"""Each job with a reference statement returns the same rows as DuckDB does."""
+
+from __future__ import annotations
+
+import pytest
+
+from sensorlake.plans import current, ingest, monitoring, report, signals
+from sensorlake.plans import calibration, exports
+from sensorlake.plans.reference_sql import BY_JOB
+from tests.compare import duck, same_rows
+from tests.conftest import table_dirs
+
+JOBS = {
+    "ingest_wifi_messages": ingest.ingest_wifi_messages,
+    "wifi_reject_summary": ingest.wifi_reject_summary,
+    "count_redeliveries": ingest.count_redeliveries,
+    "current_conditions": current.current_conditions,
+    "hourly_activity": report.hourly_activity,
+    "cadence_violations": report.cadence_violations,
+    "silent_sensors": report.silent_sensors,
+    "empty_series": report.empty_series,
+    "outlier_share": report.outlier_share,
+    "export_recent": exports.export_recent,
+    "export_previous_day": exports.export_previous_day,
+    "canary_check": monitoring.canary_check,
+    "report_parameters": report.report_parameters,
+    "station_hourly_clean": calibration.station_hourly_clean,
+    "parse_broker_log": monitoring.parse_broker_log,
+    "error_context": monitoring.error_context,
+    "block_average": signals.block_average,
+    "parse_serial_frames": signals.parse_serial_frames,
+    "slot_means": report.slot_means,
+}
+
+
+@pytest.mark.parametrize("base", table_dirs())
+@pytest.mark.parametrize("name", sorted(BY_JOB))
+def test_job_matches_reference_sql(spark, base, name):
+    got = JOBS[name](spark, base).toPandas()
+    want = duck(base, BY_JOB[name])
+    problems = same_rows(got, want)
+    assert not problems, "\n".join(problems)
