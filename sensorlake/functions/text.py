@@ -59,9 +59,12 @@ def any_topic(topic, filters) -> Column:
     return cond
 
 
+WHITESPACE = " \t\r\n"
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space, including newlines."""
-    return F.regexp_replace(_c(c), r"^\s+|\s+$", "")
+    return F.btrim(_c(c), F.lit(WHITESPACE))
 
 
 def looks_like_object(text) -> Column:

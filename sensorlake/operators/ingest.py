@@ -44,71 +44,71 @@ def _finite(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-def _reading(raw: Column, overflow: bool) -> tuple[Column, Column]:
-    """Typed value and a flag for a present reading that is not a number.
-
-    ``ovf`` (overflow of the particle counter) becomes -1 when ``overflow``;
-    ``nan`` becomes NaN; anything else must cast to a finite double.
-    """
-    if overflow:
-        raw = F.when(raw == "ovf", F.lit("-1")).otherwise(raw)
-    is_nan = F.lower(F.trim(raw)) == "nan"
-    num = raw.try_cast("double")
-    value = F.when(is_nan, F.lit(float("nan"))).otherwise(F.when(_finite(num), num))
-    bad = raw.isNotNull() & ~is_nan & (num.isNull() | ~_finite(num))
-    return value, bad
-
-
 def parse_wifi(messages: DataFrame, topic_filter: str = WIFI_TOPIC) -> DataFrame:
     """Every WiFi message with its typed fields and one classification reason.
 
     Output columns: the stored columns plus ``payload`` and ``reason`` (one of
     ``WIFI_REASONS`` except ``duplicate``, which needs the key rule).
+
+    The work is staged in three projections so each costly expression (the JSON
+    parse, the brace check, every cast) is evaluated once per row and then
+    referenced by name.
     """
     m = messages.filter(topic_matches("topic", topic_filter))
     text = payload_text()
-    parsed = F.from_json(text, WIFI_WIRE, STRICT_JSON_OPTIONS)
-    m = m.select("seq", "topic", "payload", "srv_ts",
-                 text.alias("_text"),
+    m = m.select("seq", "topic", "payload", "srv_ts", text.alias("_text"),
                  F.expr("is_valid_utf8(cast(payload as string))").alias("_utf8"),
-                 parsed.alias("_j"))
-    strict = (looks_like_object("_text") & F.col("_j").isNotNull()
-              & F.col("_j._corrupt").isNull())
-    j = lambda k: F.col("_j").getField(k)
-    key_id = F.coalesce(j("id").try_cast("long"), j("i").try_cast("long"))
-
-    typed = {}
-    bad_any = F.lit(False)
+                 F.from_json(text, WIFI_WIRE, STRICT_JSON_OPTIONS).alias("_j"),
+                 looks_like_object(text).alias("_obj"))
+
+    def raw(key):
+        v = F.col("_j").getField(key)
+        return F.when(v == "ovf", F.lit("-1")).otherwise(v) if key in ("p10", "p2.5") else v
+
+    staged = [F.col(c) for c in ("seq", "topic", "payload", "srv_ts", "_text", "_utf8")]
+    staged.append((F.col("_obj") & F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()).alias("_strict"))
+    staged.append(F.coalesce(F.col("_j.id").try_cast("long"), F.col("_j.i").try_cast("long")).alias("_kid"))
+    staged.append(F.col("_j.message").alias("_msg"))
+    staged.append(F.col("_j.r").alias("_r_raw"))
+    staged.append(F.col("_j.r").try_cast("double").alias("_r_num"))
     for key, col in WIFI_READINGS:
-        value, bad = _reading(j(key), overflow=key in ("p10", "p2.5"))
-        typed[col] = value
-        bad_any = bad_any | bad
-    r_num = j("r").try_cast("double")
-    r_bad = j("r").isNotNull() & (r_num.isNull() | ~_finite(r_num))
-    r_range = r_num.isNotNull() & _finite(r_num) & ((r_num < SMALLINT_MIN) | (r_num > SMALLINT_MAX))
-    bad_any = bad_any | r_bad
+        staged.append(raw(key).alias(f"_raw_{col}"))
+        staged.append(raw(key).try_cast("double").alias(f"_num_{col}"))
+        staged.append((F.lower(F.trim(raw(key))) == "nan").alias(f"_nan_{col}"))
+    s = m.select(*staged)
+
+    def finite(c: str) -> Column:
+        return ~F.isnan(c) & (F.abs(F.col(c)) != F.lit(float("inf")))
 
+    typed = {}
+    bad_any = F.col("_r_raw").isNotNull() & (F.col("_r_num").isNull() | ~finite("_r_num"))
+    for _, col in WIFI_READINGS:
+        num, is_nan = f"_num_{col}", F.coalesce(F.col(f"_nan_{col}"), F.lit(False))
+        typed[col] = F.when(is_nan, F.lit(float("nan"))).otherwise(F.when(finite(num), F.col(num)))
+        bad_any = bad_any | (F.col(f"_raw_{col}").isNotNull() & ~is_nan
+                             & (F.col(num).isNull() | ~finite(num)))
+    r_range = F.col("_r_num").isNotNull() & finite("_r_num") & (
+        (F.col("_r_num") < SMALLINT_MIN) | (F.col("_r_num") > SMALLINT_MAX))
+    strict = F.col("_strict")
+    quarantined = ~strict | F.col("_kid").isNull()
     reason = (F.when(~F.col("_utf8"), "encoding")
               .when(~strict, "malformed")
-              .when(key_id.isNull(), "no_id")
+              .when(F.col("_kid").isNull(), "no_id")
               .when(bad_any, "bad_number")
               .when(r_range, "rssi_range")
               .otherwise("ok"))
-    quarantined = ~strict
-    keep = lambda c: F.when(~quarantined, c)
-    return m.select(
+
+    def keep(c: Column) -> Column:
+        return F.when(strict, c)
+
+    return s.select(
         "seq",
-        F.when(quarantined | key_id.isNull(), F.lit(-1).cast("long")).otherwise(key_id).alias("id"),
+        F.when(quarantined, F.lit(-1).cast("long")).otherwise(F.col("_kid")).alias("id"),
         "srv_ts",
         "topic",
-        keep(F.when(~r_range, r_num.cast("smallint"))).alias("rssi"),
-        keep(typed["temp"]).alias("temp"),
-        keep(typed["pm10"]).alias("pm10"),
-        keep(typed["pm25"]).alias("pm25"),
-        keep(typed["no2a"]).alias("no2a"),
-        keep(typed["no2b"]).alias("no2b"),
-        keep(typed["humidity"]).alias("humidity"),
-        F.when(quarantined | key_id.isNull(), F.col("_text")).otherwise(j("message")).alias("message"),
+        keep(F.when(~r_range, F.col("_r_num").cast("smallint"))).alias("rssi"),
+        *[keep(typed[c]).alias(c) for c in ("temp", "pm10", "pm25", "no2a", "no2b", "humidity")],
+        F.when(quarantined, F.col("_text")).otherwise(F.col("_msg")).alias("message"),
         "payload",
         reason.alias("reason"),
     )
@@ -123,16 +123,16 @@ def classify_wifi(messages: DataFrame) -> DataFrame:
     """``parse_wifi`` plus the key rule: later arrivals of a stored key become ``duplicate``.
 
     Only rows that would be stored under a real id (reason ``ok``, id >= 0) take
-    part in the key rule; quarantined rows (id -1) are all kept.
+    part in the key rule; quarantined rows (id -1) are all kept.  The rank is
+    computed in one window over all rows (keyed rows form their own partitions),
+    so the messages are parsed once.
     """
     p = parse_wifi(messages)
-    keyed = p.filter((F.col("reason") == "ok") & (F.col("id") >= 0))
-    ranked = keyed.withColumn("_rank", first_arrival_rank(["id", "srv_ts"]))
-    ranked = ranked.withColumn(
-        "reason", F.when(F.col("_rank") > 1, F.lit("duplicate")).otherwise(F.col("reason"))
-    ).drop("_rank")
-    rest = p.filter(~((F.col("reason") == "ok") & (F.col("id") >= 0)))
-    return ranked.unionByName(rest)
+    keyed = (F.col("reason") == "ok") & (F.col("id") >= 0)
+    p = p.withColumn("_keyed", keyed)
+    rank = F.row_number().over(Window.partitionBy("_keyed", "id", "srv_ts").orderBy("seq"))
+    return p.withColumn("reason", F.when(F.col("_keyed") & (rank > 1), F.lit("duplicate"))
+                        .otherwise(F.col("reason"))).drop("_keyed")
 
 
 STORED_REASONS = ("ok", "malformed", "no_id")
@@ -179,21 +179,17 @@ def rekey_duplicates(messages: DataFrame) -> DataFrame:
     not yet used at that time.
     """
     p = parse_wifi(messages).filter(F.col("reason").isin(*STORED_REASONS))
-    p = p.withColumn(
-        "_rank",
-        F.when(F.col("id") >= 0, first_arrival_rank(["id", "srv_ts"])).otherwise(F.lit(None)),
-    )
-    first = p.filter(F.col("_rank") == 1).select(
-        "seq", F.col("id").alias("new_id"), "srv_ts", "message")
-    moved = p.filter(F.col("_rank").isNull() | (F.col("_rank") > 1))
-    moved = moved.withColumn(
-        "new_id", -F.row_number().over(Window.partitionBy("srv_ts").orderBy("seq")).cast("long"))
-    moved = moved.select(
-        "seq", "new_id", "srv_ts",
-        F.when(F.col("_rank") > 1, F.concat(F.lit("duplicate of "), F.col("id").cast("string")))
-        .otherwise(F.col("message")).alias("message"),
-    )
-    return first.unionByName(moved)
+    real = F.col("id") >= 0
+    first = F.row_number().over(Window.partitionBy(real, "id", "srv_ts").orderBy("seq"))
+    p = p.withColumn("_moved", ~real | (first > 1))
+    slot = -F.row_number().over(Window.partitionBy("_moved", "srv_ts").orderBy("seq")).cast("long")
+    message = (F.when(real, F.concat(F.lit("duplicate of "), F.col("id").cast("string")))
+               .otherwise(F.col("message")))
+    return p.select(
+        "seq",
+        F.when(F.col("_moved"), slot).otherwise(F.col("id")).alias("new_id"),
+        "srv_ts",
+        F.when(F.col("_moved"), message).otherwise(F.col("message")).alias("message"))
 
 
 # ---------------------------------------------------------------------------
