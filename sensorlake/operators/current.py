@@ -61,7 +61,10 @@ def current_conditions(stored: DataFrame, coefficients: DataFrame, as_of,
         agg = agg.select("id", "srv_ts", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in MEASURES])
     coeffs = coefficients.select("id", "sensorname", *NO2_COEFFS, *PM10_COEFFS, *PM25_COEFFS)
     j = agg.join(coeffs, "id", "inner")
-    r2 = lambda c: F.round(c, 2)
+
+    def r2(c):
+        return F.round(c, 2)
+
     return j.select(
         "id", "sensorname", "srv_ts",
         *[r2(F.col(c)).alias(c) for c in ("rssi", "temp", "humidity", "pm10", "pm25", "no2a", "no2b")],

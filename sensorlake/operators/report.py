@@ -226,7 +226,10 @@ def outlier_share(rows: DataFrame, factor: float = 5.0, approximate: bool = Fals
         F.count_if(F.col("value") < F.col("low")).alias("_below"),
         F.count_if(F.col("value") > F.col("high")).alias("_above"),
     )
-    r3 = lambda c: F.round(F.lit(100.0) * F.col(c) / F.col("_n"), 3)
+
+    def r3(c):
+        return F.round(F.lit(100.0) * F.col(c) / F.col("_n"), 3)
+
     return agg.select("measure", "median", "low", "high", r3("_below").alias("below_pct"),
                       r3("_above").alias("above_pct"))
 

@@ -70,7 +70,10 @@ def block_average(adc: DataFrame, n: int = 32) -> DataFrame:
         F.count("op1").alias("_n1"), F.count("op2").alias("_n2"),
         F.sum("op1").alias("_s1"), F.sum("op2").alias("_s2"))
     agg = agg.filter(F.col("_rows") == n)
-    mean = lambda s, k: F.when(F.col(k) == n, F.floor(F.col(s) / F.lit(n)).cast("long"))
+
+    def mean(s, k):
+        return F.when(F.col(k) == n, F.floor(F.col(s) / F.lit(n)).cast("long"))
+
     return agg.select("id", "block", mean("_s1", "_n1").alias("no2a"), mean("_s2", "_n2").alias("no2b"))
 
 

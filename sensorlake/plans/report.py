@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake.operators import correlation as corr
 from sensorlake.operators import report as ops
 from sensorlake.plans.common import REPORT_END, REPORT_START, stored_wifi, table
+from sensorlake.plans.ingest import STORED_WIFI_SQL
 
 
 def _rows(spark, base, start=REPORT_START, end=REPORT_END):
@@ -82,3 +83,116 @@ def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 def pivot_sensor_slots(spark: SparkSession, base: str, measure: str = "no2a") -> DataFrame:
     return corr.pivot_sensor_slots(slot_means(spark, base), measure)
+
+
+# DuckDB statements over views named like the tables, stating what the jobs above
+# return; the tests compare each job with its statement.
+
+# Report rows of the activity report window, NaN as NULL.
+REPORT_ROWS_SQL = f"""
+SELECT seq, id, srv_ts,
+  CAST(rssi AS DOUBLE) AS rssi,
+  CASE WHEN isnan(temp) THEN NULL ELSE temp END AS temp,
+  CASE WHEN isnan(humidity) THEN NULL ELSE humidity END AS humidity,
+  CASE WHEN isnan(pm25) THEN NULL ELSE pm25 END AS pm25,
+  CASE WHEN isnan(pm10) THEN NULL ELSE pm10 END AS pm10,
+  CASE WHEN isnan(no2a) THEN NULL ELSE no2a END AS no2a,
+  CASE WHEN isnan(no2b) THEN NULL ELSE no2b END AS no2b,
+  message
+FROM ({STORED_WIFI_SQL})
+WHERE id > 100 AND srv_ts >= TIMESTAMPTZ '2025-06-03 06:30:00+00' AND srv_ts <= TIMESTAMPTZ '2025-06-10 06:29:59+00'
+"""
+
+
+HOURLY_ACTIVITY_SQL = f"""
+WITH r AS ({REPORT_ROWS_SQL}),
+c AS (SELECT *, CASE WHEN message IS NOT NULL THEN 'startup'
+        WHEN rssi IS NOT NULL AND temp IS NOT NULL AND humidity IS NOT NULL AND pm25 IS NOT NULL
+             AND pm10 IS NOT NULL AND no2a IS NOT NULL AND no2b IS NOT NULL THEN 'full' ELSE 'partial' END AS cls,
+        (epoch_us(srv_ts) - epoch_us(TIMESTAMPTZ '2025-06-03 06:30:00+00')) // 3600000000 AS slot
+      FROM r),
+b AS (SELECT id, slot, count(*) FILTER (cls = 'full') AS "full", count(*) FILTER (cls = 'partial') AS partial,
+        count(*) FILTER (cls = 'startup') AS startup,
+        avg(temp) FILTER (cls = 'full') AS temp, avg(humidity) FILTER (cls = 'full') AS humidity,
+        avg(pm25) FILTER (cls = 'full') AS pm25, avg(pm10) FILTER (cls = 'full') AS pm10,
+        avg(no2a) FILTER (cls = 'full') AS no2a, avg(no2b) FILTER (cls = 'full') AS no2b
+      FROM c GROUP BY id, slot),
+g AS (SELECT id, unnest(range(0, 168)) AS slot FROM (SELECT DISTINCT id FROM r))
+SELECT g.id, TIMESTAMPTZ '2025-06-03 06:30:00+00' + to_microseconds(g.slot * 3600000000) AS slot_start,
+  coalesce(b."full", 0) AS "full", coalesce(b.partial, 0) AS partial, coalesce(b.startup, 0) AS startup,
+  coalesce(b.temp, 0) AS temp, coalesce(b.humidity, 0) AS humidity, coalesce(b.pm25, 0) AS pm25,
+  coalesce(b.pm10, 0) AS pm10, coalesce(b.no2a, 0) AS no2a, coalesce(b.no2b, 0) AS no2b
+FROM g LEFT JOIN b USING (id, slot)
+"""
+
+
+CADENCE_VIOLATIONS_SQL = f"""
+SELECT id, count(*) FILTER (abs("full" - 60) > 30) AS violating_hours, count(*) AS total_hours,
+  CAST(round_even(100.0 * count(*) FILTER (abs("full" - 60) > 30) / count(*), 0) AS DOUBLE) AS percent
+FROM ({HOURLY_ACTIVITY_SQL}) GROUP BY id HAVING count(*) FILTER (abs("full" - 60) > 30) > 0
+"""
+
+
+SILENT_SENSORS_SQL = f"""
+SELECT k.id, trim(k.sensorname) AS sensorname, (SELECT max(srv_ts) FROM ({STORED_WIFI_SQL}) s WHERE s.id = k.id) AS last_seen
+FROM coefficients k WHERE k.id NOT IN (SELECT id FROM ({REPORT_ROWS_SQL}))
+"""
+
+
+EMPTY_SERIES_SQL = f"""
+WITH r AS (SELECT * FROM ({REPORT_ROWS_SQL}) WHERE message IS NULL),
+l AS (SELECT * FROM r UNPIVOT (value FOR measure IN (rssi, temp, humidity, pm25, pm10, no2a, no2b)))
+SELECT id, measure FROM (
+  SELECT r.id, m.measure FROM (SELECT DISTINCT id FROM r) r
+  CROSS JOIN (SELECT unnest(['rssi','temp','humidity','pm25','pm10','no2a','no2b']) AS measure) m) a
+WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.id = a.id AND l.measure = a.measure AND l.value IS NOT NULL)
+"""
+
+
+OUTLIER_SHARE_SQL = f"""
+WITH r AS (SELECT * FROM ({REPORT_ROWS_SQL}) WHERE message IS NULL),
+l AS (SELECT * FROM r UNPIVOT INCLUDE NULLS (value FOR measure IN (rssi, temp, humidity, pm25, pm10, no2a, no2b))),
+m AS (SELECT measure, median(value) AS median FROM l GROUP BY measure),
+b AS (SELECT measure, median, median - 5 * abs(median) AS low, median + 5 * abs(median) AS high FROM m)
+SELECT b.measure, b.median, b.low, b.high,
+  round(100.0 * count(*) FILTER (l.value < b.low) / count(*), 3) AS below_pct,
+  round(100.0 * count(*) FILTER (l.value > b.high) / count(*), 3) AS above_pct
+FROM l JOIN b USING (measure) GROUP BY b.measure, b.median, b.low, b.high
+"""
+
+
+REPORT_PARAMETERS_SQL = r"""
+SELECT k.id, trim(k.sensorname) AS sensorname,
+  coalesce(no2_offset, 0) AS no2_offset, coalesce(no2_no2a_coeff, 0) AS no2_no2a_coeff,
+  coalesce(no2_no2b_coeff, 0) AS no2_no2b_coeff, coalesce(no2_t_coeff, 0) AS no2_t_coeff,
+  coalesce(no2_rh_coeff, 0) AS no2_rh_coeff, coalesce(pm10_offset, 0) AS pm10_offset,
+  coalesce(pm10_pm10_coeff, 0) AS pm10_pm10_coeff, coalesce(pm10_pm25_coeff, 0) AS pm10_pm25_coeff,
+  coalesce(pm10_t_coeff, 0) AS pm10_t_coeff, coalesce(pm10_rh_coeff, 0) AS pm10_rh_coeff,
+  coalesce(pm25_offset, 0) AS pm25_offset, coalesce(pm25_pm25_coeff, 0) AS pm25_pm25_coeff,
+  coalesce(pm25_pm10_coeff, 0) AS pm25_pm10_coeff, coalesce(pm25_t_coeff, 0) AS pm25_t_coeff,
+  coalesce(pm25_rh_coeff, 0) AS pm25_rh_coeff,
+  f.we_zero_total, f.aux_zero_total, f.we_sens_total,
+  coalesce(pm10_offset, 0) <> 0 OR coalesce(pm10_pm10_coeff, 0) <> 0 OR coalesce(pm10_pm25_coeff, 0) <> 0
+   OR coalesce(pm10_t_coeff, 0) <> 0 OR coalesce(pm10_rh_coeff, 0) <> 0 OR coalesce(pm25_offset, 0) <> 0
+   OR coalesce(pm25_pm25_coeff, 0) <> 0 OR coalesce(pm25_pm10_coeff, 0) <> 0 OR coalesce(pm25_t_coeff, 0) <> 0
+   OR coalesce(pm25_rh_coeff, 0) <> 0 AS has_pm_model
+FROM coefficients k LEFT JOIN factory_constants f USING (id)
+"""
+
+
+SLOT_MEANS_SQL = f"""
+WITH r AS (SELECT * FROM ({REPORT_ROWS_SQL}) WHERE message IS NULL),
+a AS (SELECT epoch_us(date_trunc('minute', min(srv_ts))) AS t0 FROM r),
+s AS (SELECT r.*, (epoch_us(srv_ts) - a.t0) // 300000000 AS slot, a.t0 FROM r, a),
+g AS (SELECT id, slot, any_value(t0) AS t0, count(*) AS n,
+  CASE WHEN count(rssi) = count(*) THEN avg(rssi) END AS rssi,
+  CASE WHEN count(temp) = count(*) THEN avg(temp) END AS temp,
+  CASE WHEN count(humidity) = count(*) THEN avg(humidity) END AS humidity,
+  CASE WHEN count(pm25) = count(*) THEN avg(pm25) END AS pm25,
+  CASE WHEN count(pm10) = count(*) THEN avg(pm10) END AS pm10,
+  CASE WHEN count(no2a) = count(*) THEN avg(no2a) END AS no2a,
+  CASE WHEN count(no2b) = count(*) THEN avg(no2b) END AS no2b
+  FROM s GROUP BY id, slot)
+SELECT id, make_timestamptz(t0 + slot * 300000000) AS slot_start, rssi, temp, humidity, pm25, pm10, no2a, no2b,
+  no2a - no2b AS no2diff FROM g
+"""

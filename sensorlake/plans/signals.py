@@ -27,3 +27,30 @@ def block_average(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_pm_mass(spark: SparkSession, base: str) -> DataFrame:
     return ops.hourly_pm_mass(hourly_activity(spark, base))
+
+
+# DuckDB statements over views named like the tables, stating what the jobs above
+# return; the tests compare each job with its statement.
+
+
+BLOCK_AVERAGE_SQL = r"""
+WITH s AS (SELECT DISTINCT id, seq, op1, op2 FROM adc_samples)
+SELECT id, (seq - 1) // 32 AS block,
+  CASE WHEN count(op1) = 32 THEN CAST(floor(sum(op1) / 32) AS BIGINT) END AS no2a,
+  CASE WHEN count(op2) = 32 THEN CAST(floor(sum(op2) / 32) AS BIGINT) END AS no2b
+FROM s GROUP BY id, (seq - 1) // 32 HAVING count(*) = 32
+"""
+
+
+PARSE_SERIAL_FRAMES_SQL = r"""
+WITH f AS (
+  SELECT TRY_CAST(substr(source, 8) AS BIGINT) AS id, line_no,
+         regexp_extract(line, '^--ESP:([^:#]*):([^:#]*):([^:#]*):([^:#]*):([^:#]*):([^:#]*)#$',
+                        ['t', 'h', 'a', 'b', 'p10', 'p25']) AS g
+  FROM log_lines WHERE starts_with(source, 'serial-')
+    AND regexp_full_match(line, '--ESP:[^:#]*:[^:#]*:[^:#]*:[^:#]*:[^:#]*:[^:#]*#'))
+SELECT id, line_no, TRY_CAST(g.t AS DOUBLE) AS temp, TRY_CAST(g.h AS DOUBLE) AS humidity,
+  TRY_CAST(g.a AS DOUBLE) AS no2a, TRY_CAST(g.b AS DOUBLE) AS no2b,
+  TRY_CAST(g.p10 AS DOUBLE) AS pm10, TRY_CAST(g.p25 AS DOUBLE) AS pm25
+FROM f
+"""
