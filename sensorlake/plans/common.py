@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators.ingest import ingest_lora, ingest_wifi
-from sensorlake.sources.tables import read_table
+from sensorlake.sources.tables import read_fact_table, read_table
 
 # Clock of the current-conditions, staleness and hourly-feed jobs (UTC).
 AS_OF = "2025-06-12 12:00:00"
@@ -31,7 +31,8 @@ CALIBRATION_PERIODS = (
 
 
 def messages(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "messages")
+    """Landed broker messages; every job parses their JSON payloads."""
+    return read_fact_table(spark, base, "messages")
 
 
 def stored_wifi(spark: SparkSession, base: str) -> DataFrame:
