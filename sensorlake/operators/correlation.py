@@ -37,16 +37,21 @@ def slot_means(rows: DataFrame, minutes: int = 5) -> DataFrame:
     to the minute (computed once as a scalar subquery)."""
     width = minutes * 60 * 1_000_000
     data = rows.filter(F.col("message").isNull())
-    anchor = data.select(F.unix_micros(F.date_trunc("minute", F.min("srv_ts")))).scalar()
-    slot = F.floor((F.unix_micros("srv_ts") - anchor) / F.lit(width)).cast("long")
-    binned = data.withColumn("slot", slot)
+    # the anchor is a one-row aggregate attached to every row by a broadcast
+    # equi-join on a constant key, inside the same plan as the means
+    anchor = data.agg(F.unix_micros(F.date_trunc("minute", F.min("srv_ts"))).alias("_anchor")) \
+        .withColumn("_k", F.lit(1))
+    binned = data.withColumn("_k", F.lit(1)).join(F.broadcast(anchor), "_k")
+    slot = F.floor((F.unix_micros("srv_ts") - F.col("_anchor")) / F.lit(width)).cast("long")
+    binned = binned.withColumn("slot", slot)
     agg = binned.groupBy("id", "slot").agg(
+        F.first("_anchor").alias("_anchor"),
         F.count(F.lit(1)).alias("_rows"),
         *[F.avg(c).alias(f"_m_{c}") for c in MEASURES],
         *[F.count(c).alias(f"_n_{c}") for c in MEASURES],
     )
     means = {c: F.when(F.col(f"_n_{c}") == F.col("_rows"), F.col(f"_m_{c}")) for c in MEASURES}
-    start = F.timestamp_micros(anchor + F.col("slot") * F.lit(width))
+    start = F.timestamp_micros(F.col("_anchor") + F.col("slot") * F.lit(width))
     return agg.select("id", start.alias("slot_start"), *[means[c].alias(c) for c in MEASURES],
                       (means["no2a"] - means["no2b"]).alias("no2diff"))
 

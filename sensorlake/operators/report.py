@@ -70,21 +70,27 @@ def activity_bins(rows: DataFrame, start, width_us: int = HOUR_US) -> DataFrame:
     )
 
 
-def densify(bins: DataFrame, ids: DataFrame, n_slots: int, fill: float | None = 0.0,
+def densify(bins: DataFrame, n_slots: int, fill: float | None = 0.0,
             count_cols=("full", "partial", "startup"), value_cols=READINGS) -> DataFrame:
-    """Every sensor in ``ids`` x every slot ``0 .. n_slots-1``; gaps filled.
+    """Every sensor of ``bins`` x every slot ``0 .. n_slots-1``; gaps filled.
 
-    The grid is generated per sensor with ``explode(sequence(...))`` and joined to
-    the bins on (id, slot); counts of an empty slot are 0, values ``fill``.
+    Each sensor's non-empty slots are gathered into one map (at most
+    ``n_slots`` entries, bounded by the report length, not by the data), and the
+    full slot range is generated from it with ``explode(sequence(...))``.  The
+    bins are shuffled once more, by sensor; no join and no second pass over the
+    bins is needed.  Counts of an empty slot are 0, values ``fill``.
     """
-    grid = ids.select("id", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                  F.lit(n_slots - 1).cast("long"))).alias("slot"))
-    j = grid.join(bins, ["id", "slot"], "left")
+    cols = list(count_cols) + list(value_cols)
+    per_id = bins.groupBy("id").agg(F.map_from_entries(F.collect_list(
+        F.struct("slot", F.struct(*cols)))).alias("_m"))
+    grid = per_id.select("id", "_m", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                          F.lit(n_slots - 1).cast("long"))).alias("slot"))
+    cell = F.try_element_at(F.col("_m"), F.col("slot"))
     out = [F.col("id"), F.col("slot")]
-    out += [F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in count_cols]
-    out += [(F.coalesce(F.col(c), F.lit(fill)) if fill is not None else F.col(c)).alias(c)
+    out += [F.coalesce(cell.getField(c), F.lit(0).cast("long")).alias(c) for c in count_cols]
+    out += [(F.coalesce(cell.getField(c), F.lit(fill)) if fill is not None else cell.getField(c)).alias(c)
             for c in value_cols]
-    return j.select(*out)
+    return grid.select(*out)
 
 
 def hourly_activity(stored: DataFrame, start, end, width_us: int = HOUR_US,
@@ -96,8 +102,7 @@ def hourly_activity(stored: DataFrame, start, end, width_us: int = HOUR_US,
     """
     rows = report_rows(stored, start, end)
     bins = activity_bins(rows, start, width_us)
-    ids = rows.select("id").distinct()
-    grid = densify(bins, ids, slot_count(start, end, width_us), 0.0 if missing == "zero" else None)
+    grid = densify(bins, slot_count(start, end, width_us), 0.0 if missing == "zero" else None)
     return grid.select("id", _slot_start(start, F.col("slot"), width_us).alias("slot_start"),
                        "full", "partial", "startup", *READINGS)
 
@@ -163,11 +168,17 @@ def hourly_concentrations(grid: DataFrame, coefficients: DataFrame, factory: Dat
 
 def silent_sensors(coefficients: DataFrame, stored: DataFrame, start, end) -> DataFrame:
     """Registered sensors without any report row in the range, with their last time seen."""
-    rows = report_rows(stored, start, end).select("id").distinct()
-    silent = coefficients.join(rows, "id", "left_anti")
-    seen = stored.groupBy("id").agg(F.max("srv_ts").alias("last_seen"))
-    return silent.join(seen, "id", "left").select("id", F.trim("sensorname").alias("sensorname"),
-                                                   "last_seen")
+    in_range = F.col("id") > 100
+    if start is not None:
+        in_range = in_range & (F.col("srv_ts") >= ts_lit(start))
+    if end is not None:
+        in_range = in_range & (F.col("srv_ts") <= ts_lit(end))
+    # one pass over the stored rows gives both the report presence and the last time seen
+    seen = stored.groupBy("id").agg(F.max("srv_ts").alias("last_seen"),
+                                    F.count_if(in_range).alias("_in_range"))
+    j = coefficients.join(seen, "id", "left")
+    return j.filter(F.coalesce(F.col("_in_range"), F.lit(0)) == 0).select(
+        "id", F.trim("sensorname").alias("sensorname"), "last_seen")
 
 
 def long_measures(rows: DataFrame, measures=MEASURES, keep=("id",)) -> DataFrame:
