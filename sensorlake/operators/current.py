@@ -96,6 +96,10 @@ def snapshot_json(current: DataFrame) -> DataFrame:
     return current.select("id", body.alias("json"))
 
 
+# Measures of the latest-reading view, in its column order.
+LATEST_MEASURES = ("rssi", "temp", "humidity", "pm10", "pm25", "no2a", "no2b")
+
+
 def latest_reading(stored: DataFrame, coefficients: DataFrame) -> DataFrame:
     """Newest row with a temperature per registered sensor (ties: lowest seq),
     with its NO2 coefficients (NULL read as 0).
@@ -104,9 +108,9 @@ def latest_reading(stored: DataFrame, coefficients: DataFrame) -> DataFrame:
     maximum time and aggregates partially before the shuffle.
     """
     rows = stored.filter(F.col("temp").isNotNull() & ~F.isnan("temp"))
-    row = F.struct("seq", "srv_ts", *MEASURES)
+    row = F.struct("seq", "srv_ts", *LATEST_MEASURES)
     order = F.struct(F.col("srv_ts"), (-F.col("seq")).alias("neg_seq"))
     newest = rows.groupBy("id").agg(F.max_by(row, order).alias("r")).select("id", "r.*")
     coeffs = coefficients.select("id", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in NO2_COEFFS])
     return newest.join(coeffs, "id", "inner").select(
-        "id", "seq", "srv_ts", *MEASURES, *NO2_COEFFS)
+        "id", "seq", "srv_ts", *LATEST_MEASURES, *NO2_COEFFS)

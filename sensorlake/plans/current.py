@@ -54,3 +54,14 @@ SELECT z.id, k.sensorname, z.srv_ts,
         + coalesce(k.pm25_t_coeff, 0) * z.temp + coalesce(k.pm25_rh_coeff, 0) * z.humidity, 2) AS pm25_ug
 FROM z JOIN coefficients k USING (id)
 """
+
+
+LATEST_READING_SQL = f"""
+WITH r AS (SELECT * FROM ({STORED_WIFI_SQL}) WHERE temp IS NOT NULL AND NOT isnan(temp)),
+b AS (SELECT id, arg_min(seq, (-epoch_us(srv_ts), seq)) AS seq FROM r GROUP BY id)
+SELECT r.id, r.seq, r.srv_ts, r.rssi, r.temp, r.humidity, r.pm10, r.pm25, r.no2a, r.no2b,
+  coalesce(k.no2_offset, 0) AS no2_offset, coalesce(k.no2_no2a_coeff, 0) AS no2_no2a_coeff,
+  coalesce(k.no2_no2b_coeff, 0) AS no2_no2b_coeff, coalesce(k.no2_t_coeff, 0) AS no2_t_coeff,
+  coalesce(k.no2_rh_coeff, 0) AS no2_rh_coeff
+FROM b JOIN r USING (id, seq) JOIN coefficients k USING (id)
+"""

@@ -196,3 +196,70 @@ g AS (SELECT id, slot, any_value(t0) AS t0, count(*) AS n,
 SELECT id, make_timestamptz(t0 + slot * 300000000) AS slot_start, rssi, temp, humidity, pm25, pm10, no2a, no2b,
   no2a - no2b AS no2diff FROM g
 """
+
+
+HOURLY_CONCENTRATIONS_SQL = f"""
+WITH g AS ({HOURLY_ACTIVITY_SQL}),
+k AS (SELECT k.*, f.we_zero_total, f.aux_zero_total, f.we_sens_total
+      FROM coefficients k LEFT JOIN factory_constants f USING (id))
+SELECT k.id, g.slot_start + INTERVAL 1 HOUR AS tm,
+  CASE WHEN k.we_sens_total <> 0 THEN ((g.no2a * 0.0001875 - k.we_zero_total) - (g.no2b * 0.0001875 - k.aux_zero_total)) / k.we_sens_total END AS no2_factory,
+  coalesce(no2_offset, 0) + coalesce(no2_no2a_coeff, 0) * g.no2a + coalesce(no2_no2b_coeff, 0) * g.no2b
+    + coalesce(no2_t_coeff, 0) * g.temp + coalesce(no2_rh_coeff, 0) * g.humidity AS no2,
+  coalesce(pm10_offset, 0) + coalesce(pm10_pm10_coeff, 0) * g.pm10 + coalesce(pm10_pm25_coeff, 0) * g.pm25
+    + coalesce(pm10_t_coeff, 0) * g.temp + coalesce(pm10_rh_coeff, 0) * g.humidity AS pm10,
+  coalesce(pm25_offset, 0) + coalesce(pm25_pm25_coeff, 0) * g.pm25 + coalesce(pm25_pm10_coeff, 0) * g.pm10
+    + coalesce(pm25_t_coeff, 0) * g.temp + coalesce(pm25_rh_coeff, 0) * g.humidity AS pm25,
+  g.temp, g.humidity
+FROM k LEFT JOIN g USING (id)
+"""
+
+
+REPORT_EXTENT_SQL = f"""
+WITH r AS (SELECT * FROM ({STORED_WIFI_SQL}) WHERE id > 100)
+SELECT count(DISTINCT id) AS sensors, min(srv_ts) AS start_ts, max(srv_ts) AS end_ts, count(*) AS "rows",
+  (epoch_us(max(srv_ts)) - epoch_us(min(srv_ts))) // 3600000000 + 1 AS hours
+FROM r
+"""
+
+
+CLAMP_OUTLIERS_SQL = f"""
+WITH r AS (SELECT * FROM ({REPORT_ROWS_SQL}) WHERE message IS NULL),
+l AS (SELECT * FROM r UNPIVOT (value FOR measure IN (rssi, temp, humidity, pm25, pm10, no2a, no2b))),
+m AS (SELECT measure, median(value) AS med FROM l GROUP BY measure),
+b AS (SELECT measure, med - 5 * abs(med) AS lo, med + 5 * abs(med) AS hi FROM m),
+w AS (SELECT max(lo) FILTER (measure = 'rssi') AS rssi_lo, max(hi) FILTER (measure = 'rssi') AS rssi_hi,
+             max(lo) FILTER (measure = 'temp') AS temp_lo, max(hi) FILTER (measure = 'temp') AS temp_hi,
+             max(lo) FILTER (measure = 'humidity') AS humidity_lo, max(hi) FILTER (measure = 'humidity') AS humidity_hi,
+             max(lo) FILTER (measure = 'pm25') AS pm25_lo, max(hi) FILTER (measure = 'pm25') AS pm25_hi,
+             max(lo) FILTER (measure = 'pm10') AS pm10_lo, max(hi) FILTER (measure = 'pm10') AS pm10_hi,
+             max(lo) FILTER (measure = 'no2a') AS no2a_lo, max(hi) FILTER (measure = 'no2a') AS no2a_hi,
+             max(lo) FILTER (measure = 'no2b') AS no2b_lo, max(hi) FILTER (measure = 'no2b') AS no2b_hi FROM b)
+SELECT seq, id, srv_ts,
+  CASE WHEN rssi < rssi_lo THEN rssi_lo WHEN rssi > rssi_hi THEN rssi_hi ELSE rssi END AS rssi,
+  CASE WHEN temp < temp_lo THEN temp_lo WHEN temp > temp_hi THEN temp_hi ELSE temp END AS temp,
+  CASE WHEN humidity < humidity_lo THEN humidity_lo WHEN humidity > humidity_hi THEN humidity_hi ELSE humidity END AS humidity,
+  CASE WHEN pm25 < pm25_lo THEN pm25_lo WHEN pm25 > pm25_hi THEN pm25_hi ELSE pm25 END AS pm25,
+  CASE WHEN pm10 < pm10_lo THEN pm10_lo WHEN pm10 > pm10_hi THEN pm10_hi ELSE pm10 END AS pm10,
+  CASE WHEN no2a < no2a_lo THEN no2a_lo WHEN no2a > no2a_hi THEN no2a_hi ELSE no2a END AS no2a,
+  CASE WHEN no2b < no2b_lo THEN no2b_lo WHEN no2b > no2b_hi THEN no2b_hi ELSE no2b END AS no2b
+FROM r, w
+"""
+
+
+REPORT_SERIES_SQL = f"""
+WITH g AS ({HOURLY_ACTIVITY_SQL}),
+r AS (SELECT * FROM ({REPORT_ROWS_SQL}) WHERE message IS NULL)
+SELECT 'activity' AS section, measure, id, slot_start AS tm, CAST(value AS DOUBLE) AS value
+FROM (SELECT id, slot_start, CAST("full" AS DOUBLE) AS "full", CAST(partial AS DOUBLE) AS partial,
+             CAST(startup AS DOUBLE) AS startup FROM g)
+     UNPIVOT INCLUDE NULLS (value FOR measure IN ("full", partial, startup))
+UNION ALL
+SELECT 'hourly', measure, id, slot_start, value
+FROM (SELECT id, slot_start, temp, humidity, pm25, pm10, no2a, no2b FROM g)
+     UNPIVOT INCLUDE NULLS (value FOR measure IN (temp, humidity, pm25, pm10, no2a, no2b))
+UNION ALL
+SELECT 'raw', measure, id, srv_ts, value
+FROM (SELECT id, srv_ts, rssi, temp, humidity, pm25, pm10, no2a, no2b FROM r)
+     UNPIVOT INCLUDE NULLS (value FOR measure IN (rssi, temp, humidity, pm25, pm10, no2a, no2b))
+"""

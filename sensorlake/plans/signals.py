@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import signals as ops
 from sensorlake.plans.common import table
-from sensorlake.plans.report import hourly_activity
+from sensorlake.plans.report import HOURLY_ACTIVITY_SQL, hourly_activity
 
 
 def parse_serial_frames(spark: SparkSession, base: str) -> DataFrame:
@@ -54,3 +54,23 @@ SELECT id, line_no, TRY_CAST(g.t AS DOUBLE) AS temp, TRY_CAST(g.h AS DOUBLE) AS
   TRY_CAST(g.p10 AS DOUBLE) AS pm10, TRY_CAST(g.p25 AS DOUBLE) AS pm25
 FROM f
 """
+
+
+HOURLY_PM_MASS_SQL = f"""
+SELECT id, slot_start,
+  pm25 * 3531.5 * (4.0 / 3.0) * pi() * pow(0.44e-6, 3) * 1.65e12 AS pm25_mass,
+  pm10 * 3531.5 * (4.0 / 3.0) * pi() * pow(2.6e-6, 3) * 1.65e12 AS pm10_mass
+FROM ({HOURLY_ACTIVITY_SQL})
+"""
+
+
+PULSE_OCCUPANCY_SQL = r"""
+WITH s AS (SELECT DISTINCT id, channel, t_us, level FROM dust_pulses),
+k AS (SELECT *, lag(level) OVER (PARTITION BY id, channel ORDER BY t_us) AS prev FROM s),
+e AS (SELECT id, channel, t_us, level FROM k WHERE prev IS NULL OR prev <> level),
+p AS (SELECT *, lag(level) OVER (PARTITION BY id, channel ORDER BY t_us) AS sl,
+             lag(t_us) OVER (PARTITION BY id, channel ORDER BY t_us) AS st FROM e)
+SELECT id, channel, t_us // 30000000 AS "window", CAST(sum(t_us - st) AS BIGINT) AS low_us,
+  sum(t_us - st) / 300000.0 AS ratio
+FROM p WHERE level = 1 AND sl = 0 GROUP BY id, channel, t_us // 30000000
+"""
