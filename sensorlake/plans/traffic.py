@@ -23,3 +23,63 @@ def traffic_hourly_speed(spark: SparkSession, base: str) -> DataFrame:
 
 def feed_freshness(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     return ops.feed_freshness(import_traffic(spark, base), as_of)
+
+
+# DuckDB statements over views named like the tables, stating what the jobs above
+# return; the tests compare each job with its statement.
+
+
+IMPORT_TRAFFIC_SQL = r"""
+WITH d AS (
+  SELECT snapshot_id, body FROM traffic_snapshots
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.features') = 'ARRAY'
+), f AS (
+  SELECT d.snapshot_id, CAST(e.key AS BIGINT) AS pos, e.value AS feat
+  FROM d, json_each(d.body, '$.features') AS e
+), p AS (
+  SELECT snapshot_id, pos,
+    substr(feat->>'$.properties.Id', 1, 100) AS id,
+    TRY_CAST(feat->>'$.properties.Timestamp' AS TIMESTAMPTZ) AS timestmp,
+    substr(feat->>'$.properties.Name', 1, 100) AS name,
+    substr(feat->>'$.properties.Type', 1, 10) AS type,
+    TRY_CAST(trim(feat->>'$.properties.Length') AS INTEGER) AS length,
+    TRY_CAST(trim(feat->>'$.properties.Traveltime') AS INTEGER) AS traveltime,
+    TRY_CAST(trim(feat->>'$.properties.Velocity') AS INTEGER) AS velocity,
+    feat->>'$.geometry.type' AS gtype,
+    TRY_CAST(json_extract(feat, '$.geometry.coordinates') AS DOUBLE[][]) AS coords
+  FROM f
+), w AS (
+  SELECT *, gtype || '(' || array_to_string(list_transform(coords, lambda pt: array_to_string(
+      list_transform(pt, lambda x: regexp_replace(CAST(x AS VARCHAR), '\.0$', '')), ' ')), ',') || ')' AS coordinates
+  FROM p WHERE gtype IS NOT NULL AND len(coords) > 0
+)
+SELECT id, timestmp, arg_min(name, (snapshot_id, pos)) AS name, arg_min(type, (snapshot_id, pos)) AS type,
+  arg_min(length, (snapshot_id, pos)) AS length, arg_min(traveltime, (snapshot_id, pos)) AS traveltime,
+  arg_min(velocity, (snapshot_id, pos)) AS velocity, arg_min(coordinates, (snapshot_id, pos)) AS coordinates
+FROM w
+WHERE id IS NOT NULL AND timestmp IS NOT NULL AND name IS NOT NULL AND type IS NOT NULL AND length IS NOT NULL
+GROUP BY id, timestmp
+"""
+
+
+TRAFFIC_HOURLY_SPEED_SQL = f"""
+SELECT id, date_trunc('hour', timestmp) AS hour, count(*) AS n, avg(traveltime) AS mean_traveltime,
+  avg(velocity) FILTER (velocity >= 0) AS mean_velocity
+FROM ({IMPORT_TRAFFIC_SQL}) GROUP BY id, date_trunc('hour', timestmp)
+"""
+
+
+ARCHIVE_TRAFFIC_SQL = f"""
+SELECT id, timestmp, timestmp < TIMESTAMPTZ '2025-06-09 12:00:00+00' AS archived,
+  CASE WHEN timestmp < TIMESTAMPTZ '2025-06-09 12:00:00+00' THEN 'traveltime_20250609' END AS archive
+FROM ({IMPORT_TRAFFIC_SQL})
+"""
+
+
+FEED_FRESHNESS_SQL = f"""
+WITH n AS (SELECT max(timestmp) AS newest FROM ({IMPORT_TRAFFIC_SQL}) WHERE timestmp <= TIMESTAMPTZ '2025-06-12 12:00:00+00')
+SELECT newest, CAST(floor((epoch(TIMESTAMPTZ '2025-06-12 12:00:00+00') - epoch(newest)) / 60) AS BIGINT) AS age_min,
+  floor((epoch(TIMESTAMPTZ '2025-06-12 12:00:00+00') - epoch(newest)) / 60) > 10
+  AND floor((epoch(TIMESTAMPTZ '2025-06-12 12:00:00+00') - epoch(newest)) / 60) < 120 AS alert
+FROM n
+"""
