@@ -206,3 +206,35 @@ def test_outlier_bounds_are_inside(spark):
     # median 3.0, band [-12, 18]: 20 and 21 above, -13 below, NULL in the denominator
     assert (t.median, t.low, t.high) == (3.0, -12.0, 18.0)
     assert t.above_pct == round(200 / 8, 3) and t.below_pct == round(100 / 8, 3)
+
+
+@pytest.mark.parametrize("r, n", [(0.99, 3), (0.7, 4)])
+def test_p_value_matches_closed_forms(r, n):
+    import pandas as pd
+
+    from sensorlake.functions.stats import correlation_p_values
+
+    df = n - 2
+    t = abs(r) * math.sqrt(df / (1 - r * r))
+    # Student t tails with one and two degrees of freedom have closed forms
+    want = 1 - 2 / math.pi * math.atan(t) if df == 1 else 1 - t / math.sqrt(2 + t * t)
+    got = correlation_p_values(pd.Series([r]), pd.Series([n]))[0]
+    assert abs(got - want) < 1e-12
+
+
+@pytest.mark.parametrize("r, n", [(0.5, 10), (-0.3, 40), (0.9, 5), (0.05, 200)])
+def test_p_value_matches_integrated_t_density(r, n):
+    import numpy as np
+    import pandas as pd
+
+    from sensorlake.functions.stats import correlation_p_values
+
+    df = n - 2
+    t = abs(r) * math.sqrt(df / (1 - r * r))
+    # two-sided tail of Student t by integrating its density on a fine grid
+    x = np.linspace(t, t + 2000.0, 4_000_001)
+    dens = math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / math.sqrt(df * math.pi) \
+        * (1 + x * x / df) ** (-(df + 1) / 2)
+    want = 2 * np.trapezoid(dens, x)
+    got = correlation_p_values(pd.Series([r]), pd.Series([n]))[0]
+    assert abs(got - want) < 1e-6
