@@ -74,3 +74,14 @@ SELECT id, channel, t_us // 30000000 AS "window", CAST(sum(t_us - st) AS BIGINT)
   sum(t_us - st) / 300000.0 AS ratio
 FROM p WHERE level = 1 AND sl = 0 GROUP BY id, channel, t_us // 30000000
 """
+
+
+DUST_COUNTS_SQL = f"""
+WITH o AS ({PULSE_OCCUPANCY_SQL}),
+w AS (SELECT id, "window", coalesce(max(ratio) FILTER (channel = 'P1'), 0) AS r1,
+             coalesce(max(ratio) FILTER (channel = 'P2'), 0) AS r2 FROM o GROUP BY id, "window")
+SELECT id, "window",
+  1.1 * pow(r2, 3) - 3.8 * pow(r2, 2) + 520 * r2 + 0.62 AS pm10,
+  (1.1 * pow(r1, 3) - 3.8 * pow(r1, 2) + 520 * r1 + 0.62) - (1.1 * pow(r2, 3) - 3.8 * pow(r2, 2) + 520 * r2 + 0.62) AS pm25
+FROM w
+"""
