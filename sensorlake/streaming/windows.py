@@ -37,12 +37,21 @@ def hourly_partials(rows: DataFrame, offset: str = "30 minutes") -> DataFrame:
         *[F.sum(F.when(full, F.col(c))).alias(f"s_{c}") for c in READINGS])
 
 
-def hourly_from_partials(partials: DataFrame) -> DataFrame:
-    """Merge partials into one row per (id, window)."""
+def hourly_from_partials(partials: DataFrame, missing: str = "zero") -> DataFrame:
+    """Merge partials into one row per (id, window).
+
+    As in the batch report, a window without full rows has means of 0
+    (``missing="zero"``) or NULL (``"null"``).
+    """
     agg = partials.groupBy("id", "window_start").agg(
         *[F.sum(c).alias(c) for c in HOURLY_COUNTS], *[F.sum(f"s_{c}").alias(f"s_{c}") for c in READINGS])
+    fill = F.lit(0.0) if missing == "zero" else F.lit(None).cast("double")
+
+    def mean(c):
+        return F.when(F.col("full") > 0, F.col(f"s_{c}") / F.col("full")).otherwise(fill)
+
     return agg.select("id", "window_start", *[F.col(c).cast("long").alias(c) for c in HOURLY_COUNTS],
-                      *[(F.col(f"s_{c}") / F.when(F.col("full") > 0, F.col("full"))).alias(c) for c in READINGS])
+                      *[mean(c).alias(c) for c in READINGS])
 
 
 def trailing_partials(rows: DataFrame, span: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
