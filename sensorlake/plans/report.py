@@ -8,6 +8,7 @@ from sensorlake.operators import correlation as corr
 from sensorlake.operators import report as ops
 from sensorlake.plans.common import REPORT_END, REPORT_START, stored_wifi, table
 from sensorlake.plans.ingest import STORED_WIFI_SQL
+from sensorlake.session import cut_lineage
 
 
 def _rows(spark, base, start=REPORT_START, end=REPORT_END):
@@ -72,17 +73,23 @@ def slot_means(spark: SparkSession, base: str) -> DataFrame:
     return corr.slot_means(_rows(spark, base))
 
 
+def _written_slot_means(spark: SparkSession, base: str) -> DataFrame:
+    """Slot means written once to the shared folder; the jobs below read them in
+    several branches (sensor count, series, diagonal, pivot columns)."""
+    return cut_lineage(slot_means(spark, base))
+
+
 def pairwise_correlation(spark: SparkSession, base: str) -> DataFrame:
-    return corr.pairwise_correlation(slot_means(spark, base))
+    return corr.pairwise_correlation(_written_slot_means(spark, base))
 
 
 def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
-    slots = slot_means(spark, base)
+    slots = _written_slot_means(spark, base)
     return corr.correlation_matrix(corr.pairwise_correlation(slots), slots)
 
 
 def pivot_sensor_slots(spark: SparkSession, base: str, measure: str = "no2a") -> DataFrame:
-    return corr.pivot_sensor_slots(slot_means(spark, base), measure)
+    return corr.pivot_sensor_slots(_written_slot_means(spark, base), measure)
 
 
 # DuckDB statements over views named like the tables, stating what the jobs above

@@ -53,3 +53,17 @@ def pickle_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and continue from that copy.
+
+    Used where a derived table (much smaller than its input) feeds several
+    branches of a job: the input is then read and processed once, and a lost
+    executor recomputes from the written copy instead of the whole lineage.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(spark.conf.get(CHECKPOINT_CONF))
+    return df.checkpoint(eager=True)
