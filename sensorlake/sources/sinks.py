@@ -11,13 +11,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
     return fs.exists(p)
 
 
+def _marker(target: str, batch_id: int) -> str:
+    # a hidden folder: readers of the table skip names starting with '_'
+    return f"{target.rstrip('/')}/_batches/{int(batch_id)}"
+
+
+def batch_committed(spark: SparkSession, target: str, batch_id: int, parts=("date",)) -> bool:
+    """Whether a micro-batch's rows are already in ``target``.
+
+    A batch is committed once its marker exists.  Rows of a batch whose write
+    finished but whose marker was not yet made (the process stopped in between)
+    are found by their ``batch=<id>`` folders, and the marker is made then.
+    """
+    if path_exists(spark, _marker(target, batch_id)):
+        return True
+    fs, _ = _fs_path(spark, target)
+    levels = "/".join("*" for _ in parts)
+    pattern = f"{target.rstrip('/')}/{levels + '/' if levels else ''}batch={int(batch_id)}"
+    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern))
+    if found is not None and len(found) > 0:
+        mark_batch(spark, target, batch_id)
+        return True
+    return False
+
+
+def mark_batch(spark: SparkSession, target: str, batch_id: int) -> None:
+    """Record that a micro-batch's rows are in ``target``."""
+    fs, p = _fs_path(spark, _marker(target, batch_id))
+    fs.create(p, True).close()
+
+
 def first_per_key(df: DataFrame, keys, order: str = "seq") -> DataFrame:
     """The row with the lowest ``order`` per key."""
     from sensorlake.operators.ingest import first_arrival_rank
@@ -49,15 +83,20 @@ def stored_keys(spark: SparkSession, target: str, keys, days, day_col: str = "da
 
 
 def append_unique(df: DataFrame, target: str, keys, ts_col: str, batch_id: int | None = None,
-                  dedupe_order: str | None = "seq", keyed=None) -> int:
+                  dedupe_order: str | None = "seq", keyed=None, row_key=("seq",)) -> int:
     """Append rows whose key is new to ``target``, partitioned by UTC date.
 
     ``keyed`` selects the rows subject to the key rule (default: all); the rest
-    (quarantined rows) are appended as they are.  With a ``batch_id`` the write
-    is idempotent: the batch's partitions are overwritten, so a replayed batch
-    adds nothing.  Returns the number of rows written.
+    (quarantined rows) are appended unless a row with the same ``row_key`` (the
+    landing order) is already stored, so rerunning the same input adds nothing.
+    With a ``batch_id`` the write
+    is idempotent: a replayed batch that is already committed is skipped, so it
+    adds nothing; nothing stored is ever removed.  Returns the number of rows
+    written.
     """
     spark = df.sparkSession
+    if batch_id is not None and batch_committed(spark, target, batch_id):
+        return 0
     keys = list(keys)
     df = df.withColumn("date", F.to_date(ts_col))
     cond = F.lit(True) if keyed is None else keyed
@@ -65,8 +104,11 @@ def append_unique(df: DataFrame, target: str, keys, ts_col: str, batch_id: int |
     other = df.filter(~cond)
     if dedupe_order:
         keyed_rows = first_per_key(keyed_rows, keys, dedupe_order)
-    days = touched_days(keyed_rows)
+    days = touched_days(df)
     keyed_rows = insert_if_absent(keyed_rows, stored_keys(spark, target, keys, days, exclude_batch=batch_id), keys)
+    if keyed is not None and row_key:
+        other = insert_if_absent(other, stored_keys(spark, target, list(row_key), days,
+                                                    exclude_batch=batch_id), list(row_key))
     out = keyed_rows.unionByName(other)
     if batch_id is not None:
         out = out.withColumn("batch", F.lit(int(batch_id)))
@@ -76,32 +118,57 @@ def append_unique(df: DataFrame, target: str, keys, ts_col: str, batch_id: int |
     out = out.persist()
     n = out.count()
     if n:
-        (out.write.mode("overwrite" if batch_id is not None else "append")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(target))
+        out.write.mode("append").partitionBy(*parts).parquet(target)
     out.unpersist()
+    if batch_id is not None:
+        mark_batch(spark, target, batch_id)
     return n
 
 
 def append_rows(df: DataFrame, target: str, ts_col: str, batch_id: int | None = None) -> None:
     """Append rows (rejects, outbox) partitioned by date; idempotent per batch."""
+    spark = df.sparkSession
+    if batch_id is not None and batch_committed(spark, target, batch_id):
+        return
     out = df.withColumn("date", F.to_date(ts_col))
     parts = ["date"]
     if batch_id is not None:
         out = out.withColumn("batch", F.lit(int(batch_id)))
         parts.append("batch")
-    (out.write.mode("overwrite" if batch_id is not None else "append")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(target))
+    out.write.mode("append").partitionBy(*parts).parquet(target)
+    if batch_id is not None:
+        mark_batch(spark, target, batch_id)
+
 
+def archive_then_trim(traveltime: DataFrame, plan: DataFrame, archive_root: str, live_root: str) -> tuple:
+    """Write the archived rows to their archive table first, then the remaining
+    rows as the next version of the live table.
 
-def archive_then_trim(traveltime: DataFrame, plan: DataFrame, archive_root: str, live_target: str) -> str:
-    """Write archived rows to their archive table first, then the remaining rows
-    as the new live table.  Rerunning with the same plan rewrites the same files."""
+    Both go to new folders named after the cutoff (``<archive_root>/<archive>``
+    and ``<live_root>/<archive>_remaining``); the current live table is left in
+    place for readers to switch from, so nothing is removed.  A rerun finds the
+    finished folders (their ``_SUCCESS`` marker) and writes nothing again.
+    Returns the two folders.
+    """
+    spark = traveltime.sparkSession
     keys = ["id", "timestmp"]
     marked = traveltime.join(plan.select(*keys, "archived", "archive"), keys)
     name = plan.filter("archived").select("archive").distinct().collect()
-    archive_path = None
-    if name:
-        archive_path = f"{archive_root.rstrip('/')}/{name[0][0]}"
-        marked.filter("archived").drop("archived", "archive").write.mode("overwrite").parquet(archive_path)
-    marked.filter(~F.col("archived")).drop("archived", "archive").write.mode("overwrite").parquet(live_target)
-    return archive_path
+    label = name[0][0] if name else "nothing_archived"
+    archive_path = f"{archive_root.rstrip('/')}/{label}"
+    remaining_path = f"{live_root.rstrip('/')}/{label}_remaining"
+    for path, rows in ((archive_path, marked.filter("archived")),
+                       (remaining_path, marked.filter(~F.col("archived")))):
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            rows.drop("archived", "archive").write.mode("errorifexists").parquet(path)
+    return archive_path, remaining_path
+
+
+def write_ordered_csv(df: DataFrame, path: str, order=("id", "tm")) -> str:
+    """CSV with a header line, globally ordered by ``order``.
+
+    The rows are range-partitioned by the sort, so the part files, read in name
+    order, hold the rows in order; no single task writes the whole table.
+    """
+    df.orderBy(*order).write.mode("errorifexists").option("header", True).csv(path)
+    return path

@@ -3,8 +3,9 @@
 Each micro-batch runs the batch ingest chain, keeps the first arrival per key,
 drops keys already stored (the stored row wins, however late the new one is)
 and appends.  Writes are keyed by batch id, so a batch replayed after a failure
-overwrites its own output instead of adding to it.  A bad message is a row with
-a reason, never an exception, so it cannot stop the stream.
+finds its committed output and adds nothing; stored rows are never removed.  A
+bad message is a row with a reason, never an exception, so it cannot stop the
+stream.
 """
 
 from __future__ import annotations

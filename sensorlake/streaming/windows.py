@@ -17,13 +17,18 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.functions.calibration import nan_to_null
 from sensorlake.operators.report import message_class
 from sensorlake.schemas import MEASURES, READINGS
+from sensorlake.sources.sinks import batch_committed, mark_batch
 
 HOURLY_COUNTS = ("full", "partial", "startup")
 
 
 def _write_partials(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch", F.lit(int(batch_id))).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+    """Append one batch's partials; a replayed batch that is already in is skipped."""
+    spark = df.sparkSession
+    if batch_committed(spark, path, batch_id, parts=()):
+        return
+    df.withColumn("batch", F.lit(int(batch_id))).write.mode("append").partitionBy("batch").parquet(path)
+    mark_batch(spark, path, batch_id)
 
 
 def hourly_partials(rows: DataFrame, offset: str = "30 minutes") -> DataFrame:
