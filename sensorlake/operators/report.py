@@ -286,3 +286,29 @@ def report_series(grid: DataFrame, rows: DataFrame) -> DataFrame:
         df = df.select(F.lit(name).alias("section"), "measure", "id", "tm", "value")
         out = df if out is None else out.unionByName(df)
     return out
+
+
+LORA_READINGS = ("no2a", "no2b", "pm25", "pm10", "temp", "humidity")
+
+
+def lora_hourly_activity(lora: DataFrame, start, end, width_us: int = HOUR_US) -> DataFrame:
+    """Dense node-by-slot grid of LoRa uplinks, the LoRa side of the activity report.
+
+    Stored LoRa rows of real nodes (serial not starting with ``-``) with network
+    time in ``[start, end]``; slots anchored at ``start`` as in the WiFi report.
+    Per node and slot: uplinks, mean number of gateways that heard them, and the
+    mean of each reading over the uplinks that carry it (NULL for a slot without
+    uplinks; a silent node-hour shows 0 uplinks).
+    """
+    rows = lora.filter(~F.col("hardware_serial").startswith("-")
+                       & (F.col("server_time") >= ts_lit(start)) & (F.col("server_time") <= ts_lit(end)))
+    gateways = F.size(F.from_json("gateways", "array<string>"))
+    bins = rows.select(F.col("hardware_serial").alias("id"), slot_index("server_time", start, width_us).alias("slot"),
+                       F.when(gateways >= 0, gateways).alias("_gw"), *LORA_READINGS) \
+        .groupBy("id", "slot").agg(F.count(F.lit(1)).alias("uplinks"), F.avg("_gw").alias("gateways"),
+                                   *[F.avg(c).alias(c) for c in LORA_READINGS])
+    grid = densify(bins, slot_count(start, end, width_us), None, count_cols=("uplinks",),
+                   value_cols=("gateways",) + LORA_READINGS)
+    return grid.select(F.col("id").alias("hardware_serial"),
+                       _slot_start(start, F.col("slot"), width_us).alias("slot_start"),
+                       "uplinks", "gateways", *LORA_READINGS)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import correlation as corr
 from sensorlake.operators import report as ops
-from sensorlake.plans.common import REPORT_END, REPORT_START, stored_wifi, table
-from sensorlake.plans.ingest import STORED_WIFI_SQL
+from sensorlake.plans.common import REPORT_END, REPORT_START, stored_lora, stored_wifi, table
+from sensorlake.plans.ingest import STORED_LORA_SQL, STORED_WIFI_SQL
 from sensorlake.session import cut_lineage
 
 
@@ -88,6 +88,10 @@ def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
     return corr.correlation_matrix(corr.pairwise_correlation(slots), slots)
 
 
+def lora_hourly_activity(spark: SparkSession, base: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    return ops.lora_hourly_activity(stored_lora(spark, base), start, end)
+
+
 def pivot_sensor_slots(spark: SparkSession, base: str, measure: str = "no2a") -> DataFrame:
     return corr.pivot_sensor_slots(_written_slot_means(spark, base), measure)
 
@@ -270,3 +274,17 @@ SELECT 'raw', measure, id, srv_ts, value
 FROM (SELECT id, srv_ts, rssi, temp, humidity, pm25, pm10, no2a, no2b FROM r)
      UNPIVOT INCLUDE NULLS (value FOR measure IN (rssi, temp, humidity, pm25, pm10, no2a, no2b))
 """
+
+
+LORA_HOURLY_ACTIVITY_SQL = f"""
+WITH l AS (SELECT * FROM ({STORED_LORA_SQL}) WHERE NOT starts_with(hardware_serial, '-')
+             AND server_time >= TIMESTAMPTZ '2025-06-03 06:30:00+00' AND server_time <= TIMESTAMPTZ '2025-06-10 06:29:59+00'),
+b AS (SELECT hardware_serial, (epoch_us(server_time) - epoch_us(TIMESTAMPTZ '2025-06-03 06:30:00+00')) // 3600000000 AS slot,
+        count(*) AS uplinks, avg(json_array_length(gateways)) AS gateways, avg(no2a) AS no2a, avg(no2b) AS no2b,
+        avg(pm25) AS pm25, avg(pm10) AS pm10, avg(temp) AS temp, avg(humidity) AS humidity
+      FROM l GROUP BY 1, 2),
+g AS (SELECT hardware_serial, unnest(range(0, 168)) AS slot FROM (SELECT DISTINCT hardware_serial FROM b))
+SELECT g.hardware_serial, TIMESTAMPTZ '2025-06-03 06:30:00+00' + to_microseconds(g.slot * 3600000000) AS slot_start,
+  coalesce(b.uplinks, 0) AS uplinks, b.gateways, b.no2a, b.no2b, b.pm25, b.pm10, b.temp, b.humidity
+FROM g LEFT JOIN b USING (hardware_serial, slot)
+"""
