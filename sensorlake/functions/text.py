@@ -85,3 +85,16 @@ STRICT_JSON_OPTIONS = {
     "allowUnquotedFieldNames": "false",
     "allowComments": "false",
 }
+
+
+def parse_once(parsed: Column) -> Column:
+    """``parsed`` (a JSON parse) tied to the task's partition id.
+
+    Filters on parsed fields are normally pushed down through the projection
+    that parses, and each pushed condition then carries its own copy of the
+    parse, so a payload would be parsed once per condition.  The optimizer does
+    not push filters through a projection holding a non-deterministic
+    expression; the always-true test on the partition id makes the parsing
+    projection one, so the parse runs once per row and filters read its result.
+    """
+    return F.when(F.spark_partition_id() >= 0, parsed)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorlake.functions.text import STRICT_JSON_OPTIONS, looks_like_object, topic_matches
+from sensorlake.functions.text import STRICT_JSON_OPTIONS, looks_like_object, parse_once, topic_matches
 from sensorlake.schemas import LORA_V1_WIRE, LORA_WIRE, WIFI_READINGS, WIFI_WIRE
 
 WIFI_TOPIC = "sensor/+/data"
@@ -58,7 +58,7 @@ def parse_wifi(messages: DataFrame, topic_filter: str = WIFI_TOPIC) -> DataFrame
     text = payload_text()
     m = m.select("seq", "topic", "payload", "srv_ts", text.alias("_text"),
                  F.expr("is_valid_utf8(cast(payload as string))").alias("_utf8"),
-                 F.from_json(text, WIFI_WIRE, STRICT_JSON_OPTIONS).alias("_j"),
+                 parse_once(F.from_json(text, WIFI_WIRE, STRICT_JSON_OPTIONS)).alias("_j"),
                  looks_like_object(text).alias("_obj"))
 
     def raw(key):
@@ -206,7 +206,7 @@ def parse_lora(messages: DataFrame, topic_filter: str = LORA_TOPIC) -> DataFrame
     ``unparseable``, ``no_readings`` or ``other_layout``)."""
     m = messages.filter(topic_matches("topic", topic_filter))
     text = payload_text()
-    j = F.from_json(text, LORA_WIRE, STRICT_JSON_OPTIONS)
+    j = parse_once(F.from_json(text, LORA_WIRE, STRICT_JSON_OPTIONS))
     m = m.select("seq", "topic", "srv_ts", "payload", text.alias("_text"), j.alias("_j"),
                  F.expr("is_valid_utf8(cast(payload as string))").alias("_utf8"))
     ok_json = (F.col("_utf8") & looks_like_object("_text") & F.col("_j").isNotNull()
@@ -248,10 +248,17 @@ def parse_lora(messages: DataFrame, topic_filter: str = LORA_TOPIC) -> DataFrame
 
 
 def ingest_lora(messages: DataFrame) -> DataFrame:
-    """Typed LoRa measures: one row per (hardware_serial, server_time), first arrival wins."""
-    p = parse_lora(messages).filter(F.col("reason") == "ok")
-    p = p.withColumn("_rank", first_arrival_rank(["hardware_serial", "server_time"]))
-    return p.filter(F.col("_rank") == 1).select(*LORA_COLUMNS)
+    """Typed LoRa measures: one row per (hardware_serial, server_time), first arrival wins.
+
+    The key rule ranks every parsed uplink, with the good ones in partitions of
+    their own, and the rows are filtered only afterwards: a filter on the
+    parse result placed before the window would be pushed into the scan and
+    repeat the JSON parse once per condition.
+    """
+    p = parse_lora(messages).withColumn("_ok", F.col("reason") == "ok")
+    rank = F.row_number().over(Window.partitionBy("_ok", "hardware_serial", "server_time").orderBy("seq"))
+    p = p.withColumn("_rank", rank)
+    return p.filter((F.col("_rank") == 1) & (F.col("reason") == "ok")).select(*LORA_COLUMNS)
 
 
 def lora_rejects(messages: DataFrame) -> DataFrame:
@@ -275,14 +282,16 @@ def ingest_lora_v1(messages: DataFrame, topic_filter: str = LORA_TOPIC) -> DataF
     """
     m = messages.filter(topic_matches("topic", topic_filter))
     text = payload_text()
-    j = F.from_json(text, LORA_V1_WIRE, STRICT_JSON_OPTIONS)
+    j = parse_once(F.from_json(text, LORA_V1_WIRE, STRICT_JSON_OPTIONS))
     m = m.select("seq", "srv_ts", text.alias("_text"), j.alias("_j"))
-    m = m.filter(looks_like_object("_text") & F.col("_j._corrupt").isNull()
-                 & F.col("_j.dev_eui").isNotNull() & F.col("_j.fields").isNotNull())
+    good = (looks_like_object("_text") & F.col("_j._corrupt").isNull()
+            & F.col("_j.dev_eui").isNotNull() & F.col("_j.fields").isNotNull())
     g = F.try_element_at(F.col("_j.metadata"), F.lit(1))
     f = F.col("_j.fields")
     flat = m.select(
         "seq",
+        F.coalesce(good, F.lit(False)).alias("_good"),
+        F.coalesce(good, F.lit(False)).alias("_keep"),
         F.col("_j.dev_eui").alias("dev_eui"),
         _lora_time(g.getField("server_time"), F.col("srv_ts")).alias("server_time"),
         F.col("_j.payload").alias("payload"),
@@ -296,12 +305,12 @@ def ingest_lora_v1(messages: DataFrame, topic_filter: str = LORA_TOPIC) -> DataF
         f.getField("hum").alias("humidity"),
         *[g.getField(k).alias(k) for k in LORA_V1_COLUMNS[11:]],
     )
-    values = F.struct(*[F.col(c) for c in LORA_V1_COLUMNS[2:]])
-    agg = flat.groupBy("dev_eui", "server_time").agg(
-        F.min_by(values, F.col("seq")).alias("_v"),
-        F.count(F.lit(1)).cast("int").alias("msgcount"),
-    )
-    return agg.select("dev_eui", "server_time", "_v.*", "msgcount")
+    # rank and count every uplink (the older layout's in partitions of their
+    # own) and filter afterwards, so the parse is not repeated in a pushed filter
+    key = Window.partitionBy("_good", "dev_eui", "server_time")
+    flat = flat.select("*", F.row_number().over(key.orderBy("seq")).alias("_rank"),
+                       F.count(F.lit(1)).over(key).cast("int").alias("msgcount"))
+    return flat.filter((F.col("_rank") == 1) & F.col("_keep")).select(*LORA_V1_COLUMNS, "msgcount")
 
 
 # ---------------------------------------------------------------------------
@@ -341,7 +350,7 @@ def ingest_dialect(messages: DataFrame, dialect: Dialect) -> DataFrame:
     if "_corrupt" not in schema.fieldNames():
         schema = T.StructType(schema.fields + [T.StructField("_corrupt", T.StringType())])
     m = m.select("seq", "srv_ts", "topic", text.alias("_text"),
-                 F.from_json(text, schema, STRICT_JSON_OPTIONS).alias("_j"))
+                 parse_once(F.from_json(text, schema, STRICT_JSON_OPTIONS)).alias("_j"))
     ok = looks_like_object("_text") & F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
     out = [F.col("seq"), F.col("topic")]
     for col, (path, typ) in dialect.columns.items():
