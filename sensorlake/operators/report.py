@@ -16,6 +16,7 @@ from sensorlake.functions.calibration import (ALL_COEFFS, NO2_COEFFS, PM10_COEFF
                                               factory_no2, linear_model, nan_to_null)
 from sensorlake.operators.current import ts_lit
 from sensorlake.schemas import MEASURES, READINGS
+from sensorlake.session import cut_lineage
 
 HOUR_US = 3_600_000_000
 
@@ -187,16 +188,20 @@ def long_measures(rows: DataFrame, measures=MEASURES, keep=("id",)) -> DataFrame
         list(keep), list(measures), "measure", "value")
 
 
-def exact_median(values: DataFrame, group_cols, value: str = "value") -> DataFrame:
-    """Exact median of non-NULL ``value`` per group (mean of the two middle values).
+def value_counts(values: DataFrame, group_cols, value: str = "value") -> DataFrame:
+    """Rows per group and distinct ``value`` (NULL included), as ``_n``.
 
-    Values are first counted per distinct value (a partial aggregate), so the
-    ranking window runs over distinct readings, which the sensors' resolution
-    bounds, instead of over every row.
+    A partial-then-final aggregate: the table has one row per distinct reading,
+    which the sensors' resolution bounds, not one per row.
     """
+    return values.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def median_from_counts(counts: DataFrame, group_cols, value: str = "value") -> DataFrame:
+    """Exact median of the non-NULL values per group from ``value_counts``
+    (mean of the two middle values when the count is even)."""
     group_cols = list(group_cols)
-    counts = values.filter(F.col(value).isNotNull()).groupBy(*group_cols, value).agg(
-        F.count(F.lit(1)).alias("_n"))
+    counts = counts.filter(F.col(value).isNotNull())
     w = Window.partitionBy(*group_cols).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     wall = Window.partitionBy(*group_cols)
     ranked = counts.select(*group_cols, value, F.sum("_n").over(w).alias("_cum"),
@@ -210,6 +215,17 @@ def exact_median(values: DataFrame, group_cols, value: str = "value") -> DataFra
     )
 
 
+def exact_median(values: DataFrame, group_cols, value: str = "value") -> DataFrame:
+    """Exact median of non-NULL ``value`` per group (mean of the two middle values).
+
+    Values are first counted per distinct value, so the ranking window runs over
+    distinct readings instead of over every row.
+    """
+    group_cols = list(group_cols)
+    return median_from_counts(value_counts(values.filter(F.col(value).isNotNull()), group_cols, value),
+                              group_cols, value)
+
+
 def outlier_bounds(rows: DataFrame, factor: float = 5.0, approximate: bool = False,
                    accuracy: int = 10000) -> DataFrame:
     """Median and the band ``median ± factor·|median|`` per measure."""
@@ -226,21 +242,37 @@ def outlier_bounds(rows: DataFrame, factor: float = 5.0, approximate: bool = Fal
 def outlier_share(rows: DataFrame, factor: float = 5.0, approximate: bool = False) -> DataFrame:
     """Percent of rows strictly below and above the band, per measure; data unchanged.
 
-    NULL readings stay in the denominator.  The bounds table has one row per
-    measure and is joined back without a shuffle of the readings.
+    NULL readings stay in the denominator.  The exact form reads the rows once:
+    one table of counts per measure and distinct value gives both the median
+    and the shares.  The approximate form takes the median from a mergeable
+    sketch and counts the rows against the resulting bounds (one row per
+    measure, broadcast).
     """
-    bounds = outlier_bounds(rows, factor, approximate)
     lv = long_measures(rows)
-    j = lv.join(F.broadcast(bounds), "measure")
-    agg = j.groupBy("measure", "median", "low", "high").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(F.col("value") < F.col("low")).alias("_below"),
-        F.count_if(F.col("value") > F.col("high")).alias("_above"),
-    )
 
     def r3(c):
         return F.round(F.lit(100.0) * F.col(c) / F.col("_n"), 3)
 
+    if approximate:
+        bounds = outlier_bounds(rows, factor, approximate=True)
+        j = lv.join(F.broadcast(bounds), "measure")
+        agg = j.groupBy("measure", "median", "low", "high").agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.count_if(F.col("value") < F.col("low")).alias("_below"),
+            F.count_if(F.col("value") > F.col("high")).alias("_above"),
+        )
+    else:
+        counts = cut_lineage(value_counts(lv, ["measure"]))
+        med = median_from_counts(counts, ["measure"]).select("measure", "median")
+        spread = F.lit(factor) * F.abs(F.col("median"))
+        bounds = med.select("measure", "median", (F.col("median") - spread).alias("low"),
+                            (F.col("median") + spread).alias("high"))
+        j = counts.join(F.broadcast(bounds), "measure")
+        agg = j.groupBy("measure", "median", "low", "high").agg(
+            F.sum("_n").alias("_n"),
+            F.sum(F.when(F.col("value") < F.col("low"), F.col("_n")).otherwise(0)).alias("_below"),
+            F.sum(F.when(F.col("value") > F.col("high"), F.col("_n")).otherwise(0)).alias("_above"),
+        )
     return agg.select("measure", "median", "low", "high", r3("_below").alias("below_pct"),
                       r3("_above").alias("above_pct"))
 
