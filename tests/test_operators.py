@@ -238,3 +238,26 @@ def test_p_value_matches_integrated_t_density(r, n):
     want = 2 * np.trapezoid(dens, x)
     got = correlation_p_values(pd.Series([r]), pd.Series([n]))[0]
     assert abs(got - want) < 1e-6
+
+
+def test_nearby_pairs_at_any_latitude_and_across_the_date_line(spark):
+    from sensorlake.functions.geo import EARTH_RADIUS_M
+    from sensorlake.operators.calibration import nearby_pairs
+
+    # made-up positions: pairs near the pole, on the date line and at mid latitude
+    locs = [("k1", 89.9, 10.0, "wifi"), ("s1", 89.9, 10.05, "station"),
+            ("k2", 0.0, 179.99995, "wifi"), ("s2", 0.0, -179.99995, "station"),
+            ("k3", 52.0, 4.9, "wifi"), ("s3", 52.0004, 4.9, "station"), ("s4", 52.01, 4.9, "station")]
+    df = spark.createDataFrame(locs, "id string, lat double, lon double, kind string")
+    got = {(r.device, r.station): r.distance_m for r in nearby_pairs(df, 50.0).collect()}
+    # brute force over every pair
+    want = {}
+    for d in [x for x in locs if x[3] == "wifi"]:
+        for s in [x for x in locs if x[3] == "station"]:
+            p1, p2 = math.radians(d[1]), math.radians(s[1])
+            a = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(s[2] - d[2]) / 2) ** 2
+            dist = 2 * EARTH_RADIUS_M * math.asin(min(1.0, math.sqrt(a)))
+            if dist <= 50.0:
+                want[(d[0], s[0])] = dist
+    assert set(got) == set(want) == {("k1", "s1"), ("k2", "s2"), ("k3", "s3")}
+    assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
