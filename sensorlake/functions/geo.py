@@ -21,12 +21,6 @@ def haversine_m(lat1, lon1, lat2, lon2, radius_m: float = EARTH_RADIUS_M) -> Col
     return F.lit(2.0 * radius_m) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def grid_cell(lat, lon, cell_deg: float) -> Column:
-    """Integer grid cell of a position, for equi-joins of nearby points."""
-    return F.struct(F.floor(_c(lat) / cell_deg).cast("long").alias("gy"),
-                    F.floor(_c(lon) / cell_deg).cast("long").alias("gx"))
-
-
 def shortest_number_text(x) -> Column:
     """Number as shortest decimal text: ``4.9`` stays ``4.9``, ``52.0`` becomes ``52``."""
     s = _c(x).cast("string")
