@@ -54,3 +54,23 @@ def spread(df: DataFrame) -> DataFrame:
 def read_fact_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read a fact table whose rows feed costly per-row work, spread over the cores."""
     return spread(read_table(spark, base, name))
+
+
+def scan_measures(spark: SparkSession, path: str, start=None, end=None, ts_col: str = "srv_ts",
+                  date_col: str = "date") -> DataFrame:
+    """A time range of a stored measures table partitioned by UTC date.
+
+    The date predicate prunes partitions before any file is opened; the time
+    predicate is pushed into the Parquet scan.  Both bounds are inclusive.
+    """
+    use_utc(spark)
+    from pyspark.sql import functions as F
+
+    df = spark.read.parquet(path)
+    if start is not None:
+        s = F.lit(str(start)).cast("timestamp")
+        df = df.filter((F.col(date_col) >= F.to_date(s)) & (F.col(ts_col) >= s))
+    if end is not None:
+        e = F.lit(str(end)).cast("timestamp")
+        df = df.filter((F.col(date_col) <= F.to_date(e)) & (F.col(ts_col) <= e))
+    return df

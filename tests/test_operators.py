@@ -261,3 +261,42 @@ def test_nearby_pairs_at_any_latitude_and_across_the_date_line(spark):
                 want[(d[0], s[0])] = dist
     assert set(got) == set(want) == {("k1", "s1"), ("k2", "s2"), ("k3", "s3")}
     assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
+
+
+def test_row_selections(spark):
+    from sensorlake.operators.filters import (active_only, drop_status_rows, real_devices, time_range,
+                                              validate_rows)
+
+    rows = [(99, T0, None), (100, T0, "Sensor startup"), (101, T0 + dt.timedelta(hours=1), "reboot"),
+            (-1, T0 + dt.timedelta(hours=2), "garbage")]
+    df = spark.createDataFrame(rows, "id long, srv_ts timestamp, message string")
+    assert sorted(r.id for r in real_devices(df).collect()) == [101]
+    assert sorted(r.id for r in real_devices(df, inclusive=True).collect()) == [100, 101]
+    end = T0 + dt.timedelta(hours=1)
+    assert sorted(r.id for r in time_range(df, T0, end).collect()) == [99, 100, 101]
+    assert sorted(r.id for r in time_range(df, T0, end, closed="right").collect()) == [101]
+    assert sorted(r.id for r in time_range(df, T0, end, closed="left").collect()) == [99, 100]
+    assert [r.id for r in drop_status_rows(df).collect()] == [99]
+    assert sorted(r.id for r in drop_status_rows(df, "Sensor startup").collect()) == [-1, 99, 101]
+    active = spark.createDataFrame([(101,), (101,)], "id long")
+    assert [r.id for r in active_only(df, active).collect()] == [101]
+    checked = validate_rows(df, [("no_message", F.col("message").isNull()), ("negative", F.col("id") < 0)])
+    assert {r.id: r.reject_reason for r in checked.collect()} == {
+        99: "no_message", 100: None, 101: None, -1: "negative"}
+    serials = spark.createDataFrame([("0004A30B001C2E91",), ("-0004A30B",)], "id string")
+    assert [r.id for r in real_devices(serials).collect()] == ["0004A30B001C2E91"]
+
+
+def test_scan_measures_prunes_dates(spark):
+    import tempfile
+
+    from sensorlake.sources.tables import scan_measures
+
+    rows = [(k, T0 + dt.timedelta(hours=12 * k)) for k in range(6)]
+    df = spark.createDataFrame(rows, "seq long, srv_ts timestamp").withColumn("date", F.to_date("srv_ts"))
+    path = tempfile.mkdtemp(prefix="scan-") + "/measures"
+    df.write.partitionBy("date").parquet(path)
+    got = scan_measures(spark, path, T0 + dt.timedelta(hours=12), T0 + dt.timedelta(hours=36))
+    assert sorted(r.seq for r in got.collect()) == [1, 2, 3]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "date" in plan.split("PartitionFilters: [")[1].split("]")[0]
