@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import traffic as ops
-from sensorlake.plans.common import ARCHIVE_AS_OF, AS_OF
+from sensorlake.plans.common import ARCHIVE_AS_OF, AS_OF, table
+from sensorlake.plans.calibration import SITE_HOURLY_NO2_SQL
 from sensorlake.sources.tables import read_fact_table
 
 
@@ -21,6 +22,15 @@ def traffic_hourly_speed(spark: SparkSession, base: str) -> DataFrame:
     return ops.hourly_speed(import_traffic(spark, base))
 
 
+def traffic_site_no2(spark: SparkSession, base: str, radius_m: float = 300.0) -> DataFrame:
+    """Hourly traffic on the roads near each site next to the site's calibrated NO2."""
+    from sensorlake.plans.calibration import site_hourly_no2
+
+    rows = import_traffic(spark, base)
+    pairs = ops.site_segments(rows, table(spark, base, "locations"), radius_m)
+    return ops.traffic_site_no2(ops.hourly_speed(rows), pairs, site_hourly_no2(spark, base))
+
+
 def feed_freshness(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     return ops.feed_freshness(import_traffic(spark, base), as_of)
 
@@ -83,3 +93,24 @@ SELECT newest, CAST(floor((epoch(TIMESTAMPTZ '2025-06-12 12:00:00+00') - epoch(n
   AND floor((epoch(TIMESTAMPTZ '2025-06-12 12:00:00+00') - epoch(newest)) / 60) < 120 AS alert
 FROM n
 """
+
+
+TRAFFIC_SITE_NO2_SQL = f"""
+WITH t AS ({IMPORT_TRAFFIC_SQL}),
+p AS (SELECT id, unnest(string_split(regexp_extract(coordinates, '\\((.*)\\)', 1), ',')) AS pt
+      FROM (SELECT DISTINCT id, coordinates FROM t)),
+xy AS (SELECT id, TRY_CAST(split_part(trim(pt), ' ', 2) AS DOUBLE) AS lat,
+              TRY_CAST(split_part(trim(pt), ' ', 1) AS DOUBLE) AS lon FROM p),
+c AS (SELECT site, avg(lat) AS lat, avg(lon) AS lon FROM locations
+      WHERE kind = 'wifi' AND site IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL GROUP BY site),
+pairs AS (SELECT DISTINCT c.site, xy.id FROM xy, c
+          WHERE xy.lat IS NOT NULL AND xy.lon IS NOT NULL
+            AND 2 * 6371000.0 * asin(least(1.0, sqrt(pow(sin(radians(c.lat - xy.lat) / 2), 2)
+                + cos(radians(xy.lat)) * cos(radians(c.lat)) * pow(sin(radians(c.lon - xy.lon) / 2), 2)))) <= 300),
+n AS (SELECT site, hour, count(*) AS segments, avg(mean_traveltime) AS mean_traveltime,
+             avg(mean_velocity) AS mean_velocity
+      FROM ({TRAFFIC_HOURLY_SPEED_SQL}) JOIN pairs USING (id) GROUP BY site, hour),
+s AS ({SITE_HOURLY_NO2_SQL})
+SELECT n.site, n.hour, n.segments, n.mean_traveltime, n.mean_velocity, s.n_sensors, s.mean_no2
+FROM n JOIN s USING (site, hour)
+"""
