@@ -114,3 +114,33 @@ def latest_reading(stored: DataFrame, coefficients: DataFrame) -> DataFrame:
     coeffs = coefficients.select("id", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in NO2_COEFFS])
     return newest.join(coeffs, "id", "inner").select(
         "id", "seq", "srv_ts", *LATEST_MEASURES, *NO2_COEFFS)
+
+
+LORA_MEANS = ("no2a", "no2b", "pm25", "pm10", "temp", "humidity")
+
+
+def lora_current_conditions(lora: DataFrame, registry: DataFrame, as_of, span: str = "1 hour") -> DataFrame:
+    """Calibrated air quality per registered LoRa node at ``as_of``.
+
+    One aggregate over the stored uplinks gives the last network time and the
+    means of the last ``span`` (uplinks with a temperature, NULLs skipped); NO2
+    uses the NO2 parameters of the node's latest registry entry (a missing one
+    reads as 0).  A node without recent uplinks keeps its last time and has
+    NULL means, so no model offset is shown as a concentration.
+    """
+    from sensorlake.operators.forwarding import latest_registry
+
+    end = ts_lit(as_of)
+    start = end - F.expr(f"INTERVAL {span}")
+    rows = lora.filter(~F.col("hardware_serial").startswith("-") & (F.col("server_time") <= end))
+    cleaned = {c: nan_to_null(c) for c in LORA_MEANS}
+    recent = (F.col("server_time") > start) & cleaned["temp"].isNotNull()
+    agg = rows.groupBy("hardware_serial").agg(
+        F.max("server_time").alias("last_seen"), F.count_if(recent).alias("uplinks"),
+        *[F.avg(F.when(recent, cleaned[c])).alias(c) for c in LORA_MEANS])
+    reg = latest_registry(registry).select(F.col("address").alias("hardware_serial"), "device_id",
+                                           *[F.col("params")[c].alias(c) for c in NO2_COEFFS])
+    j = agg.join(reg, "hardware_serial")
+    return j.select("hardware_serial", "device_id", "last_seen", "uplinks",
+                    *[F.round(F.col(c), 2).alias(c) for c in LORA_MEANS],
+                    F.round(no2_model(), 2).alias("no2"))

@@ -189,3 +189,12 @@ def stale_gaps(wifi: DataFrame, after_minutes: int = 30, min_id: int = 100,
         F.unix_micros("srv_ts") - F.unix_micros("_max_before") > F.lit(after_minutes * 60_000_000))
     return seen.filter(gap).select("id", F.col("_max_before").alias("last_seen"),
                                    F.col("srv_ts").alias("resumed"))
+
+
+def sensor_uptime_daily(wifi: DataFrame, min_id: int = 100) -> DataFrame:
+    """Per kit and UTC day: minutes that hold at least one stored row and their
+    share of the day, to plan maintenance visits."""
+    rows = wifi.filter(F.col("id") > min_id)
+    agg = rows.groupBy("id", F.to_date("srv_ts").alias("day")).agg(
+        F.count_distinct(F.date_trunc("minute", "srv_ts")).alias("minutes"))
+    return agg.select("id", "day", "minutes", (F.col("minutes") / F.lit(1440.0)).alias("share"))

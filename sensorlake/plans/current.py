@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import current as ops
-from sensorlake.plans.common import AS_OF, stored_wifi, table
-from sensorlake.plans.ingest import STORED_WIFI_SQL
+from sensorlake.plans.common import AS_OF, stored_lora, stored_wifi, table
+from sensorlake.plans.ingest import STORED_LORA_SQL, STORED_WIFI_SQL
 
 
 def current_conditions(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
@@ -17,6 +17,10 @@ def snapshot_json(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFra
     return ops.snapshot_json(current_conditions(spark, base, as_of))
 
 
+def lora_current_conditions(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    return ops.lora_current_conditions(stored_lora(spark, base), table(spark, base, "registry"), as_of)
+
+
 def latest_reading(spark: SparkSession, base: str) -> DataFrame:
     return ops.latest_reading(stored_wifi(spark, base), table(spark, base, "coefficients"))
 
@@ -65,3 +69,22 @@ SELECT r.id, r.seq, r.srv_ts, r.rssi, r.temp, r.humidity, r.pm10, r.pm25, r.no2a
   coalesce(k.no2_rh_coeff, 0) AS no2_rh_coeff
 FROM b JOIN r USING (id, seq) JOIN coefficients k USING (id)
 """
+
+
+LORA_CURRENT_CONDITIONS_SQL = f"""
+WITH l AS (SELECT * FROM ({STORED_LORA_SQL})
+           WHERE NOT starts_with(hardware_serial, '-') AND server_time <= TIMESTAMPTZ '2025-06-12 12:00:00+00'),
+a AS (SELECT hardware_serial, max(server_time) AS last_seen,
+        count(*) FILTER (server_time > TIMESTAMPTZ '2025-06-12 11:00:00+00' AND temp IS NOT NULL AND NOT isnan(temp)) AS uplinks,
+        {", ".join(f"avg(CASE WHEN isnan({c}) THEN NULL ELSE {c} END) FILTER (server_time > TIMESTAMPTZ '2025-06-12 11:00:00+00' AND temp IS NOT NULL AND NOT isnan(temp)) AS {c}" for c in ("no2a", "no2b", "pm25", "pm10", "temp", "humidity"))}
+      FROM l GROUP BY hardware_serial),
+r AS (SELECT device_address AS hardware_serial, arg_max(device_id, position) AS device_id,
+             arg_max(params, position) AS params FROM registry GROUP BY device_address)
+SELECT a.hardware_serial, r.device_id, a.last_seen, a.uplinks,
+  round(a.no2a, 2) AS no2a, round(a.no2b, 2) AS no2b, round(a.pm25, 2) AS pm25, round(a.pm10, 2) AS pm10,
+  round(a.temp, 2) AS temp, round(a.humidity, 2) AS humidity,
+  round(coalesce(r.params['no2_offset'], 0) + coalesce(r.params['no2_no2a_coeff'], 0) * a.no2a
+        + coalesce(r.params['no2_no2b_coeff'], 0) * a.no2b + coalesce(r.params['no2_t_coeff'], 0) * a.temp
+        + coalesce(r.params['no2_rh_coeff'], 0) * a.humidity, 2) AS no2
+FROM a JOIN r USING (hardware_serial)
+"""
