@@ -31,10 +31,19 @@ def shared_dir(spark: SparkSession) -> str:
     if not current:
         current = tempfile.mkdtemp(prefix="sensorlake-")
         spark.conf.set(CHECKPOINT_CONF, current)
-        spark.sparkContext.setCheckpointDir(current)
+        _set_context_checkpoint_dir(spark, current)
     return current.rstrip("/")
 
 
+def _set_context_checkpoint_dir(spark: SparkSession, path: str) -> None:
+    try:
+        context = spark.sparkContext
+    except Exception:  # a session without a local SparkContext (Spark Connect)
+        return
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
+
+
 def fresh_subdir(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared folder for one run of one job."""
     import uuid
@@ -63,7 +72,5 @@ def cut_lineage(df):
     executor recomputes from the written copy instead of the whole lineage.
     """
     spark = df.sparkSession
-    shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(spark.conf.get(CHECKPOINT_CONF))
+    _set_context_checkpoint_dir(spark, shared_dir(spark))
     return df.checkpoint(eager=True)

@@ -45,8 +45,12 @@ def spread(df: DataFrame) -> DataFrame:
     redistributed; a table stored as many files keeps its scan parallelism and
     pays no shuffle.  The check reads only the planned number of splits.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a session without RDD access (Spark Connect): keep the scan as is
+        return df
+    if splits < cores:
         return df.repartition(2 * cores)
     return df
 
