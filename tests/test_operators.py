@@ -300,3 +300,13 @@ def test_scan_measures_prunes_dates(spark):
     assert sorted(r.seq for r in got.collect()) == [1, 2, 3]
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_site_exposure_counts_hours_strictly_over_the_limit(spark):
+    from sensorlake.operators.calibration import site_exposure_daily
+
+    hours = [("s", T0, 200.0), ("s", T0 + dt.timedelta(hours=1), 200.01), ("s", T0 + dt.timedelta(hours=2), 10.0)]
+    df = spark.createDataFrame(hours, "site string, hour timestamp, mean_no2 double")
+    r = site_exposure_daily(df).first()
+    assert (r.hours, r.hours_over_limit, r.max_no2) == (3, 1, 200.01)
+    assert abs(r.mean_no2 - (410.01 / 3)) < 1e-9
