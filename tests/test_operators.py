@@ -310,3 +310,25 @@ def test_site_exposure_counts_hours_strictly_over_the_limit(spark):
     r = site_exposure_daily(df).first()
     assert (r.hours, r.hours_over_limit, r.max_no2) == (3, 1, 200.01)
     assert abs(r.mean_no2 - (410.01 / 3)) < 1e-9
+
+
+def test_user_defined_device_family(spark):
+    from sensorlake.operators.ingest import Dialect, ingest_dialect
+
+    # a made-up family: thermometers that send their own clock and a reading
+    family = Dialect(
+        name="thermo", topic_filter="thermo/+/reading",
+        schema=T.StructType([T.StructField("dev", T.StringType()), T.StructField("at", T.StringType()),
+                             T.StructField("celsius", T.StringType())]),
+        columns={"device": ("dev", "string"), "temp": ("celsius", "double")},
+        keys=("device", "ts"), time_field="at", error_column="raw")
+    rows = [("thermo/a/reading", '{"dev":"a","at":"2025-06-03T10:00:00Z","celsius":"21.5"}', T0),
+            ("thermo/a/reading", '{"dev":"a","at":"2025-06-03T10:00:00Z","celsius":"99"}', T0),   # repeat
+            ("thermo/b/reading", '{"dev":"b","celsius":"19"}', T0),                              # no clock
+            ("thermo/c/reading", "{broken", T0),
+            ("sensor/101/data", '{"i":"101"}', T0)]                                              # other family
+    got = {r.seq: r for r in ingest_dialect(_messages(spark, rows), family).collect()}
+    assert sorted(got) == [1, 3, 4]
+    assert (got[1].device, got[1].temp, got[1].ts) == ("a", 21.5, dt.datetime(2025, 6, 3, 10))
+    assert (got[3].device, got[3].ts) == ("b", T0)
+    assert got[4].raw == "{broken" and got[4].device is None
