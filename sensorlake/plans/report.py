@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.operators import correlation as corr
 from sensorlake.operators import report as ops
@@ -92,6 +93,15 @@ def lora_hourly_activity(spark: SparkSession, base: str, start=REPORT_START, end
     return ops.lora_hourly_activity(stored_lora(spark, base), start, end)
 
 
+def lora_cadence_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Per LoRa node, percent of report hours whose uplink count strays more than
+    6 from the expected 12 (one uplink every five minutes)."""
+    grid = lora_hourly_activity(spark, base).withColumnRenamed("hardware_serial", "id") \
+        .withColumnRenamed("uplinks", "full")
+    out = ops.cadence_violations(grid, expected=12, tolerance=6)
+    return out.select(F.col("id").alias("hardware_serial"), "violating_hours", "total_hours", "percent")
+
+
 def pivot_sensor_slots(spark: SparkSession, base: str, measure: str = "no2a") -> DataFrame:
     return corr.pivot_sensor_slots(_written_slot_means(spark, base), measure)
 
@@ -288,3 +298,10 @@ SELECT g.hardware_serial, TIMESTAMPTZ '2025-06-03 06:30:00+00' + to_microseconds
   coalesce(b.uplinks, 0) AS uplinks, b.gateways, b.no2a, b.no2b, b.pm25, b.pm10, b.temp, b.humidity
 FROM g LEFT JOIN b USING (hardware_serial, slot)
 """
+
+
+LORA_CADENCE_VIOLATIONS_SQL = f"""
+SELECT hardware_serial, count(*) FILTER (abs(uplinks - 12) > 6) AS violating_hours, count(*) AS total_hours,
+  CAST(round_even(100.0 * count(*) FILTER (abs(uplinks - 12) > 6) / count(*), 0) AS DOUBLE) AS percent
+FROM ({LORA_HOURLY_ACTIVITY_SQL}) GROUP BY hardware_serial HAVING count(*) FILTER (abs(uplinks - 12) > 6) > 0
+"""
