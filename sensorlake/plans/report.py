@@ -305,3 +305,23 @@ SELECT hardware_serial, count(*) FILTER (abs(uplinks - 12) > 6) AS violating_hou
   CAST(round_even(100.0 * count(*) FILTER (abs(uplinks - 12) > 6) / count(*), 0) AS DOUBLE) AS percent
 FROM ({LORA_HOURLY_ACTIVITY_SQL}) GROUP BY hardware_serial HAVING count(*) FILTER (abs(uplinks - 12) > 6) > 0
 """
+
+
+CORRELATION_MATRIX_SQL = f"""
+WITH s AS ({SLOT_MEANS_SQL}),
+l AS (SELECT id, slot_start, measure, value FROM (SELECT id, slot_start, rssi, temp, humidity, pm25, pm10, no2a, no2b, no2diff FROM s)
+      UNPIVOT INCLUDE NULLS (value FOR measure IN (rssi, temp, humidity, pm25, pm10, no2a, no2b, no2diff))),
+ids AS (SELECT DISTINCT id FROM s),
+m AS (SELECT unnest(['rssi', 'temp', 'humidity', 'pm25', 'pm10', 'no2a', 'no2b', 'no2diff']) AS measure),
+p AS (SELECT m.measure, a.id AS id_x, b.id AS id_y FROM m, ids a, ids b WHERE a.id <> b.id),
+st AS (SELECT x.measure, x.id AS id_x, y.id AS id_y, count(*) AS n, corr(x.value, y.value) AS r,
+              min(x.value) AS xmin, max(x.value) AS xmax, min(y.value) AS ymin, max(y.value) AS ymax
+       FROM l x JOIN l y ON x.measure = y.measure AND x.slot_start = y.slot_start AND x.id <> y.id
+       WHERE x.value IS NOT NULL AND y.value IS NOT NULL GROUP BY 1, 2, 3)
+SELECT p.measure, p.id_x, p.id_y,
+  CASE WHEN st.n >= 2 AND st.xmax > st.xmin AND st.ymax > st.ymin THEN greatest(-1.0, least(1.0, st.r)) ELSE -1.0 END AS r,
+  coalesce(st.n, 0) AS n
+FROM p LEFT JOIN st USING (measure, id_x, id_y)
+UNION ALL
+SELECT measure, id, id, 1.0, count(value) FROM l GROUP BY measure, id
+"""
