@@ -88,3 +88,13 @@ SELECT a.hardware_serial, r.device_id, a.last_seen, a.uplinks,
         + coalesce(r.params['no2_rh_coeff'], 0) * a.humidity, 2) AS no2
 FROM a JOIN r USING (hardware_serial)
 """
+
+
+SNAPSHOT_JSON_SQL = f"""
+SELECT id, CAST(json_object(
+  'id', CAST(id AS VARCHAR), 'sensorname', sensorname,
+  'srv_ts', strftime(srv_ts AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || '+00',
+  'rssi', CAST(rssi AS VARCHAR), 'temp', CAST(temp AS VARCHAR), 'pm10', CAST(pm10_ug AS VARCHAR),
+  'pm25', CAST(pm25_ug AS VARCHAR), 'no2', CAST(no2 AS VARCHAR), 'humidity', CAST(humidity AS VARCHAR)) AS VARCHAR) AS json
+FROM ({CURRENT_CONDITIONS_SQL})
+"""
