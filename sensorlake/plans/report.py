@@ -325,3 +325,9 @@ FROM p LEFT JOIN st USING (measure, id_x, id_y)
 UNION ALL
 SELECT measure, id, id, 1.0, count(value) FROM l GROUP BY measure, id
 """
+
+
+# One row per slot, one no2a column per sensor (a sensor has one mean per slot).
+PIVOT_SENSOR_SLOTS_SQL = f"""
+PIVOT (SELECT slot_start AS tm, id, no2a FROM ({SLOT_MEANS_SQL})) ON id USING first(no2a) GROUP BY tm
+"""
