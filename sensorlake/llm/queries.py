@@ -13,7 +13,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import mixing, near_duplicates, packing, quality_rules, secret_scans, toxicity
+from sensorlake.llm import (
+    class_ngrams,
+    embedding_duplicates,
+    mixing,
+    near_duplicates,
+    packing,
+    quality_rules,
+    rule_ensemble,
+    secret_scans,
+    toxicity,
+)
 from sensorlake.llm.measures import COUNTS, MEASURES, text_statistics
 from sensorlake.llm.storage import documents, labels, stored
 from sensorlake.session import fresh_subdir
@@ -76,3 +86,27 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.pack(documents(spark, base), path)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Quality of every document; a quarter of the ids never takes part in learning."""
+    stats = stored(text_statistics(documents(spark, base), "doc_id"), "document-statistics")
+    marks = (labels(spark, base).where((fold(4) != 2) & F.col("quality").isNotNull())
+             .groupBy("doc_id").agg((F.min("quality") > 0).alias("good")))
+    good = rule_ensemble.score(*rule_ensemble.train(stats.join(marks, "doc_id"), MEASURES))
+    return stats.select("doc_id", (fold(4) == 2).alias("held_out"), good.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Links and component of every embedding among those with its label."""
+    return embedding_duplicates.embedding_links(spark.read.parquet(f"{base.rstrip('/')}/embeddings.parquet"))
+
+
+def text_probabilities(spark: SparkSession, base: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of the ids never takes part in learning."""
+    docs = documents(spark, base)
+    model = class_ngrams.train(docs.where(fold(7) != 2))
+    return class_ngrams.score(docs, model, "doc_id").select(
+        "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"), "score")

@@ -58,8 +58,8 @@ def ftrl(rows: list[np.ndarray], marks: np.ndarray, alpha: float, beta: float, l
     return weights(np.arange(len(z)))
 
 
-def train(docs: DataFrame, marks: DataFrame, max_rows: int = 16_000, alpha: float = 0.1, beta: float = 1.0,
-          l1: float = 1.0, l2: float = 1.0, epochs: int = 4) -> dict[int, float]:
+def train(docs: DataFrame, marks: DataFrame, max_rows: int = 16_000, alpha: float = 2.0, beta: float = 1.0,
+          l1: float = 15.0, l2: float = 0.0, epochs: int = 8) -> dict[int, float]:
     """Fit the model on labelled documents.
 
     ``docs`` has ``doc_id, text``, ``marks`` has ``doc_id, toxic`` (0 or 1).
