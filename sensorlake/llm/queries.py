@@ -20,6 +20,7 @@ from sensorlake.llm import (
     near_duplicates,
     packing,
     quality_rules,
+    repeated_passages,
     rule_ensemble,
     secret_scans,
     toxicity,
@@ -110,3 +111,9 @@ def text_probabilities(spark: SparkSession, base: str) -> DataFrame:
     return class_ngrams.score(docs, model, "doc_id").select(
         "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
         F.col("unigram_score").alias("base_score"), "score")
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's words and those left without passages of earlier documents."""
+    found = repeated_passages.repeated_passages(documents(spark, base))
+    return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
