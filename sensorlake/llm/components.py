@@ -2,10 +2,31 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.storage import stored
+from sensorlake.session import pickle_by_value
+
+pickle_by_value(__name__)
+
+
+def local_roots(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Smallest id reachable over the links ``a[i], b[i]`` (positions in ``ids``) for every position.
+
+    For links found inside one task: the roots connect the same nodes in at most
+    one row each.
+    """
+    root = ids.copy()
+    while True:
+        least = np.minimum(root[a], root[b])
+        new = root.copy()
+        np.minimum.at(new, a, least)
+        np.minimum.at(new, b, least)
+        if (new == root).all():
+            return root
+        root = new
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -18,17 +39,19 @@ def components(links: DataFrame) -> DataFrame:
     shuffled, so a node with very many links is no burden for one task.
     """
     links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while True:
+    while not _settled(links):
         links = stored(_small_star(_large_star(links)), "links")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
+def _settled(links: DataFrame) -> bool:
+    """True if every node hangs directly on the smallest one of its component."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Every larger neighbour of a node is linked to the node's smallest neighbour or itself."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

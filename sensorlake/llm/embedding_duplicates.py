@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.components import components
+from sensorlake.llm.components import components, local_roots
 from sensorlake.llm.storage import stored
 from sensorlake.session import pickle_by_value
 
@@ -86,19 +86,6 @@ def _unit(column: pa.Array, width: int) -> np.ndarray:
     return points / np.sqrt((points**2).sum(1))[:, None]
 
 
-def _local_roots(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Smallest id reachable inside one block for every position of ``ids``."""
-    root = ids.copy()
-    while True:
-        least = np.minimum(root[a], root[b])
-        new = root.copy()
-        np.minimum.at(new, a, least)
-        np.minimum.at(new, b, least)
-        if (new == root).all():
-            return root
-        root = new
-
-
 def embedding_links(vectors: DataFrame, threshold: float = 0.98, lists: int = 64, subspaces: int = 8,
                     sample: int = 20_000) -> DataFrame:
     """Links and component of every vector: ``vec_id, n_links, component_id, kept``.
@@ -171,7 +158,7 @@ def embedding_links(vectors: DataFrame, threshold: float = 0.98, lists: int = 64
         a, b = np.concatenate(a), np.concatenate(b)
         links = np.bincount(a, copies[b], len(ids)).astype(np.int64)
         used = np.unique(np.concatenate([a, b]))
-        root = _local_roots(a, b, ids)
+        root = local_roots(a, b, ids)
         return pa.table({"node": ids[used], "links": links[used], "root": root[used]})
 
     found = stored(both.groupBy("label", "cell", "held", "asked").applyInArrow(compare, f"node {kinds['node']}, links long, root {kinds['node']}"), "links-by-block")

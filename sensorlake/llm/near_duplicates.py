@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.components import components
+from sensorlake.llm.components import components, local_roots
 from sensorlake.llm.storage import stored
 from sensorlake.llm.words import Words, mix, slices, windows
 from sensorlake.session import pickle_by_value
@@ -27,6 +27,8 @@ pickle_by_value(__name__)
 
 RUN = 5
 BANDS, ROWS = 20, 5
+#: Buckets with more texts than this are compared in blocks of texts.
+SMALL, BLOCK = 40, 1000
 
 
 def bags(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,6 +116,51 @@ def _verified(pairs: DataFrame, items: DataFrame, threshold: float) -> DataFrame
         & (both >= threshold * (F.size("_a") + F.size("_b") - both))).select("a", "b")
 
 
+def _overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """Number of common items of every bag of ``a`` with every bag of ``b``."""
+    total = np.zeros((len(a), len(b)), np.float32)
+    common = np.intersect1d(np.concatenate(a), np.concatenate(b))
+    for at in range(0, len(common), 4096):
+        some = common[at:at + 4096]
+        sides = []
+        for bags_ in (a, b):
+            items, row = np.concatenate(bags_), np.repeat(np.arange(len(bags_)), [len(x) for x in bags_])
+            place = np.minimum(np.searchsorted(some, items), len(some) - 1)
+            there = some[place] == items
+            matrix = np.zeros((len(bags_), len(some)), np.float32)
+            matrix[row[there], place[there]] = 1
+            sides.append(matrix)
+        total += sides[0] @ sides[1].T
+    return total
+
+
+def _verified_in_blocks(placed: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """Links between the classes of large buckets.
+
+    A bucket is cut into blocks of about ``BLOCK`` texts, every two blocks meet in
+    one task, and what leaves it is which classes they join: one row for each class at most.
+    """
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    dealt = placed.join(items, "node").withColumn("_own", F.pmod(F.xxhash64("node"), blocks).cast("int")).withColumn(
+        "_with", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+        "band", F.least("_own", "_with").alias("_low"), F.greatest("_own", "_with").alias("_high"), "_own", "node", "part", "items")
+
+    def compare(key: tuple, group: pa.Table) -> pa.Table:
+        own, node, part = (group.column(c).to_numpy() for c in ("_own", "node", "part"))
+        bag = [x.values.to_numpy() for x in group.column("items")]
+        size = np.array([len(x) for x in bag])
+        low, high = np.flatnonzero(own == key[1].as_py()), np.flatnonzero(own == key[2].as_py())
+        if not len(low) or not len(high):
+            return pa.table({"a": node[:0], "b": node[:0]})
+        both = _overlaps([bag[i] for i in low], [bag[i] for i in high])
+        a, b = np.nonzero(both >= threshold * (size[low][:, None] + size[high][None] - both))
+        parts, place = np.unique(part, return_inverse=True)
+        root = local_roots(place[low[a]], place[high[b]], parts)
+        return pa.table({"a": parts[root != parts], "b": root[root != parts]})
+
+    return dealt.groupBy("band", "_low", "_high").applyInArrow(compare, "a long, b long").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Class of every row of ``docs``: texts reachable over links of similarity ``threshold`` or more.
 
@@ -144,14 +191,13 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
 
     placed = members.join(parts, "node", "left").select("band", "node", F.coalesce("component", "node").alias("part"))
     sizes = placed.groupBy("band", "part").count()
-    mixed = sizes.groupBy("band").agg(F.count("*").alias("parts"), F.max_by("part", "count").alias("main")).where("parts > 1")
-    placed = stored(placed.join(mixed.select("band", "main"), "band"), "mixed-buckets")
-    one = placed.where("part <> main").select("band", F.col("node").alias("a"), F.col("part").alias("_part"))
-    other = placed.select("band", F.col("node").alias("b"), "part", "main")
-    rest = one.join(other, "band").where("_part <> part and (part = main or a < b)").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(
+    mixed = sizes.groupBy("band").agg(F.count("*").alias("parts"), F.sum("count").alias("members")).where("parts > 1")
+    placed = stored(placed.join(mixed.select("band", "members"), "band"), "mixed-buckets")
+    one, other = (placed.where(F.col("members") <= SMALL).select("band", F.col("node").alias(c), F.col("part").alias(f"_{c}")) for c in "ab")
+    rest = one.join(other, "band").where("_a <> _b and a < b").select("a", "b").distinct().join(
         first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    more = stored(_verified(rest, items, threshold), "near-links")
+    more = stored(_verified(rest, items, threshold).unionByName(
+        _verified_in_blocks(placed.where(F.col("members") > SMALL), items, threshold)), "near-links")
     if not more.isEmpty():
         parts = stored(components(links.unionByName(more)), "near-classes")
 

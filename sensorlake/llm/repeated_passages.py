@@ -6,9 +6,9 @@ partition do.  Names derive from content alone, so equal passages receive equal
 symbols in all documents, except near their edges, where a symbol may depend on
 words outside.  Each symbol therefore carries the span of words that determined
 it: a window of words that holds the whole span produces the symbol wherever it
-occurs.  Every window is represented by the smallest such symbol.  Windows can
-only be equal if their symbols are, so just those under symbols that several
-documents share are compared word by word.
+occurs.  Every window is represented by the longest such symbol, the smallest name
+deciding between equals.  Windows can only be equal if their symbols are, so just
+those under symbols that several documents share are compared.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from sensorlake.session import pickle_by_value
 
 pickle_by_value(__name__)
 
-ROUNDS = ("runs", "pairs", "pairs", "pairs", "pairs")
+ROUNDS = ("runs", "pairs", "pairs", "pairs", "pairs", "pairs")
 _FAR = 1 << 40
 
 
@@ -89,7 +89,8 @@ def anchors(words: Words, length: int, longest: int = 12) -> tuple[np.ndarray, n
     for turn, step in enumerate(ROUNDS):
         symbols.runs() if step == "runs" else symbols.pairs(turn)
     sure = symbols.right - symbols.left <= length
-    left, right, least = symbols.left[sure], symbols.right[sure], symbols.name[sure]
+    shortness = (longest - np.minimum(symbols.size[sure], longest)).astype(np.uint64)
+    left, right, least = symbols.left[sure], symbols.right[sure], shortness << np.uint64(56) | symbols.name[sure] >> np.uint64(8)
     first = np.searchsorted(left, at, "left")
     count = np.searchsorted(right, at + length, "right") - first
     found = key.copy()
