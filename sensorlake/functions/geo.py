@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sensorlake.functions.text import plain_number_text
+
 EARTH_RADIUS_M = 6371000.0
 
 
@@ -23,7 +25,7 @@ def haversine_m(lat1, lon1, lat2, lon2, radius_m: float = EARTH_RADIUS_M) -> Col
 
 def shortest_number_text(x) -> Column:
     """Number as shortest decimal text: ``4.9`` stays ``4.9``, ``52.0`` becomes ``52``."""
-    s = _c(x).cast("string")
+    s = plain_number_text(x)
     return F.regexp_replace(s, r"\.0$", "")
 
 

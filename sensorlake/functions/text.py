@@ -71,10 +71,29 @@ def looks_like_object(text) -> Column:
     """Text that begins with ``{`` and, after trailing white space, ends with ``}``.
 
     The JSON reader tolerates trailing text and accepts empty input without
-    flagging it, so strict parsing needs this guard as well.
+    flagging it, so strict parsing needs this guard as well.  A text whose only
+    closing brace is its last character can't continue after the object; any other
+    must be exactly one element of a list and one value of an object.
     """
     s = strip_ws(text)
-    return s.startswith("{") & s.endswith("}")
+    one = (F.json_array_length(F.concat(F.lit("["), s, F.lit("]"))) == 1) & F.json_object_keys(
+        F.concat(F.lit('{"v":'), s, F.lit("}"))).isNotNull()
+    return s.startswith("{") & s.endswith("}") & F.when(F.instr(s, "}") == F.length(s), True).otherwise(F.coalesce(one, F.lit(False)))
+
+
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def decimal_number(text) -> Column:
+    """Text in decimal notation as a number; anything else (``21d``, ``0x1p3``, ``nan``) is NULL."""
+    return F.when(_c(text).rlike(NUMBER), _c(text).try_cast("double"))
+
+
+def plain_number_text(number) -> Column:
+    """Shortest decimal text of a number, never in scientific notation; whole numbers keep ``.0``."""
+    s = _c(number).cast("string")
+    plain = F.regexp_replace(s.try_cast("decimal(38,15)").cast("string"), r"(\.[0-9]*?[0-9])0+$", "$1")
+    return F.when(s.contains("E"), F.coalesce(plain, s)).otherwise(s)
 
 
 STRICT_JSON_OPTIONS = {

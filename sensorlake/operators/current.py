@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.text import plain_number_text
 from sensorlake.functions.calibration import (NO2_COEFFS, PM10_COEFFS, PM25_COEFFS, nan_to_null,
                                               no2_model, pm10_model, pm25_model)
 from sensorlake.schemas import MEASURES
@@ -76,7 +77,7 @@ def current_conditions(stored: DataFrame, coefficients: DataFrame, as_of,
 
 def _num_text(c: Column) -> Column:
     """Shortest decimal text; whole numbers keep one decimal digit (``5.0``)."""
-    return F.col(c).cast("string") if isinstance(c, str) else c.cast("string")
+    return plain_number_text(c)
 
 
 def snapshot_json(current: DataFrame) -> DataFrame:

@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorlake.functions.text import STRICT_JSON_OPTIONS, looks_like_object, parse_once, topic_matches
+from sensorlake.functions.text import (
+    STRICT_JSON_OPTIONS,
+    decimal_number,
+    looks_like_object,
+    parse_once,
+    topic_matches,
+)
 from sensorlake.schemas import LORA_V1_WIRE, LORA_WIRE, WIFI_READINGS, WIFI_WIRE
 
 WIFI_TOPIC = "sensor/+/data"
@@ -70,10 +76,10 @@ def parse_wifi(messages: DataFrame, topic_filter: str = WIFI_TOPIC) -> DataFrame
     staged.append(F.coalesce(F.col("_j.id").try_cast("long"), F.col("_j.i").try_cast("long")).alias("_kid"))
     staged.append(F.col("_j.message").alias("_msg"))
     staged.append(F.col("_j.r").alias("_r_raw"))
-    staged.append(F.col("_j.r").try_cast("double").alias("_r_num"))
+    staged.append(decimal_number("_j.r").alias("_r_num"))
     for key, col in WIFI_READINGS:
         staged.append(raw(key).alias(f"_raw_{col}"))
-        staged.append(raw(key).try_cast("double").alias(f"_num_{col}"))
+        staged.append(decimal_number(raw(key)).alias(f"_num_{col}"))
         staged.append((F.lower(F.trim(raw(key))) == "nan").alias(f"_nan_{col}"))
     s = m.select(*staged)
 
@@ -237,7 +243,9 @@ def parse_lora(messages: DataFrame, topic_filter: str = LORA_TOPIC) -> DataFrame
     too_long = F.lit(False)
     for c, n in LORA_LIMITS.items():
         too_long = too_long | (F.length(cols[c]) > n)
-    reason = (F.when(~ok_json, "unparseable")
+    # the older layout has a list where this one has an object, which the parse above reports as corrupt
+    older = F.col("_utf8") & looks_like_object("_text") & F.get_json_object("_text", "$.dev_eui").isNotNull()
+    reason = (F.when(~ok_json, F.when(older, "other_layout").otherwise("unparseable"))
               .when(F.col("_j.hardware_serial").isNull(),
                     F.when(F.col("_j.dev_eui").isNotNull(), "other_layout").otherwise("unparseable"))
               .when(pf.isNull(), "no_readings")

@@ -13,6 +13,8 @@ from sensorlake.functions.calibration import nan_to_null
 from sensorlake.schemas import GATEWAY, MEASURES
 
 BROKER_LINE = r"^([0-9]+):(.*)$"
+#: End of the year 9999, the last one a timestamp can hold.
+LAST_SECOND = 253_402_300_799
 
 
 def device_times(wifi: DataFrame, lora: DataFrame, min_wifi_id: int = 100,
@@ -50,7 +52,7 @@ def parse_broker_log(log_lines: DataFrame, prefix: str = "broker-") -> DataFrame
     """``<epoch seconds>: text`` lines split into time and text; others keep the line."""
     lines = log_lines.filter(F.col("source").startswith(prefix))
     secs = F.regexp_extract("line", BROKER_LINE, 1).try_cast("long")
-    matched = F.col("line").rlike(BROKER_LINE) & secs.isNotNull()
+    matched = F.col("line").rlike(BROKER_LINE) & secs.between(0, LAST_SECOND)
     text = F.regexp_replace(F.regexp_extract("line", BROKER_LINE, 2), "^ ", "")
     return lines.select("source", "line_no",
                         F.when(matched, F.timestamp_seconds(secs)).alias("ts"),

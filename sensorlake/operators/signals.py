@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.text import decimal_number
 from sensorlake.functions.calibration import dust_curve, particle_mass
 from sensorlake.operators.sequences import previous_row
 
@@ -22,7 +23,7 @@ def parse_serial_frames(log_lines: DataFrame, prefix: str = "serial-") -> DataFr
     """Readings from captured ``--ESP:temp:hum:no2a:no2b:pm10:pm25#`` lines; other
     lines are skipped and a field that is not a number is NULL."""
     lines = log_lines.filter(F.col("source").startswith(prefix) & F.col("line").rlike(FRAME_PATTERN))
-    fields = [F.regexp_extract("line", FRAME_PATTERN, i + 1).try_cast("double").alias(name)
+    fields = [decimal_number(F.regexp_extract("line", FRAME_PATTERN, i + 1)).alias(name)
               for i, name in enumerate(FRAME_FIELDS)]
     kit = F.substring(F.col("source"), len(prefix) + 1, 1 << 20).try_cast("long")
     return lines.select(kit.alias("id"), "line_no", *fields)

@@ -9,9 +9,11 @@ operator underneath takes them as arguments.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sensorlake.operators.current import ts_lit
 from sensorlake.operators.ingest import ingest_lora, ingest_wifi
-from sensorlake.sources.tables import read_fact_table, read_table
+from sensorlake.sources.tables import read_table
 
 # Clock of the current-conditions, staleness and hourly-feed jobs (UTC).
 AS_OF = "2025-06-12 12:00:00"
@@ -30,14 +32,26 @@ CALIBRATION_PERIODS = (
 )
 
 
-def messages(spark: SparkSession, base: str) -> DataFrame:
-    """Landed broker messages; every job parses their JSON payloads."""
-    return read_fact_table(spark, base, "messages")
+def messages(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
+    """Landed broker messages, optionally of an arrival time range (both ends inclusive).
 
+    The range is applied before any payload is parsed and reaches the Parquet scan.
+    """
+    landed = read_table(spark, base, "messages")
+    if start is not None:
+        landed = landed.filter(F.col("srv_ts") >= ts_lit(start))
+    if end is not None:
+        landed = landed.filter(F.col("srv_ts") <= ts_lit(end))
+    return landed
 
-def stored_wifi(spark: SparkSession, base: str) -> DataFrame:
-    """The WiFi measures table as batch ingest stores it."""
-    return ingest_wifi(messages(spark, base))
+
+def stored_wifi(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
+    """The WiFi measures table as batch ingest stores it, optionally of a time range.
+
+    The arrival time is part of the primary key, so a range doesn't change which
+    of several deliveries is stored.
+    """
+    return ingest_wifi(messages(spark, base, start, end))
 
 
 def stored_lora(spark: SparkSession, base: str) -> DataFrame:

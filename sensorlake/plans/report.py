@@ -13,11 +13,11 @@ from sensorlake.session import cut_lineage
 
 
 def _rows(spark, base, start=REPORT_START, end=REPORT_END):
-    return ops.report_rows(stored_wifi(spark, base), start, end)
+    return ops.report_rows(stored_wifi(spark, base, start, end), start, end)
 
 
 def hourly_activity(spark: SparkSession, base: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
-    return ops.hourly_activity(stored_wifi(spark, base), start, end)
+    return ops.hourly_activity(stored_wifi(spark, base, start, end), start, end)
 
 
 def report_extent(spark: SparkSession, base: str) -> DataFrame:
@@ -31,7 +31,7 @@ def cadence_violations(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_concentrations(spark: SparkSession, base: str) -> DataFrame:
     return ops.hourly_concentrations(hourly_activity(spark, base), table(spark, base, "coefficients"),
-                                     table(spark, base, "factory_constants"))
+                                     table(spark, base, "factory_constants")).orderBy("id", "tm")
 
 
 def report_parameters(spark: SparkSession, base: str) -> DataFrame:
@@ -39,7 +39,7 @@ def report_parameters(spark: SparkSession, base: str) -> DataFrame:
 
 
 def silent_sensors(spark: SparkSession, base: str) -> DataFrame:
-    return ops.silent_sensors(table(spark, base, "coefficients"), stored_wifi(spark, base),
+    return ops.silent_sensors(table(spark, base, "coefficients"), stored_wifi(spark, base, REPORT_START, REPORT_END),
                               REPORT_START, REPORT_END)
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake.operators import traffic as ops
 from sensorlake.plans.common import ARCHIVE_AS_OF, AS_OF, table
 from sensorlake.plans.calibration import SITE_HOURLY_NO2_SQL
-from sensorlake.sources.tables import read_fact_table
+from sensorlake.sources.tables import read_table
 
 
 def import_traffic(spark: SparkSession, base: str) -> DataFrame:
-    return ops.import_traffic(read_fact_table(spark, base, "traffic_snapshots"))
+    return ops.import_traffic(read_table(spark, base, "traffic_snapshots"))
 
 
 def archive_traffic(spark: SparkSession, base: str, as_of: str = ARCHIVE_AS_OF) -> DataFrame:

@@ -23,12 +23,14 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """Folder for checkpoints, staged tables and stream state.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only when the setting is
-    absent (a local session, as in tests) a fresh private folder is created and
-    registered, so later calls in the same session reuse it.
+    The cluster names it in ``spark.checkpoint.dir``.  Only a local session may go
+    without: a fresh private folder is then created and registered, so later
+    calls in the same session reuse it.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
+        if not spark.conf.get("spark.master", "").startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="sensorlake-")
         spark.conf.set(CHECKPOINT_CONF, current)
         _set_context_checkpoint_dir(spark, current)

@@ -62,7 +62,7 @@ def load_factory_constants(spark: SparkSession, path: str) -> DataFrame:
 AIRBOX_POLLUTANTS = ("no2", "pm1", "pm25", "pm10")
 
 
-def read_airbox_csv(spark: SparkSession, path: str, stations=("AB46", "AB47")) -> DataFrame:
+def read_airbox_csv(spark: SparkSession, path: str, stations: tuple[str, str]) -> DataFrame:
     """Hourly file of two stations whose column names repeat (time, then four
     pollutants per station), as long rows ``(tm, series, pollutant, value)``.
 

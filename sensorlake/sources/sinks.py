@@ -7,6 +7,8 @@ the new rows touch (partition pruning keeps that read small).
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,36 +24,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _marker(target: str, batch_id: int) -> str:
-    # a hidden folder: readers of the table skip names starting with '_'
-    return f"{target.rstrip('/')}/_batches/{int(batch_id)}"
-
-
-def batch_committed(spark: SparkSession, target: str, batch_id: int, parts=("date",)) -> bool:
-    """Whether a micro-batch's rows are already in ``target``.
-
-    A batch is committed once its marker exists.  Rows of a batch whose write
-    finished but whose marker was not yet made (the process stopped in between)
-    are found by their ``batch=<id>`` folders, and the marker is made then.
-    """
-    if path_exists(spark, _marker(target, batch_id)):
-        return True
-    fs, _ = _fs_path(spark, target)
-    levels = "/".join("*" for _ in parts)
-    pattern = f"{target.rstrip('/')}/{levels + '/' if levels else ''}batch={int(batch_id)}"
-    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern))
-    if found is not None and len(found) > 0:
-        mark_batch(spark, target, batch_id)
-        return True
-    return False
-
-
-def mark_batch(spark: SparkSession, target: str, batch_id: int) -> None:
-    """Record that a micro-batch's rows are in ``target``."""
-    fs, p = _fs_path(spark, _marker(target, batch_id))
-    fs.create(p, True).close()
-
-
 def first_per_key(df: DataFrame, keys, order: str = "seq") -> DataFrame:
     """The row with the lowest ``order`` per key."""
     from sensorlake.operators.ingest import first_arrival_rank
@@ -71,32 +43,25 @@ def touched_days(df: DataFrame, day_col: str = "date") -> list:
     return [r[0] for r in df.select(day_col).distinct().collect()]
 
 
-def stored_keys(spark: SparkSession, target: str, keys, days, day_col: str = "date",
-                exclude_batch=None) -> DataFrame | None:
+def stored_keys(spark: SparkSession, target: str, keys, days, day_col: str = "date") -> DataFrame | None:
     """Keys already stored in ``target`` within ``days`` (None when the table is new)."""
     if not path_exists(spark, target) or not days:
         return None
-    t = spark.read.parquet(target).filter(F.col(day_col).isin(*days))
-    if exclude_batch is not None and "batch" in t.columns:
-        t = t.filter(F.col("batch") != exclude_batch)
-    return t.select(*keys)
+    return spark.read.parquet(target).filter(F.col(day_col).isin(*days)).select(*keys)
 
 
-def append_unique(df: DataFrame, target: str, keys, ts_col: str, batch_id: int | None = None,
-                  dedupe_order: str | None = "seq", keyed=None, row_key=("seq",)) -> int:
+def append_unique(df: DataFrame, target: str, keys, ts_col: str, dedupe_order: str | None = "seq", keyed=None,
+                  row_key=("seq",)) -> int:
     """Append rows whose key is new to ``target``, partitioned by UTC date.
 
     ``keyed`` selects the rows subject to the key rule (default: all); the rest
     (quarantined rows) are appended unless a row with the same ``row_key`` (the
-    landing order) is already stored, so rerunning the same input adds nothing.
-    With a ``batch_id`` the write
-    is idempotent: a replayed batch that is already committed is skipped, so it
-    adds nothing; nothing stored is ever removed.  Returns the number of rows
-    written.
+    landing order) is already stored.  What is stored decides, not what ran before:
+    a replay after a crash adds exactly the rows that are missing, from a
+    half-written batch as well as from a new stream over the same table.
+    Nothing stored is ever removed.  Returns the number of rows written.
     """
     spark = df.sparkSession
-    if batch_id is not None and batch_committed(spark, target, batch_id):
-        return 0
     keys = list(keys)
     df = df.withColumn("date", F.to_date(ts_col))
     cond = F.lit(True) if keyed is None else keyed
@@ -105,49 +70,30 @@ def append_unique(df: DataFrame, target: str, keys, ts_col: str, batch_id: int |
     if dedupe_order:
         keyed_rows = first_per_key(keyed_rows, keys, dedupe_order)
     days = touched_days(df)
-    keyed_rows = insert_if_absent(keyed_rows, stored_keys(spark, target, keys, days, exclude_batch=batch_id), keys)
+    keyed_rows = insert_if_absent(keyed_rows, stored_keys(spark, target, keys, days), keys)
     if keyed is not None and row_key:
-        other = insert_if_absent(other, stored_keys(spark, target, list(row_key), days,
-                                                    exclude_batch=batch_id), list(row_key))
-    out = keyed_rows.unionByName(other)
-    if batch_id is not None:
-        out = out.withColumn("batch", F.lit(int(batch_id)))
-        parts = ["date", "batch"]
-    else:
-        parts = ["date"]
-    out = out.persist()
+        other = insert_if_absent(other, stored_keys(spark, target, list(row_key), days), list(row_key))
+    out = keyed_rows.unionByName(other).persist()
     n = out.count()
     if n:
-        out.write.mode("append").partitionBy(*parts).parquet(target)
+        out.write.mode("append").partitionBy("date").parquet(target)
     out.unpersist()
-    if batch_id is not None:
-        mark_batch(spark, target, batch_id)
     return n
 
 
-def append_rows(df: DataFrame, target: str, ts_col: str, batch_id: int | None = None) -> None:
-    """Append rows (rejects, outbox) partitioned by date; idempotent per batch."""
-    spark = df.sparkSession
-    if batch_id is not None and batch_committed(spark, target, batch_id):
-        return
-    out = df.withColumn("date", F.to_date(ts_col))
-    parts = ["date"]
-    if batch_id is not None:
-        out = out.withColumn("batch", F.lit(int(batch_id)))
-        parts.append("batch")
-    out.write.mode("append").partitionBy(*parts).parquet(target)
-    if batch_id is not None:
-        mark_batch(spark, target, batch_id)
+def append_rows(df: DataFrame, target: str, ts_col: str, row_key=("seq",)) -> int:
+    """Append rows (rejects, outbox) that aren't stored yet by their landing order."""
+    return append_unique(df, target, row_key, ts_col, dedupe_order=None)
 
 
 def archive_then_trim(traveltime: DataFrame, plan: DataFrame, archive_root: str, live_root: str) -> tuple:
     """Write the archived rows to their archive table first, then the remaining
     rows as the next version of the live table.
 
-    Both go to new folders named after the cutoff (``<archive_root>/<archive>``
-    and ``<live_root>/<archive>_remaining``); the current live table is left in
-    place for readers to switch from, so nothing is removed.  A rerun finds the
-    finished folders (their ``_SUCCESS`` marker) and writes nothing again.
+    The archive folder is named after the cutoff (``<archive_root>/<archive>``); a
+    rerun adds the rows that it lacks.  The remaining rows go to a new folder
+    ``<live_root>/<archive>_remaining_<version>`` each time; the current live table
+    is left in place for readers to switch from, so nothing is removed.
     Returns the two folders.
     """
     spark = traveltime.sparkSession
@@ -156,11 +102,11 @@ def archive_then_trim(traveltime: DataFrame, plan: DataFrame, archive_root: str,
     name = plan.filter("archived").select("archive").distinct().collect()
     label = name[0][0] if name else "nothing_archived"
     archive_path = f"{archive_root.rstrip('/')}/{label}"
-    remaining_path = f"{live_root.rstrip('/')}/{label}_remaining"
-    for path, rows in ((archive_path, marked.filter("archived")),
-                       (remaining_path, marked.filter(~F.col("archived")))):
-        if not path_exists(spark, f"{path}/_SUCCESS"):
-            rows.drop("archived", "archive").write.mode("errorifexists").parquet(path)
+    remaining_path = f"{live_root.rstrip('/')}/{label}_remaining_{uuid4().hex[:12]}"
+    archived, remaining = (marked.filter(c).drop("archived", "archive") for c in (F.col("archived"), ~F.col("archived")))
+    stored = spark.read.parquet(archive_path) if path_exists(spark, archive_path) else None
+    insert_if_absent(archived, stored, keys).write.mode("append").parquet(archive_path)
+    remaining.write.mode("errorifexists").parquet(remaining_path)
     return archive_path, remaining_path
 
 

@@ -36,30 +36,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the input arrives in fewer splits.
-
-    A fact table written as a few large files (or one row group) scans in fewer
-    tasks than there are cores, and every narrow step after the scan (JSON
-    parsing above all) would run in those few tasks.  Only then are the rows
-    redistributed; a table stored as many files keeps its scan parallelism and
-    pays no shuffle.  The check reads only the planned number of splits.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # a session without RDD access (Spark Connect): keep the scan as is
-        return df
-    if splits < cores:
-        return df.repartition(2 * cores)
-    return df
-
-
-def read_fact_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read a fact table whose rows feed costly per-row work, spread over the cores."""
-    return spread(read_table(spark, base, name))
-
-
 def scan_measures(spark: SparkSession, path: str, start=None, end=None, ts_col: str = "srv_ts",
                   date_col: str = "date") -> DataFrame:
     """A time range of a stored measures table partitioned by UTC date.

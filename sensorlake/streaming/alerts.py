@@ -65,8 +65,8 @@ def stale_alerts(messages: DataFrame, after_minutes: int = 30, min_id: int = 100
 
 
 def start_stale_alerts(messages: DataFrame, sink: str, checkpoint: str,
-                       after_minutes: int = 30) -> StreamingQuery:
+                       after_minutes: int = 30, trigger: dict | None = None) -> StreamingQuery:
     """Write alerts to a Parquet sink (exactly once through the sink's log)."""
     return (stale_alerts(messages, after_minutes).writeStream.format("parquet")
             .option("path", sink).option("checkpointLocation", checkpoint)
-            .outputMode("append").queryName("stale-alerts").trigger(availableNow=True).start())
+            .outputMode("append").queryName("stale-alerts").trigger(**(trigger or {"availableNow": True})).start())

@@ -43,25 +43,25 @@ class IngestTables:
         return f"{self.root}/lora_rejects"
 
 
-def ingest_batch(batch: DataFrame, batch_id: int | None, tables: IngestTables) -> None:
-    """Store one batch of messages (also usable as a plain batch job)."""
+def ingest_batch(batch: DataFrame, tables: IngestTables) -> None:
+    """Store one batch of messages (also usable as a plain batch job); a replay adds only what is missing."""
     batch = batch.persist()
     wifi = ops.parse_wifi(batch)
     wifi = wifi.persist()
     stored = wifi.filter(F.col("reason").isin(*ops.STORED_REASONS)).select(*ops.WIFI_COLUMNS)
     # quarantined rows (id -1) are all kept; real ids follow the key rule
-    append_unique(stored, tables.wifi, ["id", "srv_ts"], "srv_ts", batch_id, keyed=F.col("id") >= 0)
+    append_unique(stored, tables.wifi, ["id", "srv_ts"], "srv_ts", keyed=F.col("id") >= 0)
     rejects = wifi.filter(~F.col("reason").isin(*ops.STORED_REASONS)).select(
         "seq", "topic", "srv_ts", "id", "reason", "payload")
-    append_rows(rejects, tables.wifi_rejects, "srv_ts", batch_id)
+    append_rows(rejects, tables.wifi_rejects, "srv_ts")
     wifi.unpersist()
 
     lora = ops.parse_lora(batch).persist()
     good = lora.filter(F.col("reason") == "ok").select(*ops.LORA_COLUMNS)
-    append_unique(good, tables.lora, ["hardware_serial", "server_time"], "server_time", batch_id)
+    append_unique(good, tables.lora, ["hardware_serial", "server_time"], "server_time")
     bad = lora.filter(F.col("reason").isin("too_long", "unparseable")).select(
         "seq", "topic", "srv_ts", "reason", "payload")
-    append_rows(bad, tables.lora_rejects, "srv_ts", batch_id)
+    append_rows(bad, tables.lora_rejects, "srv_ts")
     lora.unpersist()
     batch.unpersist()
 
@@ -69,7 +69,7 @@ def ingest_batch(batch: DataFrame, batch_id: int | None, tables: IngestTables) -
 def start_ingest(messages: DataFrame, tables: IngestTables, checkpoint: str,
                  available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start the ingest stream; ``available_now`` drains what has landed and stops."""
-    w = messages.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, tables)) \
+    w = messages.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, tables)) \
         .option("checkpointLocation", checkpoint).queryName("sensor-ingest")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 minute")
     return w.start()

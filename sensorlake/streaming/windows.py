@@ -3,7 +3,7 @@
 Structured Streaming's own windowed state drops rows behind the watermark, and
 without a watermark keeps every window in memory forever.  Here each
 micro-batch aggregates its rows into mergeable partials (counts and sums per
-key and window) appended to a partials table, idempotently per batch.  The
+key and window), one folder per stream run and batch.  The
 current result is the sum of partials per key and window, so a row of any age
 lands in its window and the state lives in files, not executor memory.
 """
@@ -17,18 +17,17 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.functions.calibration import nan_to_null
 from sensorlake.operators.report import message_class
 from sensorlake.schemas import MEASURES, READINGS
-from sensorlake.sources.sinks import batch_committed, mark_batch
 
 HOURLY_COUNTS = ("full", "partial", "startup")
 
 
-def _write_partials(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append one batch's partials; a replayed batch that is already in is skipped."""
-    spark = df.sparkSession
-    if batch_committed(spark, path, batch_id, parts=()):
-        return
-    df.withColumn("batch", F.lit(int(batch_id))).write.mode("append").partitionBy("batch").parquet(path)
-    mark_batch(spark, path, batch_id)
+def _write_partials(df: DataFrame, path: str, run: str, batch_id: int) -> None:
+    """Write one batch's partials to the folder of its stream run and number.
+
+    A replayed batch replaces its own partials, finished or not; a stream with a
+    fresh checkpoint is another run and adds to what is there.
+    """
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/run={run}/batch={int(batch_id)}")
 
 
 def hourly_partials(rows: DataFrame, offset: str = "30 minutes") -> DataFrame:
@@ -83,7 +82,7 @@ def trailing_from_partials(partials: DataFrame) -> DataFrame:
 
 
 def start_partials(stored: DataFrame, partial_fn, path: str, checkpoint: str,
-                   name: str) -> StreamingQuery:
+                   name: str, trigger: dict | None = None) -> StreamingQuery:
     """Aggregate each batch of newly stored rows with ``partial_fn`` into ``path``.
 
     ``stored`` is a stream over the measures table the ingest stream writes, so
@@ -91,7 +90,8 @@ def start_partials(stored: DataFrame, partial_fn, path: str, checkpoint: str,
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        _write_partials(partial_fn(batch), path, batch_id)
+        stream = batch.sparkSession.read.json(f"{checkpoint.rstrip('/')}/metadata").first().id
+        _write_partials(partial_fn(batch), path, stream, batch_id)
 
     return (stored.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-            .queryName(name).trigger(availableNow=True).start())
+            .queryName(name).trigger(**(trigger or {"availableNow": True})).start())

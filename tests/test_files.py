@@ -49,24 +49,24 @@ def test_coefficients_and_factory_constants(spark):
     got = load_coefficients(spark, _file(coeffs)).first()
     assert got.no2_offset == 1.5 and got.pm25_rh_coeff == 0.0 and got.sensorname == " Kit 101 "
     factory = ("Kit,id,ISB_serial_num,WE_zero_Electro,WE_zero_total,Aux_zero_Electro,Aux_zero_total,"
-               "WE_sens_Electro,WE_sens_total\n0,101,202300246,232,232,233,230,-328,-276\n")
+               "WE_sens_Electro,WE_sens_total\n7,101,900000001,210.5,211,198,201.25,-300,-250\n")
     f = load_factory_constants(spark, _file(factory)).first()
-    assert (f.id, f.we_zero_total, f.aux_zero_total, f.we_sens_total) == (101, 232.0, 230.0, -276.0)
+    assert (f.id, f.we_zero_total, f.aux_zero_total, f.we_sens_total) == (101, 211.0, 201.25, -250.0)
 
 
 def test_airbox_file_with_repeated_names(spark):
     path = _file("Time,NO2,PM1,PM2.5,PM10,NO2,PM1,PM2.5,PM10\n"
                  "2016-06-02 10:00:00,20,1,2,3,30,4,5,\n")
-    got = {(r.series, r.pollutant): r.value for r in read_airbox_csv(spark, path).collect()}
-    assert got[("AB46", "no2")] == 20.0 and got[("AB47", "no2")] == 30.0
-    assert got[("AB47", "pm10")] is None and len(got) == 8
+    got = {(r.series, r.pollutant): r.value for r in read_airbox_csv(spark, path, ("north", "south")).collect()}
+    assert got[("north", "no2")] == 20.0 and got[("south", "no2")] == 30.0
+    assert got[("south", "pm10")] is None and len(got) == 8
 
 
 def test_calibrated_file_names_provider_and_device(spark):
-    path = _file("tm,ggd,ggd_os,ecn_AB46,waag_1184206\n2016-06-02 10:00:00,20,21,,19.5\n")
+    path = _file("tm,north,north_kerb,south_b7,west_5001\n2016-06-02 10:00:00,20,21,,19.5\n")
     got = {r.series: (r.provider, r.device, r.value) for r in read_calibrated_csv(spark, path).collect()}
-    assert got == {"ggd": ("ggd", None, 20.0), "ggd_os": ("ggd", "os", 21.0),
-                   "ecn_AB46": ("ecn", "AB46", None), "waag_1184206": ("waag", "1184206", 19.5)}
+    assert got == {"north": ("north", None, 20.0), "north_kerb": ("north", "kerb", 21.0),
+                   "south_b7": ("south", "b7", None), "west_5001": ("west", "5001", 19.5)}
 
 
 @pytest.mark.parametrize("text, whole, expected", [

@@ -16,6 +16,7 @@ from sensorlake.plans.common import DAILY_AS_OF_LOCAL, LOCAL_TZ, messages, store
 from sensorlake.plans.traffic import import_traffic
 from sensorlake.sources.sinks import append_unique, archive_then_trim, write_ordered_csv
 from sensorlake.streaming.ingest import IngestTables, ingest_batch
+from sensorlake.streaming.windows import _write_partials
 
 
 def _fresh() -> str:
@@ -25,13 +26,11 @@ def _fresh() -> str:
 def test_batch_ingest_is_idempotent_and_complete(spark, sf0001):
     tables = IngestTables(_fresh())
     m = messages(spark, sf0001)
-    ingest_batch(m, 0, tables)
+    ingest_batch(m, tables)
     first = spark.read.parquet(tables.wifi).count()
-    ingest_batch(m, 0, tables)                       # replay of the same batch
+    ingest_batch(m, tables)                          # the same rows again, as a replay or a new stream
     assert spark.read.parquet(tables.wifi).count() == first
-    ingest_batch(m, 1, tables)                       # same rows again as a new batch
-    assert spark.read.parquet(tables.wifi).count() == first
-    stored = spark.read.parquet(tables.wifi).drop("date", "batch")
+    stored = spark.read.parquet(tables.wifi).drop("date")
     want = ingest_jobs.ingest_wifi_messages(spark, sf0001)
     assert stored.select("seq").exceptAll(want.select("seq")).count() == 0
     assert want.select("seq").exceptAll(stored.select("seq")).count() == 0
@@ -40,8 +39,8 @@ def test_batch_ingest_is_idempotent_and_complete(spark, sf0001):
         "encoding", "bad_number", "rssi_range"}
     # accepted + rejected + dropped duplicates = every WiFi message
     summary = {r.reason: r.messages for r in ingest_jobs.wifi_reject_summary(spark, sf0001).collect()}
-    assert first + rejects.filter("batch = 0").count() + summary.get("duplicate", 0) == sum(summary.values())
-    lora = spark.read.parquet(tables.lora).drop("date", "batch")
+    assert first + rejects.count() + summary.get("duplicate", 0) == sum(summary.values())
+    lora = spark.read.parquet(tables.lora).drop("date")
     assert lora.count() == ingest_jobs.ingest_lora_messages(spark, sf0001).count()
 
 
@@ -51,8 +50,8 @@ def test_stored_row_wins_over_a_later_arrival(spark):
     first = spark.createDataFrame([(1, 101, t0, 20.0)], "seq long, id long, srv_ts timestamp, temp double")
     later = spark.createDataFrame([(9, 101, t0, 99.0), (10, 102, t0, 5.0)],
                                   "seq long, id long, srv_ts timestamp, temp double")
-    assert append_unique(first, target, ["id", "srv_ts"], "srv_ts", 0) == 1
-    assert append_unique(later, target, ["id", "srv_ts"], "srv_ts", 1) == 1
+    assert append_unique(first, target, ["id", "srv_ts"], "srv_ts") == 1
+    assert append_unique(later, target, ["id", "srv_ts"], "srv_ts") == 1
     rows = {r.id: (r.seq, r.temp) for r in spark.read.parquet(target).collect()}
     assert rows == {101: (1, 20.0), 102: (10, 5.0)}
 
@@ -67,7 +66,40 @@ def test_archive_then_trim_keeps_every_row_and_reruns(spark, sf0001):
     assert a.count() + r.count() == rows.count()
     assert a.filter(F.col("timestmp") >= F.lit("2025-06-09 12:00:00").cast("timestamp")).count() == 0
     again = archive_then_trim(rows, plan, f"{root}/archive", f"{root}/live")
-    assert again == (archive, remaining) and spark.read.parquet(archive).count() == a.count()
+    assert again[0] == archive and spark.read.parquet(archive).count() == a.count()
+    assert spark.read.parquet(again[1]).exceptAll(r).isEmpty() and r.exceptAll(spark.read.parquet(again[1])).isEmpty()
+
+
+def test_archive_rerun_after_new_rows_loses_none(spark):
+    schema = "id string, timestmp timestamp"
+    old, new = dt.datetime(2025, 6, 8), dt.datetime(2025, 6, 10)
+    root = _fresh()
+    for rows in ([("a", old), ("b", new)], [("a", old), ("c", old), ("b", new), ("d", new)]):
+        table = spark.createDataFrame(rows, schema)
+        plan = table.withColumn("archived", F.col("timestmp") < F.lit("2025-06-09").cast("timestamp")).withColumn(
+            "archive", F.lit("traveltime_20250609"))
+        archive, remaining = archive_then_trim(table, plan, f"{root}/archive", f"{root}/live")
+    assert sorted(r.id for r in spark.read.parquet(archive).collect()) == ["a", "c"]
+    assert sorted(r.id for r in spark.read.parquet(remaining).collect()) == ["b", "d"]
+
+
+def test_replay_completes_a_half_written_batch(spark):
+    target = os.path.join(_fresh(), "t")
+    t0 = dt.datetime(2025, 6, 3, 12)
+    batch = spark.createDataFrame([(k, 101 if k else -1, t0 + dt.timedelta(minutes=k), 20.0) for k in range(4)],
+                                  "seq long, id long, srv_ts timestamp, temp double")
+    batch.filter("seq = 1").withColumn("date", F.to_date("srv_ts")).write.partitionBy("date").parquet(target)
+    for written in (3, 0):
+        assert append_unique(batch, target, ["id", "srv_ts"], "srv_ts", keyed=F.col("id") >= 0) == written
+    assert sorted(r.seq for r in spark.read.parquet(target).collect()) == [0, 1, 2, 3]
+
+
+def test_partials_survive_a_replay_and_a_fresh_checkpoint(spark):
+    path = os.path.join(_fresh(), "partials")
+    rows = spark.createDataFrame([(101, 2)], "id long, full long")
+    for run, batch in (("first", 0), ("first", 0), ("first", 1), ("second", 0)):
+        _write_partials(rows, path, run, batch)
+    assert spark.read.parquet(path).agg(F.sum("full")).first()[0] == 6
 
 
 def test_recent_feed_has_hash_header_and_nothing_when_empty(spark, sf0001):
