@@ -288,7 +288,7 @@ def score(docs: DataFrame, model: ClassModel, *keep: str) -> DataFrame:
                 size = np.diff(first) + 1
                 known = np.bincount(doc[there], minlength=rows)
                 model_sum = np.add.reduceat(steps, np.cumsum(size) - size) + np.bincount(doc[there], share[at[there]], rows)
-                base_sum = np.bincount(doc[there], base[at[there]], rows)
+                base_sum = np.bincount(doc[there], base[at[there]], rows).astype(np.float64)
                 order = np.lexsort((keys[~there], doc[~there]))
                 rare, of = keys[~there][order], doc[~there][order]
                 new = np.ones(len(rare), bool)
