@@ -197,17 +197,33 @@ def value_counts(values: DataFrame, group_cols, value: str = "value") -> DataFra
     return values.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def median_from_counts(counts: DataFrame, group_cols, value: str = "value") -> DataFrame:
+def median_from_counts(counts: DataFrame, group_cols, value: str = "value", buckets: int = 256) -> DataFrame:
     """Exact median of the non-NULL values per group from ``value_counts``
-    (mean of the two middle values when the count is even)."""
+    (mean of the two middle values when the count is even).
+
+    Each group is cut into ``buckets`` at approximate quantiles of its distinct
+    values.  The sums per bucket tell which one or two buckets hold the middle, and
+    only their values are ranked, so no task sorts a whole group.  Group columns
+    must not be NULL.
+    """
     group_cols = list(group_cols)
     counts = counts.filter(F.col(value).isNotNull())
-    w = Window.partitionBy(*group_cols).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    wall = Window.partitionBy(*group_cols)
-    ranked = counts.select(*group_cols, value, F.sum("_n").over(w).alias("_cum"),
-                           F.sum("_n").over(wall).alias("_total"))
+    points = [k / buckets for k in range(1, buckets)]
+    cuts = counts.groupBy(*group_cols).agg(F.percentile_approx(value, points, 10 * buckets).alias("_cuts"))
+    placed = counts.join(cuts, group_cols).select(
+        *group_cols, value, "_n", F.size(F.filter("_cuts", lambda cut: cut < F.col(value))).alias("_bucket"))
+
+    group = Window.partitionBy(*group_cols)
+    earlier = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy(*group_cols, "_bucket").agg(F.sum("_n").alias("_in")).select(
+        *group_cols, "_bucket", "_in", F.coalesce(F.sum("_in").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_in").over(group).alias("_total"))
     k1 = F.floor((F.col("_total") + 1) / 2)
     k2 = F.floor(F.col("_total") / 2) + 1
+    middle = sums.filter((F.col("_before") < k2) & (F.col("_before") + F.col("_in") >= k1)).drop("_in")
+
+    inside = Window.partitionBy(*group_cols, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = placed.join(middle, [*group_cols, "_bucket"]).withColumn("_cum", F.col("_before") + F.sum("_n").over(inside))
     return ranked.groupBy(*group_cols).agg(
         ((F.min(F.when(F.col("_cum") >= k1, F.col(value)))
           + F.min(F.when(F.col("_cum") >= k2, F.col(value)))) / 2).alias("median"),
@@ -218,12 +234,12 @@ def median_from_counts(counts: DataFrame, group_cols, value: str = "value") -> D
 def exact_median(values: DataFrame, group_cols, value: str = "value") -> DataFrame:
     """Exact median of non-NULL ``value`` per group (mean of the two middle values).
 
-    Values are first counted per distinct value, so the ranking window runs over
-    distinct readings instead of over every row.
+    Values are first counted per distinct value, and the counts written once,
+    because the median reads them several times.
     """
     group_cols = list(group_cols)
-    return median_from_counts(value_counts(values.filter(F.col(value).isNotNull()), group_cols, value),
-                              group_cols, value)
+    counts = cut_lineage(value_counts(values.filter(F.col(value).isNotNull()), group_cols, value))
+    return median_from_counts(counts, group_cols, value)
 
 
 def outlier_bounds(rows: DataFrame, factor: float = 5.0, approximate: bool = False,

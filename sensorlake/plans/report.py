@@ -58,7 +58,7 @@ def approx_outlier_share(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clamp_outliers(spark: SparkSession, base: str) -> DataFrame:
-    rows = _data_rows(spark, base)
+    rows = cut_lineage(_data_rows(spark, base))
     return ops.clamp_outliers(rows, ops.outlier_bounds(rows))
 
 
@@ -67,7 +67,8 @@ def empty_series(spark: SparkSession, base: str) -> DataFrame:
 
 
 def report_series(spark: SparkSession, base: str) -> DataFrame:
-    return ops.report_series(hourly_activity(spark, base), _rows(spark, base))
+    rows = cut_lineage(_rows(spark, base))
+    return ops.report_series(ops.hourly_activity(rows, REPORT_START, REPORT_END), rows)
 
 
 def slot_means(spark: SparkSession, base: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,24 +33,18 @@ STATE = T.StructType([T.StructField("newest_us", T.LongType())])
 
 def _gap_alerts(threshold_us: int):
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        newest = state.get[0] if state.exists else None
         rows = pd.concat(list(batches), ignore_index=True).sort_values("seq")
-        out_last, out_resumed = [], []
-        for t in rows["ts_us"].tolist():
-            if newest is None:
-                newest = t
-                continue
-            if t > newest:
-                if t - newest > threshold_us:
-                    out_last.append(newest)
-                    out_resumed.append(t)
-                newest = t
-        state.update((int(newest),))
-        if out_last:
+        times = rows["ts_us"].to_numpy()
+        if state.exists:
+            times = np.concatenate([[state.get[0]], times])
+        newest = np.maximum.accumulate(times)
+        gaps = np.flatnonzero(times[1:] - newest[:-1] > threshold_us)
+        state.update((int(newest[-1]),))
+        if len(gaps):
             yield pd.DataFrame({
-                "id": [int(key[0])] * len(out_last),
-                "last_seen": pd.to_datetime(out_last, unit="us"),
-                "resumed": pd.to_datetime(out_resumed, unit="us"),
+                "id": int(key[0]),
+                "last_seen": pd.to_datetime(newest[gaps], unit="us"),
+                "resumed": pd.to_datetime(times[gaps + 1], unit="us"),
             })
 
     return update
@@ -58,7 +53,7 @@ def _gap_alerts(threshold_us: int):
 def stale_alerts(messages: DataFrame, after_minutes: int = 30, min_id: int = 100) -> DataFrame:
     """Alert rows (id, last_seen, resumed) for silences longer than ``after_minutes``."""
     rows = ops.parse_wifi(messages).filter(
-        F.col("reason").isin(*ops.STORED_REASONS) & (F.col("id") > min_id))
+        F.col("reason").isin(*ops.STORED_REASONS) & (F.col("id") > min_id) & F.col("srv_ts").isNotNull())
     rows = rows.select("id", "seq", F.unix_micros("srv_ts").alias("ts_us"))
     return rows.groupBy("id").applyInPandasWithState(
         _gap_alerts(after_minutes * 60_000_000), ALERTS, STATE, "append", GroupStateTimeout.NoTimeout)
