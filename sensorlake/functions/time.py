@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.session import use_utc
+
 
 def parse_timestamp(text: Column, whole_seconds: bool = False) -> Column:
     """Timestamp text with an optional offset (``Z``, ``+02``, ``+0200``,
@@ -37,3 +39,19 @@ def check_bounds(start: Column, end: Column) -> Column:
     """``end``, or an error when it lies before ``start``."""
     return F.when(end < start, F.raise_error(F.lit("report end lies before its start")).cast("timestamp")) \
         .otherwise(end)
+
+
+def report_bounds(spark: SparkSession, start: str, end: str, tz: str = "Europe/Amsterdam") -> tuple:
+    """Both report bounds as typed, as UTC time text; an empty bound is ``None`` (open).
+
+    Refuses bounds that can't be read and an end before the start.
+    """
+    texts = [(text or "").strip() for text in (start, end)]
+    found = use_utc(spark).range(1).select(*[F.date_format(report_bound(F.lit(t), is_end, tz), "yyyy-MM-dd HH:mm:ss").alias(n)
+                                    for t, is_end, n in zip(texts, (False, True), ("start", "end"))]).first()
+    for text, value in zip(texts, found):
+        if text and value is None:
+            raise ValueError(f"can't read the report bound {text!r}; expected dd-mm-yyyy or dd-mm-yyyy hh:mm")
+    if found.start and found.end and found.end < found.start:
+        raise ValueError("report end lies before its start")
+    return tuple(found)

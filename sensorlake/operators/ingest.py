@@ -332,7 +332,9 @@ class Dialect:
     ``schema``: wire schema (read with strict JSON options).  ``columns``: stored
     column -> (wire field path, Spark type).  ``keys``: primary key columns;
     ``time_field`` falls back to arrival time.  ``error_column`` receives the raw
-    text of messages that do not parse.  ``channels`` lists the forwarded columns.
+    text of messages that do not parse.  ``channels`` lists what is forwarded: columns,
+    or pairs of portal channel and column.  Messages that lack a ``required`` wire field
+    belong to another family on the same topic and are left out.
     """
 
     name: str
@@ -343,6 +345,7 @@ class Dialect:
     time_field: str | None = None
     error_column: str = "message"
     channels: tuple = field(default_factory=tuple)
+    required: tuple = ()
 
 
 def ingest_dialect(messages: DataFrame, dialect: Dialect) -> DataFrame:
@@ -364,13 +367,17 @@ def ingest_dialect(messages: DataFrame, dialect: Dialect) -> DataFrame:
     for col, (path, typ) in dialect.columns.items():
         out.append(F.when(ok, F.col("_j." + path).try_cast(typ)).alias(col))
     if dialect.time_field:
-        ts = F.coalesce(F.col("_j." + dialect.time_field).try_cast("timestamp"), F.col("srv_ts"))
+        ts = F.coalesce(F.expr("_j." + dialect.time_field).try_cast("timestamp"), F.col("srv_ts"))
     else:
         ts = F.col("srv_ts")
     out.append(ts.alias("ts"))
     out.append(F.when(~ok, F.col("_text")).alias(dialect.error_column)
                if dialect.error_column not in dialect.columns else F.lit(None))
-    typed = m.select(*out, ok.alias("_ok"))
+    own = F.lit(True)
+    for path in dialect.required:
+        own = own & F.expr("_j." + path).isNotNull()
+    typed = m.select(*out, ok.alias("_ok"), own.alias("_own"))
+    typed = typed.filter(~F.col("_ok") | F.col("_own")).drop("_own")
     good = typed.filter("_ok")
     good = good.withColumn("_rank", first_arrival_rank(list(dialect.keys))).filter("_rank = 1")
     bad = typed.filter(~F.col("_ok"))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.operators.current import ts_lit
-from sensorlake.operators.ingest import STORED_REASONS
+from sensorlake.operators.ingest import LORA_TOPIC, STORED_REASONS, WIFI_TOPIC
 from sensorlake.operators.report import message_class
 from sensorlake.operators.sequences import previous_row
 from sensorlake.functions.calibration import nan_to_null
+from sensorlake.functions.text import topic_matches
 from sensorlake.schemas import GATEWAY, MEASURES
 
 BROKER_LINE = r"^([0-9]+):(.*)$"
@@ -200,3 +201,28 @@ def sensor_uptime_daily(wifi: DataFrame, min_id: int = 100) -> DataFrame:
     agg = rows.groupBy("id", F.to_date("srv_ts").alias("day")).agg(
         F.count_distinct(F.date_trunc("minute", "srv_ts")).alias("minutes"))
     return agg.select("id", "day", "minutes", (F.col("minutes") / F.lit(1440.0)).alias("share"))
+
+
+def late_by_delay(messages: DataFrame, delays_min=(1, 10, 60, 720, 1440), block: int = 1_000_000) -> DataFrame:
+    """Messages per kind that each lateness limit would lose.
+
+    A message is late by the newest arrival stamp among the kits' and nodes'
+    messages landed before it, minus its own.  The running maximum is taken within
+    blocks of landing numbers; what lies before a block is one value, so no task
+    sorts the whole history.
+    """
+    kind = F.when(topic_matches("topic", WIFI_TOPIC), "wifi").when(topic_matches("topic", LORA_TOPIC), "lora")
+    rows = messages.select(kind.alias("kind"), "seq", "srv_ts", F.floor(F.col("seq") / block).alias("_block")).filter(F.col("kind").isNotNull())
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    tops = rows.groupBy("_block").agg(F.max("srv_ts").alias("_top")).select("_block", F.max("_top").over(before).alias("_earlier"))
+    inside = Window.partitionBy("_block").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_newest", F.max("srv_ts").over(inside)).join(tops, "_block")
+    late = F.coalesce(F.unix_micros(F.greatest("_newest", "_earlier")) - F.unix_micros("srv_ts"), F.lit(0))
+    rows = rows.select("kind", late.alias("_late"))
+    kinds = ("wifi", "lora")
+    # one row with all counts, so that kinds without messages are listed too
+    counts = rows.agg(*[F.struct(F.count_if(F.col("kind") == k).alias("messages"), *[
+        F.count_if((F.col("kind") == k) & (F.col("_late") > d * 60_000_000)).alias(f"d{d}") for d in delays_min]).alias(k) for k in kinds])
+    listed = F.array(*[F.struct(F.lit(k).alias("kind"), F.lit(d).alias("delay_min"), F.col(k).messages.alias("messages"),
+                                F.col(k)[f"d{d}"].alias("late")) for k in kinds for d in delays_min])
+    return counts.select(F.inline(listed)).select("*", F.try_divide(F.lit(100.0) * F.col("late"), "messages").alias("late_pct"))

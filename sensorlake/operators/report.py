@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.calibration import (ALL_COEFFS, NO2_COEFFS, PM10_COEFFS, PM25_COEFFS,
                                               factory_no2, linear_model, nan_to_null)
+from sensorlake.functions.text import strip_ws
 from sensorlake.operators.current import ts_lit
 from sensorlake.schemas import MEASURES, READINGS
 from sensorlake.session import cut_lineage
@@ -167,6 +168,19 @@ def hourly_concentrations(grid: DataFrame, coefficients: DataFrame, factory: Dat
     )
 
 
+def sensor_summary(grid: DataFrame, coefficients: DataFrame, factory: DataFrame) -> DataFrame:
+    """One row per sensor that is registered or has report rows: message counts, percent of hours off
+    cadence and mean concentrations over the hours with a full row."""
+    counts = grid.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("full", "partial", "startup")])
+    off = cadence_violations(grid).select("id", "percent")
+    means = hourly_concentrations(grid.filter(F.col("full") > 0), coefficients, factory).groupBy("id").agg(
+        *[F.avg(c).alias(c) for c in ("no2", "pm10", "pm25")])
+    names = coefficients.select("id", strip_ws("sensorname").alias("sensorname"))
+    return names.join(counts, "id", "full").join(off, "id", "left").join(means, "id", "left").select(
+        "id", "sensorname", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("full", "partial", "startup")],
+        F.coalesce("percent", F.when(F.col("full").isNotNull(), F.lit(0.0))).alias("off_cadence_pct"), "no2", "pm10", "pm25")
+
+
 def silent_sensors(coefficients: DataFrame, stored: DataFrame, start, end) -> DataFrame:
     """Registered sensors without any report row in the range, with their last time seen."""
     in_range = F.col("id") > 100

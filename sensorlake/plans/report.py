@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.functions.time import report_bounds
 from sensorlake.operators import correlation as corr
 from sensorlake.operators import report as ops
-from sensorlake.plans.common import REPORT_END, REPORT_START, stored_lora, stored_wifi, table
+from sensorlake.plans.common import AS_OF, LOCAL_TZ, REPORT_END, REPORT_START, stored_lora, stored_wifi, table
 from sensorlake.plans.ingest import STORED_LORA_SQL, STORED_WIFI_SQL
 from sensorlake.session import cut_lineage
 
@@ -107,6 +108,26 @@ def pivot_sensor_slots(spark: SparkSession, base: str, measure: str = "no2a") ->
     return corr.pivot_sensor_slots(_written_slot_means(spark, base), measure)
 
 
+def typed_report(spark: SparkSession, base: str, start: str, end: str) -> tuple[DataFrame, str, str]:
+    """The report rows, written once, and both bounds in UTC, for bounds as a user types them.
+
+    An empty bound takes the first or last time of the rows.
+    """
+    first, last = report_bounds(spark, start, end, LOCAL_TZ)
+    rows = cut_lineage(_rows(spark, base, first, last))
+    if first is None or last is None:
+        seen = rows.agg(*[F.date_format(f("srv_ts"), "yyyy-MM-dd HH:mm:ss.SSSSSS") for f in (F.min, F.max)]).first()
+        first, last = first or seen[0] or last or AS_OF, last or seen[1] or first or AS_OF
+    return rows, first, last
+
+
+def activity_report(spark: SparkSession, base: str, start: str = "03-06-2025 08:30", end: str = "09-06-2025") -> DataFrame:
+    """One row per sensor for the activity report; ``plans.store`` writes the whole report."""
+    rows, first, last = typed_report(spark, base, start, end)
+    return ops.sensor_summary(cut_lineage(ops.hourly_activity(rows, first, last)), table(spark, base, "coefficients"),
+                              table(spark, base, "factory_constants"))
+
+
 # DuckDB statements over views named like the tables, stating what the jobs above
 # return; the tests compare each job with its statement.
 
@@ -332,3 +353,27 @@ SELECT measure, id, id, 1.0, count(value) FROM l GROUP BY measure, id
 PIVOT_SENSOR_SLOTS_SQL = f"""
 PIVOT (SELECT slot_start AS tm, id, no2a FROM ({SLOT_MEANS_SQL})) ON id USING first(no2a) GROUP BY tm
 """
+
+
+# The activity report's own bounds: 160 hours up to the end of 9 June, local time.
+_TYPED_HOURS_SQL = HOURLY_ACTIVITY_SQL.replace("2025-06-10 06:29:59", "2025-06-09 21:59:59").replace("range(0, 168)", "range(0, 160)")
+
+
+ACTIVITY_REPORT_SQL = f"""
+WITH h AS ({_TYPED_HOURS_SQL}),
+n AS (SELECT id, CAST(sum("full") AS BIGINT) AS "full", CAST(sum(partial) AS BIGINT) AS partial, CAST(sum(startup) AS BIGINT) AS startup,
+        round_even(100.0 * count(*) FILTER (abs("full" - 60) > 30) / count(*), 0) AS off
+      FROM h GROUP BY id),
+m AS (SELECT id, avg(no2a) FILTER ("full" > 0) AS no2a, avg(no2b) FILTER ("full" > 0) AS no2b, avg(temp) FILTER ("full" > 0) AS temp,
+        avg(humidity) FILTER ("full" > 0) AS humidity, avg(pm25) FILTER ("full" > 0) AS pm25, avg(pm10) FILTER ("full" > 0) AS pm10
+      FROM h GROUP BY id)
+SELECT coalesce(k.id, n.id) AS id, trim(k.sensorname) AS sensorname, coalesce(n."full", 0) AS "full", coalesce(n.partial, 0) AS partial,
+  coalesce(n.startup, 0) AS startup, CAST(n.off AS DOUBLE) AS off_cadence_pct,
+  coalesce(no2_offset, 0) + coalesce(no2_no2a_coeff, 0) * m.no2a + coalesce(no2_no2b_coeff, 0) * m.no2b
+    + coalesce(no2_t_coeff, 0) * m.temp + coalesce(no2_rh_coeff, 0) * m.humidity + 0 * k.id AS no2,
+  coalesce(pm10_offset, 0) + coalesce(pm10_pm10_coeff, 0) * m.pm10 + coalesce(pm10_pm25_coeff, 0) * m.pm25
+    + coalesce(pm10_t_coeff, 0) * m.temp + coalesce(pm10_rh_coeff, 0) * m.humidity + 0 * k.id AS pm10,
+  coalesce(pm25_offset, 0) + coalesce(pm25_pm25_coeff, 0) * m.pm25 + coalesce(pm25_pm10_coeff, 0) * m.pm10
+    + coalesce(pm25_t_coeff, 0) * m.temp + coalesce(pm25_rh_coeff, 0) * m.humidity + 0 * k.id AS pm25
+FROM coefficients k FULL JOIN n USING (id) LEFT JOIN m ON m.id = coalesce(k.id, n.id)
+"""

@@ -35,11 +35,17 @@ def feed_freshness(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFr
     return ops.feed_freshness(import_traffic(spark, base), as_of)
 
 
+def traffic_import_log(spark: SparkSession, base: str) -> DataFrame:
+    """What became of the features of every traffic snapshot."""
+    return ops.import_log(read_table(spark, base, "traffic_snapshots"))
+
+
 # DuckDB statements over views named like the tables, stating what the jobs above
 # return; the tests compare each job with its statement.
 
 
-IMPORT_TRAFFIC_SQL = r"""
+# Features with typed fields; a feature is stored only if all required ones are there.
+TRAFFIC_FEATURES_SQL = r"""
 WITH d AS (
   SELECT snapshot_id, body FROM traffic_snapshots
   WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.features') = 'ARRAY'
@@ -61,17 +67,34 @@ WITH d AS (
 ), w AS (
   SELECT *, gtype || '(' || array_to_string(list_transform(coords, lambda pt: array_to_string(
       list_transform(pt, lambda x: regexp_replace(CAST(x AS VARCHAR), '\.0$', '')), ' ')), ',') || ')' AS coordinates
-  FROM p WHERE gtype IS NOT NULL AND len(coords) > 0
+  FROM p
 )
+SELECT *, coalesce(gtype IS NOT NULL AND len(coords) > 0 AND id IS NOT NULL AND timestmp IS NOT NULL AND name IS NOT NULL
+                   AND type IS NOT NULL AND length IS NOT NULL, false) AS ok
+FROM w
+"""
+
+
+IMPORT_TRAFFIC_SQL = f"""
 SELECT id, timestmp, arg_min(name, (snapshot_id, pos)) AS name, arg_min(type, (snapshot_id, pos)) AS type,
   arg_min(length, (snapshot_id, pos)) AS length, arg_min(traveltime, (snapshot_id, pos)) AS traveltime,
   arg_min(velocity, (snapshot_id, pos)) AS velocity, arg_min(coordinates, (snapshot_id, pos)) AS coordinates
-FROM w
-WHERE id IS NOT NULL AND timestmp IS NOT NULL AND name IS NOT NULL AND type IS NOT NULL AND length IS NOT NULL
+FROM ({TRAFFIC_FEATURES_SQL}) WHERE ok
 GROUP BY id, timestmp
 """
 
 
+TRAFFIC_IMPORT_LOG_SQL = f"""
+WITH f AS ({TRAFFIC_FEATURES_SQL}),
+k AS (SELECT *, ok AND row_number() OVER (PARTITION BY ok, id, timestmp ORDER BY snapshot_id, pos) = 1 AS kept FROM f)
+SELECT s.snapshot_id, any_value(s.fetched_ts) AS fetched_ts,
+  any_value(coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_type(body, '$.features') = 'ARRAY' END, false)) AS readable,
+  count(k.pos) AS features, count(k.pos) FILTER (k.kept) AS stored, count(k.pos) FILTER (k.ok AND NOT k.kept) AS repeated,
+  count(k.pos) FILTER (NOT k.ok) AS skipped
+FROM traffic_snapshots s LEFT JOIN k USING (snapshot_id) GROUP BY s.snapshot_id
+"""
+
+
 TRAFFIC_HOURLY_SPEED_SQL = f"""
 SELECT id, date_trunc('hour', timestmp) AS hour, count(*) AS n, avg(traveltime) AS mean_traveltime,
   avg(velocity) FILTER (velocity >= 0) AS mean_velocity

@@ -17,6 +17,7 @@ TABLES = (
     "factory_constants",
     "registry",
     "locations",
+    "placements",
     "station_hourly",
     "exclusions",
     "traffic_snapshots",

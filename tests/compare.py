@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("messages", "probes", "coefficients", "factory_constants", "registry", "locations",
+TABLES = ("messages", "probes", "coefficients", "factory_constants", "registry", "locations", "placements",
           "station_hourly", "exclusions", "traffic_snapshots", "log_lines", "dust_pulses", "adc_samples")
 
 

@@ -44,11 +44,11 @@ def test_feeds_hold_every_row_in_a_folder_of_each_run(spark, sf0001, target):
 
 
 def test_delivered_messages_are_not_sent_again(spark, sf0001, target):
-    def refuse_some(topic, body):
+    def refuse_some(topic, body, seq):
         if len(body) % 3 == 0:
             raise ConnectionError("refused")
 
-    for transport in (refuse_some, lambda topic, body: None, refuse_some):
+    for transport in (refuse_some, lambda topic, body, seq: None, refuse_some):
         path = store.deliver_outbox(spark, sf0001, target, transport, retries=1)
     tried = spark.read.parquet(path).groupBy("seq", "topic").agg(
         F.count("*").alias("tries"), F.count_if("delivered").alias("delivered")).toPandas()
