@@ -20,8 +20,28 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` holds data; a folder with nothing but markers doesn't."""
     fs, p = _fs_path(spark, path)
-    return fs.exists(p)
+    return fs.exists(p) and any(f.getPath().getName()[0] not in "._" for f in fs.listStatus(p))
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder of a table that has no rows yet, so that a stream can watch it."""
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+    return path
+
+
+def versions(spark: SparkSession, root: str) -> tuple[str | None, str]:
+    """The newest complete version of a table kept in versions, and the folder for the next one.
+
+    A version that a failed run left unfinished has no success marker and is passed over.
+    """
+    fs, p = _fs_path(spark, root)
+    found = sorted(f.getPath().getName() for f in fs.listStatus(p)) if fs.exists(p) else []
+    done = [name for name in found if fs.exists(_fs_path(spark, f"{root}/{name}/_SUCCESS")[1])]
+    last = int(found[-1][1:]) if found else 0
+    return f"{root}/{done[-1]}" if done else None, f"{root}/v{last + 1:09d}"
 
 
 def first_per_key(df: DataFrame, keys, order: str = "seq") -> DataFrame:

@@ -9,8 +9,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from sensorlake.functions.time import report_bounds
 from sensorlake.operators.traffic import import_summary
-from sensorlake.plans import exports, report, store, traffic
+from sensorlake.plans import calibration, exports, report, store, traffic
+from tests.compare import duck, same_rows
 
 
 @pytest.fixture
@@ -72,3 +74,29 @@ def test_skipped_documents_and_features_are_counted(spark):
     bodies = [json.dumps({"features": [good, bad, good]}), "{", None, json.dumps({"features": []})]
     found = import_summary(spark.createDataFrame(list(enumerate(bodies)), "snapshot_id long, body string")).first()
     assert found.asDict() == {"documents": 4, "skipped_documents": 2, "features": 3, "skipped_features": 1}
+
+
+def test_nightly_run_stores_everything_once(spark, sf0001, target):
+    want = duck(sf0001, store.NIGHTLY_BATCH_SQL)
+    for _ in range(2):
+        problems = same_rows(store.nightly_batch(spark, sf0001, target).toPandas(), want)
+        assert not problems, "\n".join(problems)
+
+
+def test_published_no2_and_report_files(spark, sf0001, target):
+    rows = calibration.publish_no2(spark, sf0001).toPandas()
+    kits = rows[rows.series.str.startswith("kit_")]
+    assert len(kits) and (kits.doubtful <= kits.readings).all() and (kits.readings > 0).all()
+    wide = spark.read.option("header", True).csv(store.write_published_no2(spark, sf0001, target)).toPandas()
+    assert len(wide) == rows.tm.nunique() and wide.drop(columns="tm").notna().sum().sum() == len(rows)
+    folder = store.write_activity_report(spark, sf0001, target, "03-06-2025 08:30", "")
+    assert {f.rsplit("/", 1)[1] for f in glob.glob(f"{folder}/*")} == {
+        "summary", "concentrations", "series", "outliers", "correlations", "silent"}
+
+
+def test_report_refuses_an_end_before_the_start(spark):
+    assert report_bounds(spark, "03-06-2025 08:30", "09-06-2025") == ("2025-06-03 06:30:00", "2025-06-09 21:59:59")
+    assert report_bounds(spark, "", " ") == (None, None)
+    for start, end in (("04-06-2025", "03-06-2025"), ("2025-06-04", "")):
+        with pytest.raises(ValueError):
+            report_bounds(spark, start, end)
