@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -47,16 +48,19 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Index:
-    """Coarse centres and, per subspace, the codebook of residuals."""
+    """Coarse centres, their distances and, per subspace, the codebook of residuals."""
 
     centres: np.ndarray
+    gaps: np.ndarray
     books: list[np.ndarray]
 
     @classmethod
     def fit(cls, points: np.ndarray, lists: int, subspaces: int, codes: int = 256) -> Index:
         centres = _means(points, lists)
         rest = points - centres[_nearest(points, centres)]
-        return cls(centres, [_means(part, codes) for part in np.array_split(rest, min(subspaces, points.shape[1]), axis=1)])
+        square = (centres**2).sum(1)
+        gaps = np.sqrt(np.maximum(square[:, None] + square - 2 * centres @ centres.T, 0)) + 1e-7
+        return cls(centres, gaps, [_means(part, codes) for part in np.array_split(rest, min(subspaces, points.shape[1]), axis=1)])
 
     def encode(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """List, codes and coding error of each vector."""
@@ -69,8 +73,7 @@ class Index:
     def probes(self, points: np.ndarray, cell: np.ndarray, reach: float) -> np.ndarray:
         """Which lists can hold a vector within ``reach`` of each point."""
         square = ((self.centres**2).sum(1) - 2 * points @ self.centres.T) + (points**2).sum(1)[:, None]
-        apart = np.sqrt(np.maximum(((self.centres[cell][:, None] - self.centres[None]) ** 2).sum(2), 0))
-        return square - square[np.arange(len(points)), cell][:, None] <= 2 * reach * apart + 1e-9
+        return square - square[np.arange(len(points)), cell][:, None] <= 2 * reach * self.gaps[cell] + 1e-9
 
     def distances(self, points: np.ndarray, cell: int, codes: np.ndarray) -> np.ndarray:
         """Squared distances from points to coded vectors of one list, from lookup tables."""
@@ -86,7 +89,7 @@ def _unit(column: pa.Array, width: int) -> np.ndarray:
     return points / np.sqrt((points**2).sum(1))[:, None]
 
 
-def embedding_links(vectors: DataFrame, threshold: float = 0.98, lists: int = 64, subspaces: int = 8,
+def embedding_links(vectors: DataFrame, threshold: float = 0.98, lists: int | None = None, subspaces: int = 8,
                     sample: int = 20_000) -> DataFrame:
     """Links and component of every vector: ``vec_id, n_links, component_id, kept``.
 
@@ -95,7 +98,8 @@ def embedding_links(vectors: DataFrame, threshold: float = 0.98, lists: int = 64
     non-finite components and vectors of another length than the most common
     one link with nothing.  Repeated rows count once.  Equal vectors are
     compared as one.  The index is fitted on at most ``sample`` vectors, chosen
-    by the hash of their content; all vectors are indexed and searched.
+    by the hash of their content; all vectors are indexed and searched.  The number
+    of ``lists`` grows with the square root of the number of vectors unless given.
     """
     rows = vectors.select("vec_id", "embedding", "label").distinct()
     usable = rows.where(F.col("label").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -106,6 +110,7 @@ def embedding_links(vectors: DataFrame, threshold: float = 0.98, lists: int = 64
     width = widths.width
     nodes = stored(usable.where(F.size("embedding") == width).groupBy("label", "embedding")
                    .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "distinct-vectors")
+    lists = lists or max(64, isqrt(nodes.count()) // 4)
     some = nodes.select("embedding").orderBy(F.xxhash64("embedding")).limit(sample).toArrow()
     index = Index.fit(_unit(some.column("embedding").combine_chunks(), width), lists, subspaces)
     reach = float(np.sqrt(2 - 2 * threshold)) + 1e-6
@@ -114,7 +119,8 @@ def embedding_links(vectors: DataFrame, threshold: float = 0.98, lists: int = 64
         for batch in batches:
             points = _unit(batch.column("embedding"), width)
             cell, codes, error = index.encode(points)
-            visits = index.probes(points, cell, reach)
+            # of two linked vectors the one in the lower list visits the other, so each pair meets once
+            visits = index.probes(points, cell, reach) & (np.arange(len(index.centres)) >= cell[:, None])
             ends = np.concatenate([[0], np.cumsum(visits.sum(1))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(cell.astype(np.int32)), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(error),
@@ -124,7 +130,8 @@ def embedding_links(vectors: DataFrame, threshold: float = 0.98, lists: int = 64
     kinds = dict(nodes.dtypes)
     coded = stored(nodes.mapInArrow(encode, ", ".join(f"{c} {kinds[c]}" for c in nodes.columns)
                                     + ", cell int, codes binary, error double, probes array<int>"), "coded-vectors")
-    queries = coded.select("label", "node", "copies", "embedding", F.explode("probes").alias("cell"))
+    queries = coded.select("label", "node", "copies", "embedding", F.col("cell").alias("own"), F.explode("probes").alias("cell")).withColumn(
+        "home", F.col("own") == F.col("cell")).drop("own")
     sizes = coded.groupBy("label", "cell").agg(F.count("*").alias("held")).join(
         queries.groupBy("label", "cell").agg(F.count("*").alias("asked")), ["label", "cell"]).select(
         "label", "cell", F.ceil(F.col("held") / BLOCK).cast("int").alias("_held"), F.ceil(F.col("asked") / BLOCK).cast("int").alias("_asked"))
@@ -135,28 +142,34 @@ def embedding_links(vectors: DataFrame, threshold: float = 0.98, lists: int = 64
         mine = F.pmod(F.xxhash64("node"), F.col(own)).cast("int")
         other = F.explode(F.sequence(F.lit(0), F.col(others) - 1))
         return side.join(sizes, ["label", "cell"]).select(
-            "label", "cell", mine.alias(own[1:]), other.alias(others[1:]), F.lit(asks).alias("asks"), "node", "copies", "embedding", "codes", "error")
+            "label", "cell", mine.alias(own[1:]), other.alias(others[1:]), F.lit(asks).alias("asks"), "home", "node", "copies", "embedding", "codes", "error")
 
     none = {"codes": F.lit(None).cast("binary"), "error": F.lit(None).cast("double")}
-    both = dealt(coded.drop("probes"), "_held", "_asked", False).unionByName(dealt(queries.withColumns(none), "_asked", "_held", True))
+    both = dealt(coded.drop("probes").withColumn("home", F.lit(True)), "_held", "_asked", False).unionByName(dealt(queries.withColumns(none), "_asked", "_held", True))
 
     def compare(key: tuple, group: pa.Table) -> pa.Table:
-        asks = group.column("asks").to_numpy()
+        asks, home = group.column("asks").to_numpy(), group.column("home").to_numpy()
         points = _unit(group.column("embedding").combine_chunks(), width)
         ids, copies = group.column("node").to_numpy(), group.column("copies").to_numpy()
         held, asked = np.flatnonzero(~asks), np.flatnonzero(asks)
+        if not len(held) or not len(asked):
+            return pa.table({"node": ids[:0], "links": np.zeros(0, np.int64), "root": ids[:0]})
         codes = np.frombuffer(b"".join(group.column("codes").take(pa.array(held)).to_pylist()), np.uint8).reshape(len(held), -1)
         bound = (reach + group.column("error").to_numpy()[held]) ** 2 + 1e-4
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for at in range(0, len(asked), 256):
             part = asked[at:at + 256]
-            q, m = np.nonzero(index.distances(points[part], key[1].as_py(), codes) <= bound) if len(held) else ([], [])
-            q, m = part[np.asarray(q, int)], held[np.asarray(m, int)]
-            near = (ids[q] != ids[m]) & (np.einsum("ij,ij->i", points[q], points[m]) >= threshold)
+            close = index.distances(points[part], key[1].as_py(), codes) <= bound
+            some = np.flatnonzero(close.any(0))
+            # one matrix product settles most candidates; the exact sum decides those at the threshold
+            close = close[:, some] & (points[part] @ points[held[some]].T >= threshold - 1e-9)
+            q, m = np.nonzero(close)
+            q, m = part[q], held[some[m]]
+            near = (~home[q] | (ids[q] < ids[m])) & (np.einsum("ij,ij->i", points[q], points[m]) >= threshold)
             a.append(q[near])
             b.append(m[near])
         a, b = np.concatenate(a), np.concatenate(b)
-        links = np.bincount(a, copies[b], len(ids)).astype(np.int64)
+        links = (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
         used = np.unique(np.concatenate([a, b]))
         root = local_roots(a, b, ids)
         return pa.table({"node": ids[used], "links": links[used], "root": root[used]})
