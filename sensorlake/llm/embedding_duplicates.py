@@ -79,7 +79,7 @@ class Index:
         """Squared distances from points to coded vectors of one list, from lookup tables."""
         total = np.zeros((len(points), len(codes)), np.float32)
         for part, book, code in zip(np.array_split(points - self.centres[cell], len(self.books), axis=1), self.books, codes.T):
-            table = ((part[:, None] - book[None]) ** 2).sum(2).astype(np.float32)
+            table = ((part**2).sum(1)[:, None] + (book**2).sum(1) - 2 * part @ book.T).astype(np.float32)
             total += table[:, code]
         return total
 
