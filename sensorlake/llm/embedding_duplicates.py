@@ -18,6 +18,7 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,29 +95,29 @@ def embedding_links(vectors: DataFrame, threshold: float = 0.98, lists: int | No
     """Links and component of every vector: ``vec_id, n_links, component_id, kept``.
 
     ``vectors`` has ``vec_id, embedding, label``.  Only vectors with equal labels
-    are compared.  Null labels, null or zero vectors, vectors with null or
-    non-finite components and vectors of another length than the most common
-    one link with nothing.  Repeated rows count once.  Equal vectors are
-    compared as one.  The index is fitted on at most ``sample`` vectors, chosen
-    by the hash of their content; all vectors are indexed and searched.  The number
-    of ``lists`` grows with the square root of the number of vectors unless given.
+    and equal lengths are compared.  Null labels, null or zero vectors and vectors
+    with null or non-finite components link with nothing.  Repeated rows count
+    once.  Equal vectors are compared as one.  Each length has its own index,
+    fitted on at most ``sample`` vectors, chosen by the hash of their content; all
+    vectors are indexed and searched.  The number of ``lists`` grows with the square
+    root of the number of vectors unless given.
     """
     rows = vectors.select("vec_id", "embedding", "label").distinct()
     usable = rows.where(F.col("label").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
                         & F.exists("embedding", lambda x: x != 0))
-    widths = usable.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if widths is None:
+    nodes = stored(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+                   .withColumn("width", F.size("embedding")), "distinct-vectors")
+    indexes = {}
+    for width, count in nodes.groupBy("width").count().collect():
+        some = nodes.where(F.col("width") == width).select("embedding").orderBy(F.xxhash64("embedding")).limit(sample).toArrow()
+        indexes[width] = Index.fit(_unit(some.column("embedding").combine_chunks(), width), lists or max(64, isqrt(count) // 4), subspaces)
+    if not indexes:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    width = widths.width
-    nodes = stored(usable.where(F.size("embedding") == width).groupBy("label", "embedding")
-                   .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "distinct-vectors")
-    lists = lists or max(64, isqrt(nodes.count()) // 4)
-    some = nodes.select("embedding").orderBy(F.xxhash64("embedding")).limit(sample).toArrow()
-    index = Index.fit(_unit(some.column("embedding").combine_chunks(), width), lists, subspaces)
     reach = float(np.sqrt(2 - 2 * threshold)) + 1e-6
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, width in ((whole.filter(pc.equal(whole.column("width"), w)), w) for whole in batches for w in whole.column("width").unique().to_pylist()):
+            index = indexes[width]
             points = _unit(batch.column("embedding"), width)
             cell, codes, error = index.encode(points)
             # of two linked vectors the one in the lower list visits the other, so each pair meets once
@@ -130,24 +131,26 @@ def embedding_links(vectors: DataFrame, threshold: float = 0.98, lists: int | No
     kinds = dict(nodes.dtypes)
     coded = stored(nodes.mapInArrow(encode, ", ".join(f"{c} {kinds[c]}" for c in nodes.columns)
                                     + ", cell int, codes binary, error double, probes array<int>"), "coded-vectors")
-    queries = coded.select("label", "node", "copies", "embedding", F.col("cell").alias("own"), F.explode("probes").alias("cell")).withColumn(
+    queries = coded.select("label", "width", "node", "copies", "embedding", F.col("cell").alias("own"), F.explode("probes").alias("cell")).withColumn(
         "home", F.col("own") == F.col("cell")).drop("own")
-    sizes = coded.groupBy("label", "cell").agg(F.count("*").alias("held")).join(
-        queries.groupBy("label", "cell").agg(F.count("*").alias("asked")), ["label", "cell"]).select(
-        "label", "cell", F.ceil(F.col("held") / BLOCK).cast("int").alias("_held"), F.ceil(F.col("asked") / BLOCK).cast("int").alias("_asked"))
+    group = ["label", "width", "cell"]
+    sizes = coded.groupBy(group).agg(F.count("*").alias("held")).join(queries.groupBy(group).agg(F.count("*").alias("asked")), group).select(
+        *group, F.ceil(F.col("held") / BLOCK).cast("int").alias("_held"), F.ceil(F.col("asked") / BLOCK).cast("int").alias("_asked"))
     sizes = stored(sizes, "list-sizes")
 
     def dealt(side: DataFrame, own: str, others: str, asks: bool) -> DataFrame:
         """Rows of one side with their own block, repeated for each block of the other side."""
         mine = F.pmod(F.xxhash64("node"), F.col(own)).cast("int")
         other = F.explode(F.sequence(F.lit(0), F.col(others) - 1))
-        return side.join(sizes, ["label", "cell"]).select(
-            "label", "cell", mine.alias(own[1:]), other.alias(others[1:]), F.lit(asks).alias("asks"), "home", "node", "copies", "embedding", "codes", "error")
+        return side.join(sizes, group).select(
+            *group, mine.alias(own[1:]), other.alias(others[1:]), F.lit(asks).alias("asks"), "home", "node", "copies", "embedding", "codes", "error")
 
     none = {"codes": F.lit(None).cast("binary"), "error": F.lit(None).cast("double")}
     both = dealt(coded.drop("probes").withColumn("home", F.lit(True)), "_held", "_asked", False).unionByName(dealt(queries.withColumns(none), "_asked", "_held", True))
 
     def compare(key: tuple, group: pa.Table) -> pa.Table:
+        width, cell = key[1].as_py(), key[2].as_py()
+        index = indexes[width]
         asks, home = group.column("asks").to_numpy(), group.column("home").to_numpy()
         points = _unit(group.column("embedding").combine_chunks(), width)
         ids, copies = group.column("node").to_numpy(), group.column("copies").to_numpy()
@@ -159,7 +162,7 @@ def embedding_links(vectors: DataFrame, threshold: float = 0.98, lists: int | No
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for at in range(0, len(asked), 256):
             part = asked[at:at + 256]
-            close = index.distances(points[part], key[1].as_py(), codes) <= bound
+            close = index.distances(points[part], cell, codes) <= bound
             some = np.flatnonzero(close.any(0))
             # one matrix product settles most candidates; the exact sum decides those at the threshold
             close = close[:, some] & (points[part] @ points[held[some]].T >= threshold - 1e-9)
@@ -174,7 +177,7 @@ def embedding_links(vectors: DataFrame, threshold: float = 0.98, lists: int | No
         root = local_roots(a, b, ids)
         return pa.table({"node": ids[used], "links": links[used], "root": root[used]})
 
-    found = stored(both.groupBy("label", "cell", "held", "asked").applyInArrow(compare, f"node {kinds['node']}, links long, root {kinds['node']}"), "links-by-block")
+    found = stored(both.groupBy(*group, "held", "asked").applyInArrow(compare, f"node {kinds['node']}, links long, root {kinds['node']}"), "links-by-block")
     parts = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = nodes.join(totals, "node", "left").join(parts, "node", "left").select(
