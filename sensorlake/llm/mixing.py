@@ -16,6 +16,9 @@ from sensorlake.llm.storage import stored
 #: Up to this many sources their rates are sent to every task; beyond it Spark picks the join.
 BROADCAST_SOURCES = 10_000
 
+#: Largest mean of one Poisson draw, as exp(-mean) must stay above zero; larger rates are sums of several draws.
+LARGEST_MEAN = 700
+
 
 def _uniform(*keys: Column) -> Column:
     """Number in [0, 1) from a hash of ``keys``."""
@@ -62,17 +65,23 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 17, key: str = "d
     hash of document and copy number and sorted by another one, so every output
     file is a random mixture of all sources, whatever a source's size.  Equal
     rows (same key and text) get equal numbers of copies.  Sources missing from
-    ``rates`` give no rows.  Rates beyond about 700 aren't representable.
+    ``rates`` give no rows.
     """
     names = docs.columns
-    steps = rates.where("rate > 0").select(F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps"))
+    draws = F.ceil(F.col("rate") / LARGEST_MEAN).cast("int")
+    steps = rates.where("rate > 0").select(F.col("source").alias("_source"), draws.alias("_draws"), poisson_steps(F.col("rate") / draws).alias("_steps"))
     if rates.count() <= BROADCAST_SOURCES:
         steps = F.broadcast(steps)
     joined = docs.join(steps, F.col("source").eqNullSafe(F.col("_source")))
-    u = _uniform(F.lit(seed), F.col(key), F.length("text"))
-    copies = F.size(F.filter("_steps", lambda p: p <= u))
+
+    def drawn(*more: Column) -> Column:
+        u = _uniform(F.lit(seed), F.col(key), F.length("text"), *more)
+        return F.size(F.filter("_steps", lambda p: p <= u))
+
+    further = F.aggregate(F.sequence(F.lit(2), "_draws"), F.lit(0), lambda total, k: total + drawn(k))
+    copies = drawn() + F.when(F.col("_draws") > 1, further).otherwise(0)
     order = F.xxhash64(F.lit(seed + 1), F.col(key), F.length("text"), F.col("_copy"))
     return (joined.withColumn("_copies", copies).where("_copies > 0")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .withColumn("_order", order).drop("_steps", "_source", "_copies", "_copy")
+            .withColumn("_order", order).drop("_steps", "_draws", "_source", "_copies", "_copy")
             .repartition("_order").sortWithinPartitions("_order").select(*names))
