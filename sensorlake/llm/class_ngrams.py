@@ -37,6 +37,8 @@ pickle_by_value(__name__)
 SHAPES = 16
 #: Parts of a word's count that can be lent to its shape, so that sums stay whole numbers.
 PARTS = 256
+#: Entries that a task counts before it passes them on, and bytes of codes that it scores at a time.
+BUFFER, CODES = 600_000, 1 << 20
 _LENGTHS = np.array([3, 5, 7, 9, 11, 14, 19])
 
 
@@ -77,9 +79,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(whole):
             kept.append(np.unique(tokens(batch.column("text"))[0], return_counts=True))
-            if sum(len(k) for k, _ in kept) > 2_000_000:
+            if sum(len(k) for k, _ in kept) > BUFFER:
                 kept = [merged()]
-                if len(kept[0][0]) > 1_000_000:
+                if len(kept[0][0]) > BUFFER // 2:
                     yield pa.RecordBatch.from_arrays(list(map(pa.array, kept.pop())), names=["word", "n"])
     if kept:
         yield pa.RecordBatch.from_arrays(list(map(pa.array, merged())), names=["word", "n"])
@@ -103,9 +105,9 @@ def _tally(texts: DataFrame, entries: Callable[[np.ndarray, np.ndarray], tuple[n
             for batch in slices(whole):
                 word, place = entries(*tokens(batch.column("text")))
                 kept.append((word, place, np.ones(len(word), np.int64)))
-                if sum(len(k[0]) for k in kept) > 3_000_000:
+                if sum(len(k[0]) for k in kept) > BUFFER:
                     kept = [merged()]
-                    if len(kept[0][0]) > 1_500_000:
+                    if len(kept[0][0]) > BUFFER // 2:
                         yield batch_of(*kept.pop())
         if kept:
             yield batch_of(*merged())
@@ -229,7 +231,7 @@ def train(texts: DataFrame, classes: int | None = None, clustered: int | None =
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         moves = np.zeros(width**2, np.int64)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "_codes", CODES)):
             text = Kinds(batch, discount, classes)
             shapes = np.where(text.shape >= 0, classes + text.shape, end)
             sides = ((text.kind, PARTS - text.lent, PARTS), (shapes, text.lent, 0))
@@ -400,7 +402,7 @@ def score(docs: DataFrame, model: ClassModel, *keep: str) -> DataFrame:
     every = float(np.log10(model.total + model.distinct + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "_codes", CODES)):
             text = Kinds(batch, discount, classes)
             rows = batch.num_rows
             size = np.diff(text.first)

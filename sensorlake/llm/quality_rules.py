@@ -61,7 +61,9 @@ def learn_rules(rows: DataFrame, measures: tuple[str, ...], max_rules: int = 8,
     label are left out; without bad rows there are no rules.
     """
     points = [k / bins for k in range(1, bins)]
-    rows = rows.where("good is not null").select("good", *measures, F.rand(3).alias("_part"))
+    # a row's own values decide where it belongs, not its place in the table
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(1000)) / 1000
+    rows = rows.where("good is not null").select("good", *measures, part.alias("_part"))
     cuts = rows.groupBy("good").agg(*[F.percentile_approx(m, points, 10_000).alias(m) for m in measures]).collect()
     grid = {m: sorted({float(x) for row in cuts for x in row[m] or []}) for m in measures}
     slots = F.array(*[F.struct(F.lit(m).alias("measure"), _slot(F.col(m), grid[m]).alias("slot")) for m in measures])

@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm import (
+    byte_pairs,
     class_ngrams,
     embedding_duplicates,
+    hard_negatives,
+    manifest,
     mixing,
     near_duplicates,
     packing,
@@ -48,9 +51,12 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
                         quality_rules.first_rule(rules).alias("rule"))
 
 
-def secret_spans(spark: SparkSession, base: str) -> DataFrame:
-    """Places of secrets in every document, scanned through a ledger of contents."""
-    ledger = fresh_subdir(spark, "secret-ledger")
+def secret_spans(spark: SparkSession, base: str, ledger: str | None = None) -> DataFrame:
+    """Places of secrets in every document, scanned through a ledger of contents.
+
+    With the folder of an earlier run's ``ledger``, only new contents and rules are scanned.
+    """
+    ledger = ledger or fresh_subdir(spark, "secret-ledger")
     secret_scans.start_ledger(spark, ledger)
     found = secret_scans.scan_versions(documents(spark, base).select("doc_id", "text"), ledger)
     kinds = ("assign", "access", "hex")
@@ -117,3 +123,36 @@ def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """Every document's words and those left without passages of earlier documents."""
     found = repeated_passages.repeated_passages(documents(spark, base))
     return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def verified_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Check of every document against the manifest of all, as after a copy that lower-cased some texts.
+
+    Where 3 divides the checksum of ``doc_id``, the text found has its ASCII capitals
+    lowered; such rows are verified only if they had none.
+    """
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    fields = ("doc_id", "source", "lang", "n_chars")
+    text = F.when(fold(3) == 0, F.translate("text", letters, letters.lower())).otherwise(F.col("text"))
+    rows = documents(spark, base).select("doc_id", "lang", *[
+        manifest.row_digest(*map(F.col, fields), t).alias(name) for name, t in (("digest", F.col("text")), ("found", text))])
+    proofs = manifest.prove(manifest.build(rows, "lang", "doc_id"), "found", "doc_id", "digest")
+    return proofs.withColumnRenamed("digest", "leaf")
+
+
+def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Token ids of every document and the bytes that they decode to, as checksums."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    found = byte_pairs.decode(byte_pairs.encode(documents(spark, base).select("doc_id", "text"), path), path)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def mined_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Hard negatives for one embedding in a hundred, with a seventh of the labels moved on by one to have wrong ones."""
+    x = F.col("embedding").cast("array<double>")
+    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = spark.read.parquet(f"{base.rstrip('/')}/embeddings.parquet").where(finite).select(
+        "vec_id", label.alias("label"), F.transform(x, lambda v: F.floor(v * 256)).alias("vector"))
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)

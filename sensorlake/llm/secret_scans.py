@@ -8,6 +8,7 @@ ledger lacks, appends them, and joins the findings back to all paths.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from hashlib import sha256
 
@@ -39,11 +40,42 @@ RULES = (
     Rule("host_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
 
-LEDGER = "blob string, rules array<string>, spans array<struct<start:int,priority:int,end:int,kind:string,rule:string>>"
+SPAN = "struct<start:int,priority:int,end:int,kind:string,rule:string>"
+LEDGER = f"blob string, rules array<string>, spans array<{SPAN}>"
 
 
 def no_spans() -> Column:
-    return F.expr("cast(array() as array<struct<start:int,priority:int,end:int,kind:string,rule:string>>)")
+    return F.expr(f"cast(array() as array<{SPAN}>)")
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where a lambda inside refers to it for every element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(items: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str, block: int = 256) -> Column:
+    """What ``step(at, item) -> (next at, output)`` puts out for each item, ``at`` starting from 0.
+
+    ``kind`` is the output's type.  Outputs gather per block of items first, since each
+    append copies the list: the time grows with the items, not with their square.
+    """
+    none = F.expr(f"cast(array() as array<{kind}>)")
+
+    def inner(acc: Column, item: Column) -> Column:
+        at, out = step(acc["at"], item)
+        return F.struct(at.alias("at"), F.concat(acc["out"], F.array(out)).alias("out"))
+
+    def outer(acc: Column, part: Column) -> Column:
+        return F.aggregate(part, F.struct(acc["at"].alias("at"), none.alias("out")), inner,
+                           lambda done: F.struct(done["at"].alias("at"), F.concat(acc["out"], F.array(done["out"])).alias("out")))
+
+    def run(all_items: Column) -> Column:
+        last = F.greatest(F.size(all_items) - 1, F.lit(0))
+        parts = F.transform(F.sequence(F.lit(0), F.floor(last / block).cast("int")), lambda k: F.slice(all_items, k * block + 1, F.lit(block)))
+        start = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<array<{kind}>>)").alias("out"))
+        return F.aggregate(parts, start, outer, lambda done: F.flatten(done["out"]))
+
+    return _bound(items, run)
 
 
 def rule_spans(text: Column, rule: Rule, priority: int) -> Column:
@@ -54,28 +86,27 @@ def rule_spans(text: Column, rule: Rule, priority: int) -> Column:
     pattern = F.lit(rule.pattern)
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     judged = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else found
-    between = F.split(text, rule.pattern, -1)
-    lengths = F.transform(found, lambda m, i: F.struct(
-        F.length(F.get(between, i)).alias("gap"), F.length(m).alias("size"), F.length(F.get(judged, i)).alias("judged")))
-    empty = no_spans()
-
-    def step(acc: Column, m: Column) -> Column:
-        start = acc["at"] + m["gap"]
-        end = start + m["size"]
+    matches = F.arrays_zip(found.alias("found"), judged.alias("judged"), F.split(text, rule.pattern, -1).alias("gap"))
+
+    def step(at: Column, m: Column) -> tuple[Column, Column]:
+        start = at + F.length(m["gap"])
+        end = start + F.length(m["found"])
         span = F.struct(start.alias("start"), F.lit(priority).alias("priority"), end.alias("end"),
                         F.lit(rule.kind).alias("kind"), F.lit(rule.version).alias("rule"))
-        spans = F.when(m["judged"] >= rule.least, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        # the text after the last match comes without one
+        return end, F.when(F.length(m["judged"]) >= rule.least, span)
 
-    return F.when(text.rlike(rule.pattern), F.aggregate(lengths, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step,
-                                                        lambda acc: acc["spans"])).otherwise(empty)
+    return F.when(text.rlike(rule.pattern), F.filter(_running(matches, step, SPAN), lambda s: s.isNotNull())).otherwise(no_spans())
 
 
 def read_ledger(spark, path: str) -> DataFrame:
-    """One row per scanned content: all rule versions applied to it and all spans found."""
+    """One row per scanned content: all rule versions applied to it and all spans found, sorted."""
+    spans = F.sort_array(F.flatten(F.collect_list("spans")))
+    # two runs at a time may have added the same spans
+    once = _bound(spans, lambda found: F.filter(found, lambda s, k: ~s.eqNullSafe(F.get(found, k - 1))))
     return (spark.read.schema(LEDGER).parquet(path).groupBy("blob")
             .agg(F.array_distinct(F.flatten(F.collect_list("rules"))).alias("rules"),
-                 F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans")))
+                 once.alias("spans")))
 
 
 def start_ledger(spark, path: str) -> None:
@@ -123,18 +154,25 @@ def _with_spans(versions: DataFrame, ledger: str, rules: tuple[Rule, ...]) -> Da
     current = F.array(*[F.lit(r.version) for r in rules])
     found = read_ledger(versions.sparkSession, ledger).select(
         F.col("blob").alias("_blob"),
-        F.sort_array(F.filter("spans", lambda s: F.array_contains(current, s["rule"]))).alias("_spans")).where(F.size("_spans") > 0)
+        F.filter("spans", lambda s: F.array_contains(current, s["rule"])).alias("_spans")).where(F.size("_spans") > 0)
     return addressed.join(found, F.col("blob") == F.col("_blob"), "left").select(
         *names, "text", "blob", F.coalesce("_spans", no_spans()).alias("spans"))
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """``text`` with each span, overlapping ones merged, replaced by ``mark``."""
-    done = F.aggregate(
-        spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda acc, s: F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(s["start"] >= acc["at"], F.concat(acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark)))
-            .otherwise(acc["out"]).alias("out")))
-    return F.when(F.size(spans) == 0, text).otherwise(
-        F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    # four bytes for every character, so that each part is cut out without counting characters from the start
+    wide, order = F.encode(text, "UTF-32"), F.lit(bytearray(b"\0\0\xfe\xff"))
+
+    def part(letters: Column, start: Column, end: Column) -> Column:
+        return F.decode(F.concat(order, F.substring(letters, start * 4 + 1, (end - start) * 4)), "UTF-32")
+
+    def clean(letters: Column) -> Column:
+        size = F.floor(F.length(letters) / 4).cast("int")
+        # a last span without a length brings the text after the others
+        ends = F.concat(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))),
+                        F.array(F.struct(size.alias("start"), size.alias("end"))))
+        parts = _running(ends, lambda at, s: (F.greatest(at, s["end"]), F.when(s["start"] >= at, part(letters, at, s["start"]))), "string")
+        return F.array_join(parts, mark)
+
+    return F.when(F.size(spans) == 0, text).otherwise(_bound(wide, clean))
