@@ -150,13 +150,6 @@ def ingest_wifi(messages: DataFrame) -> DataFrame:
     return c.filter(F.col("reason").isin(*STORED_REASONS)).select(*WIFI_COLUMNS)
 
 
-def wifi_rejects(messages: DataFrame) -> DataFrame:
-    """Rejected WiFi messages with reason and raw payload, for the reject table."""
-    c = parse_wifi(messages)
-    return c.filter(~F.col("reason").isin(*STORED_REASONS)).select(
-        "seq", "topic", "srv_ts", "id", "reason", "payload")
-
-
 def wifi_reject_summary(messages: DataFrame) -> DataFrame:
     """Messages and distinct topics per reason; counts add up to all WiFi messages."""
     c = classify_wifi(messages)
@@ -269,25 +262,14 @@ def ingest_lora(messages: DataFrame) -> DataFrame:
     return p.filter((F.col("_rank") == 1) & (F.col("reason") == "ok")).select(*LORA_COLUMNS)
 
 
-def lora_rejects(messages: DataFrame) -> DataFrame:
-    """Over-long and unparseable uplinks with reason and raw payload."""
-    p = parse_lora(messages)
-    return p.filter(F.col("reason").isin("too_long", "unparseable")).select(
-        "seq", "topic", "srv_ts", "reason", "payload")
-
-
 LORA_V1_COLUMNS = ("dev_eui", "server_time", "payload", "port", "counter", "no2a", "no2b",
                    "pm25", "pm10", "temp", "humidity", "frequency", "datarate", "codingrate",
                    "gateway_timestamp", "channel", "rssi", "lsnr", "rfchain", "crc",
                    "modulation", "gateway_eui", "altitude", "longitude", "latitude")
 
 
-def ingest_lora_v1(messages: DataFrame, topic_filter: str = LORA_TOPIC) -> DataFrame:
-    """Uplinks of the older layout, flattened with their first gateway record.
-
-    One row per (dev_eui, server_time) with values of the lowest seq and the
-    number of deliveries as ``msgcount``.
-    """
+def parse_lora_v1(messages: DataFrame, topic_filter: str = LORA_TOPIC) -> DataFrame:
+    """Uplinks of the older layout, flattened with their first gateway record; ``reason`` is ``ok`` or ``unparseable``."""
     m = messages.filter(topic_matches("topic", topic_filter))
     text = payload_text()
     j = parse_once(F.from_json(text, LORA_V1_WIRE, STRICT_JSON_OPTIONS))
@@ -296,10 +278,9 @@ def ingest_lora_v1(messages: DataFrame, topic_filter: str = LORA_TOPIC) -> DataF
             & F.col("_j.dev_eui").isNotNull() & F.col("_j.fields").isNotNull())
     g = F.try_element_at(F.col("_j.metadata"), F.lit(1))
     f = F.col("_j.fields")
-    flat = m.select(
+    return m.select(
         "seq",
-        F.coalesce(good, F.lit(False)).alias("_good"),
-        F.coalesce(good, F.lit(False)).alias("_keep"),
+        F.when(good, "ok").otherwise("unparseable").alias("reason"),
         F.col("_j.dev_eui").alias("dev_eui"),
         _lora_time(g.getField("server_time"), F.col("srv_ts")).alias("server_time"),
         F.col("_j.payload").alias("payload"),
@@ -313,12 +294,18 @@ def ingest_lora_v1(messages: DataFrame, topic_filter: str = LORA_TOPIC) -> DataF
         f.getField("hum").alias("humidity"),
         *[g.getField(k).alias(k) for k in LORA_V1_COLUMNS[11:]],
     )
+
+
+def ingest_lora_v1(messages: DataFrame, topic_filter: str = LORA_TOPIC) -> DataFrame:
+    """One row per (dev_eui, server_time) of the older layout, with values of the
+    lowest seq and the number of deliveries as ``msgcount``."""
     # rank and count every uplink (the older layout's in partitions of their
     # own) and filter afterwards, so the parse is not repeated in a pushed filter
-    key = Window.partitionBy("_good", "dev_eui", "server_time")
+    flat = parse_lora_v1(messages, topic_filter)
+    key = Window.partitionBy("reason", "dev_eui", "server_time")
     flat = flat.select("*", F.row_number().over(key.orderBy("seq")).alias("_rank"),
                        F.count(F.lit(1)).over(key).cast("int").alias("msgcount"))
-    return flat.filter((F.col("_rank") == 1) & F.col("_keep")).select(*LORA_V1_COLUMNS, "msgcount")
+    return flat.filter("_rank = 1 AND reason = 'ok'").select(*LORA_V1_COLUMNS, "msgcount")
 
 
 # ---------------------------------------------------------------------------
@@ -334,7 +321,8 @@ class Dialect:
     ``time_field`` falls back to arrival time.  ``error_column`` receives the raw
     text of messages that do not parse.  ``channels`` lists what is forwarded: columns,
     or pairs of portal channel and column.  Messages that lack a ``required`` wire field
-    belong to another family on the same topic and are left out.
+    belong to another family on the same topic and are left out.  ``codes`` gives, per
+    column, texts that stand for a number, such as an overflow mark.
     """
 
     name: str
@@ -346,14 +334,24 @@ class Dialect:
     error_column: str = "message"
     channels: tuple = field(default_factory=tuple)
     required: tuple = ()
+    codes: dict = field(default_factory=dict)
 
 
-def ingest_dialect(messages: DataFrame, dialect: Dialect) -> DataFrame:
-    """Run the ingest chain for a user-defined device family.
+# What a text must look like to be stored as a number of each type.
+_WHOLE = r"^\s*[+-]?[0-9]+\s*$"
+_NUMBERS = {"double": decimal_number, "float": decimal_number} | dict.fromkeys(
+    ("long", "bigint", "int", "integer", "smallint", "short", "tinyint", "byte"), lambda c: F.when(c.rlike(_WHOLE), F.trim(c)))
+
+DIALECT_STORED = ("ok", "malformed", "no_key")
+
 
-    Unparseable messages are kept with their raw text in the dialect's error
-    column; parsed messages are typed by the column mapping; the first arrival
-    per key wins.
+def parse_dialect(messages: DataFrame, dialect: Dialect) -> DataFrame:
+    """Every message of a user-defined family, typed, with a ``reason``.
+
+    ``malformed``: not a JSON object of the declared schema; ``other_family``: lacks a
+    required field; ``no_key``: lacks part of the primary key; ``bad_number``: a value
+    isn't a number of its column's type; else ``ok``.  The first and third kind keep
+    their raw text in the error column.
     """
     m = messages.filter(topic_matches("topic", dialect.topic_filter))
     text = payload_text()
@@ -362,23 +360,46 @@ def ingest_dialect(messages: DataFrame, dialect: Dialect) -> DataFrame:
         schema = T.StructType(schema.fields + [T.StructField("_corrupt", T.StringType())])
     m = m.select("seq", "srv_ts", "topic", text.alias("_text"),
                  parse_once(F.from_json(text, schema, STRICT_JSON_OPTIONS)).alias("_j"))
-    ok = looks_like_object("_text") & F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
-    out = [F.col("seq"), F.col("topic")]
+    ok = F.coalesce(looks_like_object("_text") & F.col("_j").isNotNull() & F.col("_j._corrupt").isNull(), F.lit(False))
+    columns, bad = {}, F.lit(False)
     for col, (path, typ) in dialect.columns.items():
-        out.append(F.when(ok, F.col("_j." + path).try_cast(typ)).alias(col))
-    if dialect.time_field:
-        ts = F.coalesce(F.expr("_j." + dialect.time_field).try_cast("timestamp"), F.col("srv_ts"))
-    else:
-        ts = F.col("srv_ts")
-    out.append(ts.alias("ts"))
-    out.append(F.when(~ok, F.col("_text")).alias(dialect.error_column)
-               if dialect.error_column not in dialect.columns else F.lit(None))
+        raw = F.expr("_j." + path)
+        for code, number in dialect.codes.get(col, {}).items():
+            raw = F.when(raw == code, F.lit(number)).otherwise(raw)
+        if typ in _NUMBERS:
+            as_text = raw.cast("string")
+            nan = F.lower(F.trim(as_text)) == "nan" if typ in ("double", "float") else F.lit(False)
+            value = F.when(nan, F.lit("NaN")).otherwise(_NUMBERS[typ](as_text).cast("string")).try_cast(typ)
+            bad = bad | (raw.isNotNull() & (value.isNull() | (F.abs(value.cast("double")) == float("inf"))))
+        else:
+            value = raw.try_cast(typ)
+        columns[col] = F.when(ok, value)
+    arrival = F.col("srv_ts")
+    columns["ts"] = F.coalesce(F.expr("_j." + dialect.time_field).try_cast("timestamp"), arrival) if dialect.time_field else arrival
     own = F.lit(True)
     for path in dialect.required:
         own = own & F.expr("_j." + path).isNotNull()
-    typed = m.select(*out, ok.alias("_ok"), own.alias("_own"))
-    typed = typed.filter(~F.col("_ok") | F.col("_own")).drop("_own")
-    good = typed.filter("_ok")
-    good = good.withColumn("_rank", first_arrival_rank(list(dialect.keys))).filter("_rank = 1")
-    bad = typed.filter(~F.col("_ok"))
-    return good.drop("_rank").unionByName(bad).drop("_ok")
+    keyed = F.lit(True)
+    for key in dialect.keys:
+        keyed = keyed & columns[key].isNotNull()
+    reason = (F.when(~ok, "malformed").when(~own, "other_family").when(~keyed & ~F.coalesce(bad, F.lit(False)), "no_key")
+              .when(F.coalesce(bad, F.lit(False)), "bad_number").otherwise("ok"))
+    typed = m.select("seq", "topic", "_text", *[c.alias(name) for name, c in columns.items()], reason.alias("reason"))
+    error = F.when(F.col("reason").isin("malformed", "no_key"), F.col("_text"))
+    if dialect.error_column in columns:
+        error = F.coalesce(error, F.col(dialect.error_column))
+    return typed.withColumn(dialect.error_column, error).drop("_text")
+
+
+def ingest_dialect(messages: DataFrame, dialect: Dialect) -> DataFrame:
+    """Run the ingest chain for a user-defined device family.
+
+    The first arrival per key is stored; messages that can't be read or lack a key
+    are all kept, with their raw text in the dialect's error column.  Messages with a
+    bad number are rejected (``parse_dialect`` names them).
+    """
+    rows = parse_dialect(messages, dialect)
+    # each row without a full key is a key of its own
+    single = F.when(F.col("reason") != "ok", F.col("seq"))
+    rank = F.row_number().over(Window.partitionBy(*dialect.keys, single).orderBy("seq"))
+    return rows.withColumn("_rank", rank).filter((F.col("_rank") == 1) & F.col("reason").isin(*DIALECT_STORED)).drop("_rank", "reason")

@@ -19,12 +19,15 @@ LAST_SECOND = 253_402_300_799
 
 
 def device_times(wifi: DataFrame, lora: DataFrame, min_wifi_id: int = 100,
-                 strict: bool = False) -> DataFrame:
-    """(kind, device, ts, seq) of stored WiFi and LoRa rows of real devices."""
+                 strict: bool = False, every_node: bool = False) -> DataFrame:
+    """(kind, device, ts, seq) of stored WiFi and LoRa rows of real devices.
+
+    LoRa serials that start with ``-`` are test nodes, left out unless ``every_node``.
+    """
     w = wifi.filter((F.col("id") > min_wifi_id) if strict else (F.col("id") >= min_wifi_id))
     w = w.select(F.lit("wifi").alias("kind"), F.col("id").cast("string").alias("device"),
                  F.col("srv_ts").alias("ts"), "seq")
-    lr = lora.filter(~F.col("hardware_serial").startswith("-")).select(
+    lr = lora.filter(F.lit(every_node) | ~F.col("hardware_serial").startswith("-")).select(
         F.lit("lora").alias("kind"), F.col("hardware_serial").alias("device"),
         F.col("server_time").alias("ts"), "seq")
     return w.unionByName(lr)

@@ -40,8 +40,8 @@ def report_parameters(spark: SparkSession, base: str) -> DataFrame:
 
 
 def silent_sensors(spark: SparkSession, base: str) -> DataFrame:
-    return ops.silent_sensors(table(spark, base, "coefficients"), stored_wifi(spark, base, REPORT_START, REPORT_END),
-                              REPORT_START, REPORT_END)
+    # the last time seen may lie before or after the range
+    return ops.silent_sensors(table(spark, base, "coefficients"), stored_wifi(spark, base), REPORT_START, REPORT_END)
 
 
 def _data_rows(spark, base):

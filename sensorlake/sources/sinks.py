@@ -32,18 +32,6 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
-def versions(spark: SparkSession, root: str) -> tuple[str | None, str]:
-    """The newest complete version of a table kept in versions, and the folder for the next one.
-
-    A version that a failed run left unfinished has no success marker and is passed over.
-    """
-    fs, p = _fs_path(spark, root)
-    found = sorted(f.getPath().getName() for f in fs.listStatus(p)) if fs.exists(p) else []
-    done = [name for name in found if fs.exists(_fs_path(spark, f"{root}/{name}/_SUCCESS")[1])]
-    last = int(found[-1][1:]) if found else 0
-    return f"{root}/{done[-1]}" if done else None, f"{root}/v{last + 1:09d}"
-
-
 def first_per_key(df: DataFrame, keys, order: str = "seq") -> DataFrame:
     """The row with the lowest ``order`` per key."""
     from sensorlake.operators.ingest import first_arrival_rank
@@ -106,6 +94,15 @@ def append_rows(df: DataFrame, target: str, ts_col: str, row_key=("seq",)) -> in
     return append_unique(df, target, row_key, ts_col, dedupe_order=None)
 
 
+def append_outbox(payloads: DataFrame, target: str) -> None:
+    """Add portal payloads that the outbox lacks; only its part with the same range of ``seq`` is read."""
+    spark, rows = payloads.sparkSession, payloads.persist()
+    low, high = rows.agg(F.min("seq"), F.max("seq")).first()
+    stored = spark.read.parquet(target).filter(F.col("seq").between(low, high)) if low is not None and path_exists(spark, target) else None
+    insert_if_absent(rows, stored, ["seq", "topic"]).write.mode("append").parquet(target)
+    rows.unpersist()
+
+
 def archive_then_trim(traveltime: DataFrame, plan: DataFrame, archive_root: str, live_root: str) -> tuple:
     """Write the archived rows to their archive table first, then the remaining
     rows as the next version of the live table.

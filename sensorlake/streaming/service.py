@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.operators import ingest as ops
+from sensorlake.sources.progress import live_travel_times
 from sensorlake.sources.sinks import make_folder, path_exists
 from sensorlake.streaming.ingest import IngestTables, start_ingest
 from sensorlake.streaming.jobs import start_forward, start_traffic
@@ -76,7 +77,8 @@ def service_state(spark: SparkSession, root: str) -> DataFrame:
     found = None
     for name, (device, time) in tables.items():
         if path_exists(spark, f"{root}/{name}"):
-            rows = spark.read.parquet(f"{root}/{name}").select(device.alias("device"), time.alias("ts"))
+            table = live_travel_times(spark, root) if name == "travel_times" else spark.read.parquet(f"{root}/{name}")
+            rows = table.select(device.alias("device"), time.alias("ts"))
         else:
             rows = spark.createDataFrame([], "device string, ts timestamp")
         part = rows.agg(F.count("*").alias("rows"), F.count_distinct("device").alias("devices"), F.min("ts").alias("first_ts"),

@@ -332,3 +332,15 @@ def test_user_defined_device_family(spark):
     assert (got[1].device, got[1].temp, got[1].ts) == ("a", 21.5, dt.datetime(2025, 6, 3, 10))
     assert (got[3].device, got[3].ts) == ("b", T0)
     assert got[4].raw == "{broken" and got[4].device is None
+
+
+def test_a_family_loses_no_message(spark):
+    # made up: two readings without a device at the same time, values that only look like numbers, an overflow mark
+    rows = [("sensor/1/data", '{"t":"20"}', T0), ("sensor/1/data", '{"t":"21"}', T0), ("sensor/1/data", '{"i":"101","t":"21d"}', T0),
+            ("sensor/1/data", '{"i":"101","t":"19","p10":"ovf"}', T0), ("sensor/1/data", '{"i":"101","t":"18"}', T0),
+            ("sensor/1/data", '{"i":"1e2","t":"18"}', T0)]
+    parsed = {r.seq: r.reason for r in ingest.parse_dialect(_messages(spark, rows), WIFI_AS_DIALECT).collect()}
+    assert parsed == {1: "no_key", 2: "no_key", 3: "bad_number", 4: "ok", 5: "ok", 6: "bad_number"}
+    got = {r.seq: r for r in ingest.ingest_dialect(_messages(spark, rows), WIFI_AS_DIALECT).collect()}
+    assert sorted(got) == [1, 2, 4] and (got[4].pm10, got[4].temp) == (-1.0, 19.0)
+    assert (got[1].message, got[1].temp) == ('{"t":"20"}', 20.0)
