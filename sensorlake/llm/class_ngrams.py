@@ -37,8 +37,8 @@ pickle_by_value(__name__)
 SHAPES = 16
 #: Parts of a word's count that can be lent to its shape, so that sums stay whole numbers.
 PARTS = 256
-#: Entries that a task counts before it passes them on, and bytes of codes that it scores at a time.
-BUFFER, CODES = 600_000, 1 << 20
+#: Entries that a task counts before it passes them on; bytes of text, and of codes, that it handles at a time.
+BUFFER, TEXT, CODES = 1_200_000, 1 << 20, 1 << 20
 _LENGTHS = np.array([3, 5, 7, 9, 11, 14, 19])
 
 
@@ -77,7 +77,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return keys, np.bincount(at, np.concatenate([n for _, n in kept]), len(keys)).astype(np.int64)
 
     for whole in batches:
-        for batch in slices(whole):
+        for batch in slices(whole, limit=TEXT):
             kept.append(np.unique(tokens(batch.column("text"))[0], return_counts=True))
             if sum(len(k) for k, _ in kept) > BUFFER:
                 kept = [merged()]
@@ -102,7 +102,7 @@ def _tally(texts: DataFrame, entries: Callable[[np.ndarray, np.ndarray], tuple[n
             return pa.RecordBatch.from_arrays([pa.array(word), pa.array(place.astype(np.int32)), pa.array(n)], names=["word", "place", "n"])
 
         for whole in batches:
-            for batch in slices(whole):
+            for batch in slices(whole, limit=TEXT):
                 word, place = entries(*tokens(batch.column("text")))
                 kept.append((word, place, np.ones(len(word), np.int64)))
                 if sum(len(k[0]) for k in kept) > BUFFER:
@@ -334,7 +334,7 @@ def _spelled(docs: DataFrame, model: ClassModel, *keep: str) -> DataFrame:
         kind, base, own = (np.append(x, y) for x, y in ((kind, -1), (base, 0), (own, 0)))
         parts = np.append(lent * SHAPES + (words & (SHAPES - 1)), 0)
         for whole in batches:
-            for batch in slices(whole):
+            for batch in slices(whole, limit=TEXT):
                 keys, first = tokens(batch.column("text"))
                 at = find(keys)
                 rows = batch.num_rows
