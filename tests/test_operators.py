@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from sensorlake.functions.text import topic_matches
 from sensorlake.operators import correlation, ingest, monitoring, report, signals
+from sensorlake.plans.ingest import WIFI_AS_DIALECT
 from sensorlake.schemas import MEASURES
 
 T0 = dt.datetime(2025, 6, 3, 6, 30)
