@@ -83,6 +83,17 @@ def _pair_mask(blocks: np.ndarray, bi: int, bj: int) -> np.ndarray:
     return np.triu(m, k=1)
 
 
+def _shared_extremes(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``low[a, b]`` and ``high[a, b]``: extremes of series a over the slots where b has a value too, NaN without any."""
+    gaps = np.isnan(x)
+    low, high = np.empty((2, x.shape[1], x.shape[1]))
+    for a, series in enumerate(x.T):
+        shared = np.where(gaps, np.nan, series[:, None])
+        low[a] = np.fmin.reduce(shared, axis=0, initial=np.nan)
+        high[a] = np.fmax.reduce(shared, axis=0, initial=np.nan)
+    return low, high
+
+
 def _block_stats(pdf: pd.DataFrame) -> pd.DataFrame:
     """Sufficient statistics of every sensor pair of one (measure, block pair, chunk)."""
     measure = pdf["measure"].iloc[0]
@@ -109,16 +120,7 @@ def _block_stats(pdf: pd.DataFrame) -> pd.DataFrame:
     sx = x0.T @ m            # sx[a, b]: sum of x_a where both a and b are present
     sxx = (x0 * x0).T @ m
     sxy = x0.T @ x0
-    xmin = np.full(len(ia), np.nan)
-    xmax = np.full(len(ia), np.nan)
-    ymin = np.full(len(ia), np.nan)
-    ymax = np.full(len(ia), np.nan)
-    for k, (a, b) in enumerate(zip(ia, ib)):
-        both = present[:, a] & present[:, b]
-        if both.any():
-            xa, xb = x[both, a], x[both, b]
-            xmin[k], xmax[k] = xa.min(), xa.max()
-            ymin[k], ymax[k] = xb.min(), xb.max()
+    low, high = _shared_extremes(x)
     return pd.DataFrame({
         "measure": measure,
         "id_a": ids[ia].astype("int64"),
@@ -129,7 +131,7 @@ def _block_stats(pdf: pd.DataFrame) -> pd.DataFrame:
         "sxx": sxx[ia, ib],
         "syy": sxx[ib, ia],
         "sxy": sxy[ia, ib],
-        "xmin": xmin, "xmax": xmax, "ymin": ymin, "ymax": ymax,
+        "xmin": low[ia, ib], "xmax": high[ia, ib], "ymin": low[ib, ia], "ymax": high[ib, ia],
     })
 
 

@@ -169,6 +169,51 @@ def count_redeliveries(messages: DataFrame) -> DataFrame:
     )
 
 
+# Number as kits write it, with a decimal point or comma.
+LOOSE_NUMBER = "-?[0-9]+(?:[.,][0-9]+)?"
+
+
+def _loose_text(text: str, key: str) -> Column:
+    """The number at the first place where ``key`` is followed by one, in text that needn't be JSON; empty without."""
+    k = key.replace(".", "[.]")
+    words = [LOOSE_NUMBER, "ovf"] if key in ("p10", "p2.5") else [LOOSE_NUMBER]
+    quoted = "|".join(f"{q}{w}{q}" for w in words for q in "\"'")
+    found = F.regexp_extract(text, rf"""(?:"{k}"|'{k}')\s*:\s*({quoted}|{LOOSE_NUMBER}(?=[,}}]))""", 1)
+    return F.replace(F.translate(found, ",\"'", "."), F.lit("ovf"), F.lit("-1"))
+
+
+def recover_readings(messages: DataFrame) -> DataFrame:
+    """Readings of rejected and quarantined WiFi messages, read from their raw text.
+
+    The device is the one in the topic.  One row per device and time, the first with
+    any reading; keys that ``ingest_wifi`` stores are left out.  Bytes are read as
+    Latin-1, so invalid ones don't disturb the others.
+    """
+    lost = ~F.col("reason").isin(*STORED_REASONS) | (F.col("id") == -1)
+    rows = parse_wifi(messages).select("seq", "srv_ts", parse_once(F.struct(lost.alias("lost"), "id", "topic", "payload")).alias("_m"))
+    device = F.regexp_extract("_m.topic", "^[^/]*/([0-9]{1,18})/", 1).try_cast("long")
+    rows = rows.select("seq", "srv_ts", F.col("_m.lost").alias("_lost"), F.when(F.col("_m.lost"), device).otherwise(F.col("_m.id")).alias("id"),
+                       F.when(F.col("_m.lost"), F.decode("_m.payload", "ISO-8859-1")).alias("_text"))
+    # the shuffle that the grouping needs anyway comes first, so that code for parsing and for searching is compiled apart
+    rows = rows.repartition("id", "srv_ts")
+    keys = {"rssi": "r"} | {name: key for key, name in WIFI_READINGS}
+    texts = F.struct(*[_loose_text("_text", key).alias(name) for name, key in keys.items()])
+    rows = rows.select("seq", "srv_ts", "id", "_lost", parse_once(texts).alias("_t"))
+
+    def number(name: str) -> Column:
+        text = F.col(f"_t.{name}")
+        if name == "rssi":
+            return F.when(~text.contains("."), text.try_cast("smallint"))
+        return F.when(_finite(text.try_cast("double")), text.try_cast("double"))
+
+    names = ("rssi", "temp", "pm10", "pm25", "no2a", "no2b", "humidity")
+    rows = rows.select("seq", "srv_ts", "id", "_lost", parse_once(F.struct("seq", *[number(name).alias(name) for name in names])).alias("_r"))
+    useful = F.coalesce(*[F.col(f"_r.{name}").cast("double") for name in names]).isNotNull()
+    found = rows.groupBy("id", "srv_ts").agg(
+        F.min_by("_r", F.when(useful, F.col("seq"))).alias("r"), F.bool_and("_lost").alias("_lost"))
+    return found.filter("_lost AND id IS NOT NULL AND r IS NOT NULL").select("id", "srv_ts", "r.*")
+
+
 def rekey_duplicates(messages: DataFrame) -> DataFrame:
     """Keep later deliveries of a used key as quarantined rows with fresh negative ids.
 

@@ -52,6 +52,12 @@ def canary_check(probes: DataFrame, wifi: DataFrame) -> DataFrame:
                     (stored == 0).alias("lost"))
 
 
+def latest_probes(probes: DataFrame, as_of) -> DataFrame:
+    """The probes sent last up to ``as_of``: several if they share that time."""
+    sent = probes.filter(F.col("sent_ts") <= ts_lit(as_of))
+    return sent.join(F.broadcast(sent.agg(F.max("sent_ts").alias("sent_ts"))), "sent_ts")
+
+
 def parse_broker_log(log_lines: DataFrame, prefix: str = "broker-") -> DataFrame:
     """``<epoch seconds>: text`` lines split into time and text; others keep the line."""
     lines = log_lines.filter(F.col("source").startswith(prefix))
@@ -101,6 +107,22 @@ def error_changes(log_lines: DataFrame, previous_share: float = 0.6) -> DataFram
     return added.unionByName(removed)
 
 
+def error_lines(log_lines: DataFrame, share: float = 1.0) -> DataFrame:
+    """Texts of the error lines per source with their number of ``copies``, up to a ``share`` of the source's last line number."""
+    lines = log_lines.select("source", "line_no", "line").dropDuplicates(["source", "line_no"])
+    last = lines.groupBy("source").agg((F.max("line_no") * share).alias("_last"))
+    found = lines.filter(_is_error()).join(last, "source").filter("line_no <= _last")
+    return found.groupBy("source", "line").agg(F.count("*").alias("copies"))
+
+
+def changed_errors(now: DataFrame, before: DataFrame) -> DataFrame:
+    """Error lines (``error_lines``) added or removed between two checks."""
+    both = now.select("source", "line", "copies").unionByName(before.select("source", "line", (-F.col("copies")).alias("copies")))
+    more = F.col("more")
+    return both.groupBy("source", "line").agg(F.sum("copies").alias("more")).filter(more != 0).select(
+        "source", F.when(more > 0, "added").otherwise("removed").alias("change"), "line", F.abs(more).alias("copies"))
+
+
 def unregistered_devices(wifi: DataFrame, lora: DataFrame, coefficients: DataFrame,
                          registry: DataFrame) -> DataFrame:
     """Devices heard but not known, or known but never heard."""

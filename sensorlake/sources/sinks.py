@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path in its terms."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -21,13 +22,13 @@ def _fs_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if ``path`` holds data; a folder with nothing but markers doesn't."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     return fs.exists(p) and any(f.getPath().getName()[0] not in "._" for f in fs.listStatus(p))
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create the folder of a table that has no rows yet, so that a stream can watch it."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     fs.mkdirs(p)
     return path
 

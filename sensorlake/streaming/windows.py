@@ -6,28 +6,98 @@ micro-batch aggregates its rows into mergeable partials (counts and sums per
 key and window), one folder per stream run and batch.  The
 current result is the sum of partials per key and window, so a row of any age
 lands in its window and the state lives in files, not executor memory.
+
+Every sixteenth batch merges the partials of the last sixteen, every 256th those of
+the last 256, and so on, so that readers open a number of folders that grows only
+with the logarithm of the number of batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions.calibration import nan_to_null
 from sensorlake.operators.report import message_class
 from sensorlake.schemas import MEASURES, READINGS
+from sensorlake.sources.sinks import fs_path
 
 HOURLY_COUNTS = ("full", "partial", "startup")
 
 
-def _write_partials(df: DataFrame, path: str, run: str, batch_id: int) -> None:
+def _write_partials(df: DataFrame, path: str, run: str, batch_id: int) -> str:
     """Write one batch's partials to the folder of its stream run and number.
 
     A replayed batch replaces its own partials, finished or not; a stream with a
-    fresh checkpoint is another run and adds to what is there.
+    fresh checkpoint is another run and adds to what is there.  Returns the folder.
+    """
+    folder = f"{path.rstrip('/')}/run={run}/batch={int(batch_id)}"
+    df.write.mode("overwrite").parquet(folder)
+    return folder
+
+
+MERGED = 16
+
+
+def _merge_width(batch_id: int) -> int:
+    """Number of batches up to this one whose partials it merges: the largest power of ``MERGED`` that divides its position."""
+    width = 1
+    while (batch_id + 1) % (width * MERGED) == 0:
+        width *= MERGED
+    return width
+
+
+class Part(NamedTuple):
+    """A folder with the partials of a stream run's batches ``first`` to ``last``."""
+
+    first: int
+    last: int
+    folder: str
+
+    def covers(self, other: Part) -> bool:
+        return self.first <= other.first and other.last <= self.last
+
+
+def _finished(spark: SparkSession, path: str) -> dict[str, list[Part]]:
+    """The finished folders of each stream run, without those that a merged one covers."""
+    fs, pattern = fs_path(spark, f"{path.rstrip('/')}/run=*/batch=*/_SUCCESS")
+    runs: dict[str, list[Part]] = {}
+    for found in fs.globStatus(pattern) or []:
+        folder = found.getPath().getParent()
+        last, _, width = folder.getName().removeprefix("batch=").partition("_merges_")
+        runs.setdefault(folder.getParent().getName(), []).append(Part(int(last) - int(width or 1) + 1, int(last), folder.toString()))
+    return {run: [p for p in parts if not any(o != p and o.covers(p) for o in parts)] for run, parts in runs.items()}
+
+
+def read_partials(spark: SparkSession, path: str) -> DataFrame:
+    """The partials of all finished batches, each counted once."""
+    return spark.read.parquet(*[p.folder for parts in _finished(spark, path).values() for p in parts])
+
+
+def merge_partials(spark: SparkSession, path: str, run: str, batch_id: int, made: set[Part]) -> None:
+    """Merge the partials of the batches that end with this one, if it is their turn.
+
+    The merged folder counts once it is finished, and covers the others from then on, so
+    a crash before or after that loses and doubles nothing.  Covered folders in ``made``,
+    which this process wrote, are removed; those of an earlier process stay unread.
     """
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/run={run}/batch={int(batch_id)}")
+    width = _merge_width(batch_id)
+    if width == 1:
+        return
+    merged = Part(batch_id - width + 1, batch_id, f"{path.rstrip('/')}/run={run}/batch={batch_id}_merges_{width}")
+    parts = [p for p in _finished(spark, path)[f"run={run}"] if merged.covers(p)]
+    if merged[:2] not in [p[:2] for p in parts]:
+        rows = spark.read.parquet(*[p.folder for p in parts])
+        keys, sums = rows.columns[:2], rows.columns[2:]
+        rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]).write.mode("overwrite").parquet(merged.folder)
+    for old in [p for p in made if p != merged and merged.covers(p)]:
+        fs, folder = fs_path(spark, old.folder)
+        fs.delete(folder, True)
+        made.remove(old)
+    made.add(merged)
 
 
 def hourly_partials(rows: DataFrame, offset: str = "30 minutes") -> DataFrame:
@@ -87,11 +157,14 @@ def start_partials(stored: DataFrame, partial_fn, path: str, checkpoint: str,
 
     ``stored`` is a stream over the measures table the ingest stream writes, so
     the rows already follow the ingest rules (typed, first arrival per key).
+    ``read_partials`` reads the result; its first two columns are the key.
     """
+    made: set[Part] = set()
 
     def run(batch: DataFrame, batch_id: int) -> None:
         stream = batch.sparkSession.read.json(f"{checkpoint.rstrip('/')}/metadata").first().id
-        _write_partials(partial_fn(batch), path, stream, batch_id)
+        made.add(Part(batch_id, batch_id, _write_partials(partial_fn(batch), path, stream, batch_id)))
+        merge_partials(batch.sparkSession, path, stream, batch_id, made)
 
     return (stored.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
             .queryName(name).trigger(**(trigger or {"availableNow": True})).start())

@@ -16,6 +16,7 @@ from sensorlake.plans.common import DAILY_AS_OF_LOCAL, LOCAL_TZ, messages, store
 from sensorlake.plans.traffic import import_traffic
 from sensorlake.sources.sinks import append_unique, archive_then_trim, write_ordered_csv
 from sensorlake.streaming.ingest import IngestTables, ingest_batch
+from sensorlake.streaming import windows
 from sensorlake.streaming.windows import _write_partials
 
 
@@ -102,6 +103,24 @@ def test_partials_survive_a_replay_and_a_fresh_checkpoint(spark):
     assert spark.read.parquet(path).agg(F.sum("full")).first()[0] == 6
 
 
+def test_merged_partials_count_every_batch_once(spark, monkeypatch):
+    """Ten batches, two of them repeated after their merge, the last ones by a second process."""
+    monkeypatch.setattr(windows, "MERGED", 4)
+    path = os.path.join(_fresh(), "partials")
+    made = set()
+    for batch in [*range(4), 3, *range(4, 8), 7, 8, 9]:
+        if batch == 6:
+            made = set()
+        rows = spark.createDataFrame([(101, batch // 5, 1), (102, 0, 2)], "id long, window_start int, full long").coalesce(1)
+        made.add(windows.Part(batch, batch, windows._write_partials(rows, path, "one", batch)))
+        windows.merge_partials(spark, path, "one", batch, made)
+    windows._write_partials(rows, path, "two", 0)
+    got = windows.read_partials(spark, path).groupBy("id", "window_start").agg(F.sum("full")).collect()
+    assert {tuple(r) for r in got} == {(101, 0, 5), (101, 1, 6), (102, 0, 22)}
+    assert sum(map(len, windows._finished(spark, path).values())) == 2 + 2 + 1
+    assert [windows._merge_width(k) for k in (14, 15, 31, 63)] == [1, 16, 16, 64]
+
+
 def test_recent_feed_has_hash_header_and_nothing_when_empty(spark, sf0001):
     rows = exports.export_recent(stored_wifi(spark, sf0001), "2025-06-12 12:00:00")
     path = os.path.join(_fresh(), "recent")
