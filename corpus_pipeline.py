@@ -23,7 +23,9 @@ from sensorlake.session import fresh_subdir
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labelled ones, doesn't mark."""
     model = toxicity.train(docs.select("doc_id", "text"), labels(spark, base).select("doc_id", "toxic"))
-    return toxicity.score(docs, model).where("predicted = 0").select(*docs.columns)
+    # the other columns travel as one, since the score would replace those of its name
+    rows = docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("_row"))
+    return toxicity.score(rows, model).where("predicted = 0").select("text", "_row.*").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
