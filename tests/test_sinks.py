@@ -17,6 +17,7 @@ from sensorlake.plans.traffic import import_traffic
 from sensorlake.sources.sinks import append_unique, archive_then_trim, write_ordered_csv
 from sensorlake.streaming.ingest import IngestTables, ingest_batch
 from sensorlake.streaming import windows
+from sensorlake.streaming.sources import message_stream
 from sensorlake.streaming.windows import _write_partials
 
 
@@ -57,6 +58,28 @@ def test_stored_row_wins_over_a_later_arrival(spark):
     assert rows == {101: (1, 20.0), 102: (10, 5.0)}
 
 
+def test_a_day_gains_one_file_however_many_tasks_write(spark):
+    target = os.path.join(_fresh(), "t")
+    rows = spark.range(0, 4000, 1, 8).select(
+        F.col("id").alias("seq"), "id", (F.lit("2025-06-03").cast("timestamp") + F.make_dt_interval(F.col("id") % 5)).alias("srv_ts"))
+    assert append_unique(rows, target, ["id", "srv_ts"], "srv_ts") == 4000
+    files = glob.glob(f"{target}/date=*/part-*")
+    assert len(files) == len({os.path.dirname(f) for f in files}) == 5
+    assert append_unique(rows, target, ["id", "srv_ts"], "srv_ts") == 0
+    assert spark.read.parquet(target).count() == 4000
+
+
+def test_a_stream_takes_all_landed_files_at_once(spark):
+    root = _fresh()
+    for first in range(0, 50, 10):
+        spark.range(first, first + 10, 1, 1).selectExpr(
+            "id AS seq", "'sensor/101/data' AS topic", "CAST('{}' AS BINARY) AS payload", "timestamp_seconds(id) AS srv_ts").write.mode("append").parquet(f"{root}/landing")
+    batches = []
+    message_stream(spark, f"{root}/landing").writeStream.foreachBatch(lambda df, number: batches.append(df.count())).option(
+        "checkpointLocation", f"{root}/progress").trigger(availableNow=True).start().awaitTermination()
+    assert batches == [50]
+
+
 def test_archive_then_trim_keeps_every_row_and_reruns(spark, sf0001):
     rows = import_traffic(spark, sf0001)
     plan = traffic.archive_plan(rows, "2025-06-10 08:00:00")
