@@ -11,6 +11,7 @@ stream.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,25 +46,28 @@ class IngestTables:
 
 def ingest_batch(batch: DataFrame, tables: IngestTables) -> None:
     """Store one batch of messages (also usable as a plain batch job); a replay adds only what is missing."""
-    batch = batch.persist()
-    wifi = ops.parse_wifi(batch)
-    wifi = wifi.persist()
-    stored = wifi.filter(F.col("reason").isin(*ops.STORED_REASONS)).select(*ops.WIFI_COLUMNS)
+    # neither family waits for the other
+    with ThreadPool(2) as pool:
+        pool.map(lambda store: store(batch, tables), (_store_wifi, _store_lora))
+
+
+def _store_wifi(batch: DataFrame, tables: IngestTables) -> None:
+    accepted = F.col("reason").isin(*ops.STORED_REASONS)
+    # only rejects need their payload, so the others are held without it
+    wifi = ops.parse_wifi(batch).withColumn("payload", F.when(~accepted, F.col("payload"))).persist()
     # quarantined rows (id -1) are all kept; real ids follow the key rule
-    append_unique(stored, tables.wifi, ["id", "srv_ts"], "srv_ts", keyed=F.col("id") >= 0)
-    rejects = wifi.filter(~F.col("reason").isin(*ops.STORED_REASONS)).select(
-        "seq", "topic", "srv_ts", "id", "reason", "payload")
-    append_rows(rejects, tables.wifi_rejects, "srv_ts")
+    append_unique(wifi.filter(accepted).select(*ops.WIFI_COLUMNS), tables.wifi, ["id", "srv_ts"], "srv_ts", keyed=F.col("id") >= 0)
+    append_rows(wifi.filter(~accepted).select("seq", "topic", "srv_ts", "id", "reason", "payload"), tables.wifi_rejects, "srv_ts")
     wifi.unpersist()
 
-    lora = ops.parse_lora(batch).persist()
+
+def _store_lora(batch: DataFrame, tables: IngestTables) -> None:
+    bad = F.col("reason").isin("too_long", "unparseable")
+    lora = ops.parse_lora(batch).withColumn("payload", F.when(bad, F.col("payload"))).persist()
     good = lora.filter(F.col("reason") == "ok").select(*ops.LORA_COLUMNS)
     append_unique(good, tables.lora, ["hardware_serial", "server_time"], "server_time")
-    bad = lora.filter(F.col("reason").isin("too_long", "unparseable")).select(
-        "seq", "topic", "srv_ts", "reason", "payload")
-    append_rows(bad, tables.lora_rejects, "srv_ts")
+    append_rows(lora.filter(bad).select("seq", "topic", "srv_ts", "reason", "payload"), tables.lora_rejects, "srv_ts")
     lora.unpersist()
-    batch.unpersist()
 
 
 def start_ingest(messages: DataFrame, tables: IngestTables, checkpoint: str,
