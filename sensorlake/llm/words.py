@@ -83,8 +83,11 @@ class Words:
         return len(self.hashes)
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``limit`` bytes of text each, to bound memory."""
+def slices(batch: pa.RecordBatch, column: str = "text", limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``limit`` bytes of text each.
+
+    Work on words takes some sixty times the memory of their text, in every task of an executor.
+    """
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
     while at < len(sizes):

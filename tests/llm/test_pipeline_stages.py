@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 import tempfile
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sensorlake.llm import queries
+from sensorlake.llm import queries, toxicity
+from sensorlake.llm.words import Words, slices
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, score double, band string, content string"
 WORDS = [f"word{k}" for k in range(400)]
@@ -83,3 +86,17 @@ def test_columns_of_the_stored_jobs(spark, base):
         found = job(spark, base)
         assert found.columns == names.split()
         assert all(kind == "bigint" for name, kind in found.dtypes if name.startswith("n_") or name in ("start", "length", "offset", "doc_tokens"))
+
+
+def test_word_features_take_little_memory_at_a_time():
+    # texts made up for the test: 8 MB in one batch
+    texts = pa.record_batch({"text": [" ".join(f"w{k * n % 9973}" for n in range(1600)) for k in range(1000)]})
+    assert sum(map(len, texts.column("text").to_pylist())) > 8_000_000
+    tracemalloc.start()
+    rows = 0
+    for part in slices(texts):
+        toxicity.features(Words(part.column("text"), fold_case=True))
+        rows += part.num_rows
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 1000 and peak < 128 << 20
