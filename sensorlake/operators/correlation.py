@@ -2,15 +2,19 @@
 
 Correlating every pair of sensors is quadratic in the fleet.  Rather than a
 self-join that would emit one row per pair and slot, sensors are hashed into
-blocks and each (block pair, time chunk) group computes the pairs' sufficient
-statistics (count, sums, sums of squares and products, min and max) with NumPy
-matrix products.  The statistics are additive, so the chunks are then summed
-per pair by an ordinary aggregate.  Group size is bounded by
-``block_size x chunk_slots`` no matter how large the fleet or history grows.
+blocks, and their values travel as one row per sensor, measure and day.  Each pair
+of blocks meets in one task, which takes in one day after the other and keeps the
+pairs' sufficient statistics (count, sums, sums of squares and products, min and
+max), computed with NumPy matrix products.  So only values are shuffled, not
+statistics, each once per block, and memory is bounded by ``block_size`` no matter
+how large the fleet or history grows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -73,70 +77,93 @@ _STATS = T.StructType([
 ])
 
 
-def _pair_mask(blocks: np.ndarray, bi: int, bj: int) -> np.ndarray:
-    """Unordered pairs (a < b by position) whose blocks are exactly {bi, bj}."""
-    ba, bb = blocks[:, None], blocks[None, :]
-    if bi == bj:
-        m = (ba == bi) & (bb == bi)
-    else:
-        m = ((ba == bi) & (bb == bj)) | ((ba == bj) & (bb == bi))
-    return np.triu(m, k=1)
-
-
-def _shared_extremes(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``low[a, b]`` and ``high[a, b]``: extremes of series a over the slots where b has a value too, NaN without any."""
-    gaps = np.isnan(x)
-    low, high = np.empty((2, x.shape[1], x.shape[1]))
-    for a, series in enumerate(x.T):
-        shared = np.where(gaps, np.nan, series[:, None])
-        low[a] = np.fmin.reduce(shared, axis=0, initial=np.nan)
-        high[a] = np.fmax.reduce(shared, axis=0, initial=np.nan)
+_GROUP = ["measure", "bi", "bj"]
+
+
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """Rows of each chunk of a block pair together, also where they come in several batches."""
+    key, parts = None, []
+    for rows in batches:
+        for found, part in rows.groupby([*_GROUP, "chunk"], sort=False):
+            if parts and found != key:
+                yield key, pd.concat(parts)
+                parts = []
+            key = found
+            parts.append(part)
+    if parts:
+        yield key, pd.concat(parts)
+
+
+def _matrix(rows: pd.DataFrame, ids: np.ndarray, slots: int) -> np.ndarray:
+    """Slot by sensor table of one chunk, NaN where a sensor has no value."""
+    x = np.full((slots, len(ids)), np.nan)
+    if len(rows):
+        column = np.repeat(np.searchsorted(ids, rows["id"].to_numpy()), rows["at"].map(len))
+        x[np.concatenate(rows["at"].to_list()), column] = np.concatenate(rows["value"].to_list())
+    return x
+
+
+def _shared_extremes(x: np.ndarray, y: np.ndarray, n: np.ndarray, sx: np.ndarray, sxx: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``low[a, b]`` and ``high[a, b]``: extremes of series a of ``x`` over the slots where b of ``y`` has a value too.
+
+    They only serve to tell a constant series from one that varies, so a pair whose sums
+    leave no doubt that it varies gets infinite ones.
+    """
+    low, high = np.full(n.shape, np.inf), np.full(n.shape, -np.inf)
+    varies = n * sxx - sx * sx > 1e-9 * n * sxx
+    low[varies], high[varies] = -np.inf, np.inf
+    one = n == 1
+    low[one] = high[one] = sx[one]
+    doubtful = (n > 1) & ~varies
+    there = ~np.isnan(y)
+    for a in np.flatnonzero(doubtful.any(axis=1)):
+        others = np.flatnonzero(doubtful[a])
+        shared = there[:, others] & ~np.isnan(x[:, a, None])
+        low[a, others] = np.where(shared, x[:, a, None], np.inf).min(axis=0)
+        high[a, others] = np.where(shared, x[:, a, None], -np.inf).max(axis=0)
     return low, high
 
 
-def _block_stats(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sufficient statistics of every sensor pair of one (measure, block pair, chunk)."""
-    measure = pdf["measure"].iloc[0]
-    bi, bj = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
-    members = pdf[["id", "block"]].drop_duplicates("id").sort_values("id")
-    ids = members["id"].to_numpy()
-    blocks = members["block"].to_numpy()
-    pos = {v: k for k, v in enumerate(ids)}
-    data = pdf[pdf["slot"] >= 0]
-    pairs = _pair_mask(blocks, bi, bj)
-    ia, ib = np.nonzero(pairs)
-    if len(ia) == 0:
-        return pd.DataFrame(columns=[f.name for f in _STATS.fields])
-    if len(data):
-        slots, s_idx = np.unique(data["slot"].to_numpy(), return_inverse=True)
-        x = np.full((len(slots), len(ids)), np.nan)
-        x[s_idx, data["id"].map(pos).to_numpy()] = data["value"].to_numpy()
-    else:
-        x = np.full((0, len(ids)), np.nan)
-    present = ~np.isnan(x)
-    m = present.astype(float)
-    x0 = np.where(present, x, 0.0)
-    n = m.T @ m
-    sx = x0.T @ m            # sx[a, b]: sum of x_a where both a and b are present
-    sxx = (x0 * x0).T @ m
-    sxy = x0.T @ x0
-    low, high = _shared_extremes(x)
-    return pd.DataFrame({
-        "measure": measure,
-        "id_a": ids[ia].astype("int64"),
-        "id_b": ids[ib].astype("int64"),
-        "n": n[ia, ib].astype("int64"),
-        "sx": sx[ia, ib],
-        "sy": sx[ib, ia],
-        "sxx": sxx[ia, ib],
-        "syy": sxx[ib, ia],
-        "sxy": sxy[ia, ib],
-        "xmin": low[ia, ib], "xmax": high[ia, ib], "ymin": low[ib, ia], "ymax": high[ib, ia],
-    })
-
-
-def pairwise_correlation(slots: DataFrame, measures=CORR_MEASURES, block_size: int = 64,
-                         chunk_slots: int = 2016, min_n: int = MIN_SHARED_SLOTS,
+def _pair_stats(slots: int):
+    """Sufficient statistics of every sensor pair, from rows sorted by measure, block pair and chunk."""
+
+    def stats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for (measure, bi, bj), chunks in groupby(_chunks(batches), key=lambda c: c[0][:3]):
+            _, members = next(chunks)
+            a, b = (np.sort(members.loc[members["block"] == k, "id"].to_numpy()) for k in (bi, bj))
+            sums = np.zeros((6, len(a), len(b)))
+            low, high = (np.full((2, len(a), len(b)), end) for end in (np.inf, -np.inf))
+            for _, rows in chunks:
+                x = _matrix(rows[rows["block"] == bi], a, slots)
+                y = x if bi == bj else _matrix(rows[rows["block"] == bj], b, slots)
+                in_x, in_y = (~np.isnan(v) * 1.0 for v in (x, y))
+                x0, y0 = (np.nan_to_num(v) for v in (x, y))
+                part = np.stack([in_x.T @ in_y, x0.T @ in_y, in_x.T @ y0, (x0 * x0).T @ in_y, in_x.T @ (y0 * y0), x0.T @ y0])
+                n, sx, sy, sxx, syy, _ = part
+                sums += part
+                ends_x, ends_y = _shared_extremes(x, y, n, sx, sxx), _shared_extremes(y, x, n.T, sy.T, syy.T)
+                low = np.minimum(low, [ends_x[0], ends_y[0].T])
+                high = np.maximum(high, [ends_x[1], ends_y[1].T])
+            ia, ib = np.nonzero(a[:, None] < b if bi == bj else np.ones((len(a), len(b)), bool))
+            n, sx, sy, sxx, syy, sxy = sums[:, ia, ib]
+            (xmin, ymin), (xmax, ymax) = low[:, ia, ib], high[:, ia, ib]
+            swap = a[ia] > b[ib]
+
+            def ordered(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                return np.where(swap, other, one), np.where(swap, one, other)
+
+            found = {"measure": measure, "n": n.astype("int64"), "sxy": sxy}
+            for names, values in ((("id_a", "id_b"), (a[ia], b[ib])), (("sx", "sy"), (sx, sy)), (("sxx", "syy"), (sxx, syy)),
+                                  (("xmin", "ymin"), (xmin, ymin)), (("xmax", "ymax"), (xmax, ymax))):
+                found |= zip(names, ordered(*values))
+            if len(ia):
+                yield pd.DataFrame(found)[_STATS.names]
+
+    return stats
+
+
+def pairwise_correlation(slots: DataFrame, measures=CORR_MEASURES, block_size: int = 512,
+                         chunk_slots: int = 288, min_n: int = MIN_SHARED_SLOTS,
                          alpha: float = 0.05) -> DataFrame:
     """Pearson ``r`` and shared-slot count ``n`` for every sensor pair ``a < b`` and
     measure, with the two-sided p-value and the sample-size and significance flags.
@@ -149,38 +176,26 @@ def pairwise_correlation(slots: DataFrame, measures=CORR_MEASURES, block_size: i
     ids = slots.select("id").distinct()
     n_blocks = ids.select(F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(block_size)))
                           .cast("int")).scalar()
-    long = slots.select("id", F.floor(F.unix_micros("slot_start") / F.lit(SLOT_US)).cast("long")
-                        .alias("slot"), *[F.col(c).cast("double") for c in measures]) \
-        .unpivot(["id", "slot"], measures, "measure", "value").filter(F.col("value").isNotNull())
     # Centre each sensor's series: Pearson is shift-invariant and centred sums lose
     # no precision to cancellation.
-    centre = long.groupBy("id", "measure").agg(F.avg("value").alias("_mu"))
-    long = long.join(centre, ["id", "measure"]).select(
-        "id", "slot", "measure", (F.col("value") - F.col("_mu")).alias("value"))
+    wide = slots.select("id", F.floor(F.unix_micros("slot_start") / F.lit(SLOT_US)).cast("long").alias("slot"),
+                        *[F.col(c).cast("double").alias(c) for c in measures])
+    centre = wide.groupBy("id").agg(*[F.avg(c).alias(f"_mu_{c}") for c in measures])
+    at = F.pmod("slot", F.lit(chunk_slots)).cast("int").alias("at")
+    points = [F.collect_list(F.when(F.col(c).isNotNull(), F.struct(at, (F.col(c) - F.col(f"_mu_{c}")).alias("value")))).alias(c) for c in measures]
+    packed = wide.join(centre, "id").groupBy("id", F.floor(F.col("slot") / F.lit(chunk_slots)).cast("long").alias("chunk")).agg(*points) \
+        .unpivot(["id", "chunk"], measures, "measure", "points").filter(F.size("points") > 0)
+    # Membership rows, before all chunks, make every pair of a block pair appear, even
+    # when the two series never overlap.
+    members = ids.select("id", F.lit(None).cast("long").alias("chunk"), F.explode(F.array(*[F.lit(m) for m in measures])).alias("measure"),
+                         F.lit(None).cast(packed.schema["points"].dataType).alias("points"))
     block = F.pmod(F.xxhash64("id"), n_blocks).cast("int")
-    long = long.withColumn("block", block).withColumn(
-        "chunk", F.floor(F.col("slot") / F.lit(chunk_slots)).cast("long"))
-    # Membership rows (slot -1) make every pair of a block pair appear, even when
-    # the two series never overlap.
-    members = ids.withColumn("block", block).select(
-        "id", F.lit(-1).cast("long").alias("slot"),
-        F.explode(F.array(*[F.lit(m) for m in measures])).alias("measure"),
-        F.lit(None).cast("double").alias("value"), "block", F.lit(-1).cast("long").alias("chunk"))
-    both = long.unionByName(members)
-    other = F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other")
-    spread = both.select("*", other)
-    spread = spread.select("id", "slot", "measure", "value", "block", "chunk",
-                           F.least("block", "other").alias("bi"),
-                           F.greatest("block", "other").alias("bj"))
-    stats = spread.groupBy("measure", "bi", "bj", "chunk").applyInPandas(_block_stats, _STATS)
-    stats = stats.select("measure", "id_a", "id_b", "n", "sx", "sy", "sxx", "syy", "sxy",
-                         *[F.when(~F.isnan(c), F.col(c)).alias(c)
-                           for c in ("xmin", "xmax", "ymin", "ymax")])
-    total = stats.groupBy("measure", "id_a", "id_b").agg(
-        F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"),
-        F.sum("sxx").alias("sxx"), F.sum("syy").alias("syy"), F.sum("sxy").alias("sxy"),
-        F.min("xmin").alias("xmin"), F.max("xmax").alias("xmax"),
-        F.min("ymin").alias("ymin"), F.max("ymax").alias("ymax"))
+    spread = packed.unionByName(members).select(
+        "id", F.coalesce("chunk", F.lit(-1 << 62)).alias("chunk"), "measure", F.col("points.at").alias("at"), F.col("points.value").alias("value"),
+        block.alias("block"), F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other"))
+    spread = spread.select("measure", F.least("block", "other").alias("bi"), F.greatest("block", "other").alias("bj"),
+                           "chunk", "id", "block", "at", "value")
+    total = spread.repartition(*_GROUP).sortWithinPartitions(*_GROUP, "chunk").mapInPandas(_pair_stats(chunk_slots), _STATS)
     n = F.col("n")
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     vy = F.col("syy") - F.col("sy") * F.col("sy") / n
@@ -203,15 +218,14 @@ def correlation_matrix(pairs: DataFrame, slots: DataFrame, measures=CORR_MEASURE
     Built from the pair table mirrored, plus one diagonal row per sensor whose
     ``n`` is the number of slots with a value.
     """
-    upper = pairs.select("measure", F.col("id_a").alias("id_x"), F.col("id_b").alias("id_y"), "r", "n")
-    lower = pairs.select("measure", F.col("id_b").alias("id_x"), F.col("id_a").alias("id_y"), "r", "n")
+    # both orders from one row, so that the pairs are computed once
+    orders = F.array(*[F.struct(F.col(x).alias("id_x"), F.col(y).alias("id_y")) for x, y in (("id_a", "id_b"), ("id_b", "id_a"))])
+    off = pairs.select("measure", F.inline(orders), F.coalesce("r", F.lit(fill)).alias("r"), "n")
     diag = slots.select("id", *[F.col(c).cast("double") for c in measures]).unpivot(
         ["id"], list(measures), "measure", "value").groupBy("measure", "id").agg(
         F.count("value").alias("n")).select(
         "measure", F.col("id").alias("id_x"), F.col("id").alias("id_y"),
         F.lit(1.0).alias("r"), "n")
-    off = upper.unionByName(lower).select(
-        "measure", "id_x", "id_y", F.coalesce(F.col("r"), F.lit(fill)).alias("r"), "n")
     return off.unionByName(diag)
 
 

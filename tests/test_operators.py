@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -139,6 +140,24 @@ def test_pairwise_correlation_example(spark):
     assert len(got) == 6
 
 
+def test_correlation_over_blocks_and_days_shuffles_no_statistics(spark):
+    base, draw = dt.datetime(2025, 6, 3), np.random.default_rng(5)
+    series = {i: draw.normal(50, 9, 40) for i in range(9)} | {9: np.full(40, 7.3)}
+    present = {i: draw.random(40) < 0.8 for i in series}
+    rows = [(i, base + dt.timedelta(minutes=5 * k), float(v)) for i, x in series.items() for k, v in enumerate(x) if present[i][k]]
+    slots = spark.createDataFrame(rows, "id long, slot_start timestamp, temp double").localCheckpoint()
+    pairs = correlation.pairwise_correlation(slots, measures=["temp"], block_size=3, chunk_slots=7)
+    got = {(r.id_a, r.id_b): (r.r, r.n) for r in pairs.collect()}
+    assert len(got) == 45
+    for (a, b), (r, n) in got.items():
+        both = present[a] & present[b]
+        assert a < b and n == both.sum()
+        assert r is None if b == 9 else abs(r - np.corrcoef(series[a][both], series[b][both])[0, 1]) < 1e-9
+    plan = correlation.correlation_matrix(pairs, slots, measures=["temp"])._jdf.queryExecution().optimizedPlan().toString()
+    # the pairs are computed once, and nothing is grouped by pair afterwards
+    assert plan.count("MapInPandas") == 1 and "id_a" not in "".join(line for line in plan.splitlines() if "Aggregate" in line)
+
+
 def test_correlation_matrix_mirrors_and_fills(spark):
     pairs = spark.createDataFrame([("temp", 1, 2, 0.6, 4), ("temp", 1, 3, None, 4)],
                                   "measure string, id_a long, id_b long, r double, n long")
