@@ -106,6 +106,20 @@ def test_refused_messages_are_sent_until_accepted(spark, root):
     assert len(rows) == 60 and all(r.accepted and r.attempts == r.seq % 7 + 1 for r in rows)
 
 
+def test_a_batch_reads_only_its_own_messages(spark, root, monkeypatch):
+    rows = spark.range(50).select(F.col("id").alias("seq"), F.lit(1).cast("long").alias("device_id"), F.lit("t").alias("topic"), F.lit("b").alias("body"))
+    sender, reads = delivery.Delivery(spark, root, lambda *message: None, limit=10), []
+    state = sender.state
+    monkeypatch.setattr(sender, "state", lambda: reads.append(1) or state())
+    for number in range(3):
+        sender.batch(rows.filter("seq < 40" if number == 0 else "false"), number)
+        assert state().filter("accepted").count() == 10 * (number + 1)
+    assert len(reads) == 1
+    sender.batch(rows.filter("seq >= 40"), 3)       # new rows end the plan
+    sender.batch(rows.filter("false"), 4)
+    assert len(reads) == 2 and state().filter("accepted AND attempts = 1").count() == 50
+
+
 def test_silences_alert_once_and_late_readings_split_them(spark, root):
     def heard(*rows):
         silences.watch_batch(_landed(spark, [(k, f"sensor/{i}/data", {"i": str(i), "t": "20"}, at) for k, (i, at) in enumerate(rows)]), root)
