@@ -128,8 +128,8 @@ def hourly_from_partials(partials: DataFrame, missing: str = "zero") -> DataFram
                       *[mean(c).alias(c) for c in READINGS])
 
 
-def trailing_partials(rows: DataFrame, span: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
-    """Per (id, window end): counts and sums for windows ``(end - span, end]``.
+def trailing_partials(rows: DataFrame, slide: str = "5 minutes") -> DataFrame:
+    """Per (id, slot end): counts and sums for slots ``(end - slide, end]``, of which every sliding window consists.
 
     Spark windows are ``[start, end)``; shifting the time back by one microsecond
     turns them into ``(start, end]``.
@@ -137,13 +137,17 @@ def trailing_partials(rows: DataFrame, span: str = "1 hour", slide: str = "5 min
     r = rows.select("id", "srv_ts", *[nan_to_null(c).alias(c) for c in MEASURES]).filter(
         F.col("temp").isNotNull())
     shifted = F.col("srv_ts") - F.expr("INTERVAL 1 MICROSECOND")
-    return r.groupBy("id", F.window(shifted, span, slide).end.alias("window_end")).agg(
+    return r.groupBy("id", F.window(shifted, slide).end.alias("slot_end")).agg(
         F.count(F.lit(1)).alias("n"),
         *[F.sum(c).alias(f"s_{c}") for c in MEASURES], *[F.count(c).alias(f"n_{c}") for c in MEASURES])
 
 
-def trailing_from_partials(partials: DataFrame) -> DataFrame:
-    agg = partials.groupBy("id", "window_end").agg(
+def trailing_from_partials(partials: DataFrame, span: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
+    """Means per (id, window end) for windows ``(end - span, end]``; ``span`` is a multiple of the slots' ``slide``."""
+    # the slots of a day lie together, so that most windows are summed before they are shuffled
+    slots = partials.repartition("id", F.to_date("slot_end"))
+    ends = F.expr(f"sequence(slot_end, slot_end + INTERVAL {span} - INTERVAL {slide}, INTERVAL {slide})")
+    agg = slots.withColumn("window_end", F.explode(ends)).groupBy("id", "window_end").agg(
         F.sum("n").alias("n"), *[F.sum(f"s_{c}").alias(f"s_{c}") for c in MEASURES],
         *[F.sum(f"n_{c}").alias(f"n_{c}") for c in MEASURES])
     return agg.select("id", "window_end", F.col("n").cast("long").alias("n"),

@@ -14,6 +14,7 @@ from sensorlake.plans import ingest as ingest_jobs
 from sensorlake.plans import report
 from sensorlake.plans.common import DAILY_AS_OF_LOCAL, LOCAL_TZ, messages, stored_wifi
 from sensorlake.plans.traffic import import_traffic
+from sensorlake.schemas import MEASURES
 from sensorlake.sources.sinks import append_unique, archive_then_trim, write_ordered_csv
 from sensorlake.streaming.ingest import IngestTables, ingest_batch
 from sensorlake.streaming import windows
@@ -176,3 +177,14 @@ def test_concentrations_csv_is_ordered(spark, sf0001):
     keys = [(int(ln.split(",")[0]), ln.split(",")[1]) for ln in lines]
     assert len(keys) == conc.count()
     assert keys == sorted(keys, key=lambda k: (k[0], k[1] == "", k[1]))
+
+
+def test_a_reading_is_kept_once_for_all_sliding_windows(spark):
+    schema = "id long, srv_ts timestamp, " + ", ".join(f"{c} double" for c in MEASURES)
+    rows = spark.createDataFrame([(101, dt.datetime(2025, 6, 3, 12, minute), *[value] * len(MEASURES)) for minute, value in ((5, 1.0), (6, 4.0))], schema)
+    slots = windows.trailing_partials(rows)
+    assert slots.count() == 2
+    means = {r.window_end: (r.n, r.temp) for r in windows.trailing_from_partials(slots).collect()}
+    noon = dt.datetime(2025, 6, 3, 12)
+    want = {5: (1, 1.0), 65: (1, 4.0)} | {minute: (2, 2.5) for minute in range(10, 65, 5)}
+    assert means == {noon + dt.timedelta(minutes=minute): mean for minute, mean in want.items()}
