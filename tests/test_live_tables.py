@@ -5,6 +5,7 @@ All messages below are made up for the tests.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import json
 import tempfile
@@ -69,6 +70,20 @@ def test_redeliveries_of_a_later_night_count(spark, root):
     assert [(r.added, r.changed, r.total) for r in log] == [(1, 0, 1), (0, 1, 1), (0, 1, 1)]
 
 
+def test_a_batch_is_claimed_once(spark, root):
+    asked = []
+    counted = [dataclasses.replace(f, claims=lambda f=f: asked.append(f.name) or f.claims()) for f in families.FAMILIES]
+    older = rb'{"dev\u005feui": "n1", "payload": "x", "fields": {"temp": 20.0}, "metadata": []}'
+    landed = _landed(spark, [(1, "a/devices/n1/up", older, 0), (2, "a/devices/n2/up", {"hardware_serial": "s", "note": "no dev_eui or fields"}, 1),
+                             (3, "sensor/104/data", {"i": 104, "t": "20.5"}, 2), (4, "sensor/104/status", {}, 3)])
+    families.store_batch(landed, root, counted)
+    assert sorted(asked) == ["lora", "lora_v1", "wifi"]
+    fates = {r.seq: (r.family, r.fate) for r in families.message_fates(spark, root).collect()}
+    assert fates == {1: ("lora_v1", "stored"), 2: ("lora", "rejected"), 3: ("wifi", "stored"), 4: ("none", "ignored")}
+    kept = {r.seq: (r.srv_ts, r.topic) for r in families.set_aside(spark, root).collect()}
+    assert kept == {2: (T0 + dt.timedelta(minutes=1), "a/devices/n2/up"), 4: (T0 + dt.timedelta(minutes=3), None)}
+
+
 def test_a_declared_family_is_stored_across_a_restart(spark, root):
     thermo = families.Family.from_dialect(Dialect(
         name="thermo", topic_filter="thermo/+/reading", keys=("device", "ts"), time_field="at", error_column="raw",
