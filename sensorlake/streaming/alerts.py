@@ -1,67 +1,46 @@
-"""Continuous stale-device alerts with per-device state.
+"""Continuous stale-device alerts with the newest time of every device as state.
 
-State per kit is the newest arrival time seen so far.  A row newer than that by
-more than the threshold raises one alert for the gap it closes; older (late)
-rows raise nothing.  Rows are handled in landing order (``seq``) within each
-micro-batch, so the alerts do not depend on where batches begin and end.
+A row newer than all earlier ones of its kit by more than the threshold raises one
+alert for the gap it closes; older (late) rows raise nothing.  Rows count in landing
+order (``seq``), so the alerts do not depend on where batches begin and end.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sensorlake.operators import ingest as ops
-from sensorlake.session import pickle_by_value
-
-pickle_by_value(__name__)
-
-ALERTS = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("last_seen", T.TimestampType()),
-    T.StructField("resumed", T.TimestampType()),
-])
-STATE = T.StructType([T.StructField("newest_us", T.LongType())])
-
+from sensorlake.operators.monitoring import stale_gaps
+from sensorlake.sources.progress import read_or_empty
+from sensorlake.sources.sinks import insert_if_absent
 
-def _gap_alerts(threshold_us: int):
-    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq")
-        times = rows["ts_us"].to_numpy()
-        if state.exists:
-            times = np.concatenate([[state.get[0]], times])
-        newest = np.maximum.accumulate(times)
-        gaps = np.flatnonzero(times[1:] - newest[:-1] > threshold_us)
-        state.update((int(newest[-1]),))
-        if len(gaps):
-            yield pd.DataFrame({
-                "id": int(key[0]),
-                "last_seen": pd.to_datetime(newest[gaps], unit="us"),
-                "resumed": pd.to_datetime(times[gaps + 1], unit="us"),
-            })
+ALERTS = "id long, last_seen timestamp, resumed timestamp"
+NEWEST = "id long, srv_ts timestamp"
+#: Order of the times known before a batch: ahead of every message.
+BEFORE = -(1 << 63)
 
-    return update
 
+def alert_batch(messages: DataFrame, number: int, sink: str, newest: str, after_minutes: int = 30, min_id: int = 100) -> None:
+    """Add the alerts of one batch to ``sink``, and the newest time of every kit after it to ``newest``.
 
-def stale_alerts(messages: DataFrame, after_minutes: int = 30, min_id: int = 100) -> DataFrame:
-    """Alert rows (id, last_seen, resumed) for silences longer than ``after_minutes``."""
+    Each batch has a folder of its own there and starts from the one before, so a
+    batch that is repeated after a failure finds the same times and adds only what is missing.
+    """
+    spark = messages.sparkSession
     rows = ops.parse_wifi(messages).filter(
         F.col("reason").isin(*ops.STORED_REASONS) & (F.col("id") > min_id) & F.col("srv_ts").isNotNull())
-    rows = rows.select("id", "seq", F.unix_micros("srv_ts").alias("ts_us"))
-    return rows.groupBy("id").applyInPandasWithState(
-        _gap_alerts(after_minutes * 60_000_000), ALERTS, STATE, "append", GroupStateTimeout.NoTimeout)
+    known = read_or_empty(spark, f"{newest}/{number - 1}", NEWEST).select("id", "srv_ts", F.lit(BEFORE).alias("seq"))
+    rows = rows.select("id", "srv_ts", "seq").unionByName(known).persist()
+    found = stale_gaps(rows, after_minutes, min_id)
+    insert_if_absent(found, read_or_empty(spark, sink, ALERTS), ["id", "last_seen"]).hint("rebalance").write.mode("append").parquet(sink)
+    rows.groupBy("id").agg(F.max("srv_ts").alias("srv_ts")).write.mode("append").parquet(f"{newest}/{number}")
+    rows.unpersist()
 
 
 def start_stale_alerts(messages: DataFrame, sink: str, checkpoint: str,
                        after_minutes: int = 30, trigger: dict | None = None) -> StreamingQuery:
-    """Write alerts to a Parquet sink (exactly once through the sink's log)."""
-    return (stale_alerts(messages, after_minutes).writeStream.format("parquet")
-            .option("path", sink).option("checkpointLocation", checkpoint)
-            .outputMode("append").queryName("stale-alerts").trigger(**(trigger or {"availableNow": True})).start())
+    """Write one alert (id, last_seen, resumed) for each silence longer than ``after_minutes`` to a Parquet table."""
+    return (messages.writeStream.foreachBatch(lambda df, number: alert_batch(df, number, sink, f"{checkpoint}-newest", after_minutes))
+            .option("checkpointLocation", checkpoint).queryName("stale-alerts").trigger(**(trigger or {"availableNow": True})).start())

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from sensorlake.operators.ingest import Dialect
 from sensorlake.plans import current, ingest, monitoring, nightly, store
 from sensorlake.plans.common import AS_OF, messages, table
-from sensorlake.streaming import delivery, families, silences
+from sensorlake.streaming import alerts, delivery, families, silences
 from sensorlake.streaming.sources import message_stream
 
 T0 = dt.datetime(2025, 6, 3, 12)
@@ -162,3 +162,12 @@ def test_live_import_and_nightly_run_share_travel_times(spark, sf0001, root):
         live, archive = store.store_travel_times(spark, sf0001, root, "2025-06-03 08:00:00")
         assert store.traffic_batch(snapshots, f"{root}/travel_times") == 0
         assert live.count() + spark.read.parquet(archive).count() == want and live.count() > 0
+
+
+def test_a_repeated_batch_raises_no_second_alert(spark, root):
+    batches = [[(1, 0), (2, 45), (3, 10)], [(4, 40), (5, 80), (6, 81)], [(7, 200)]]
+    for number, rows in [(0, batches[0]), (1, batches[1]), (1, batches[1]), (2, batches[2])]:
+        landed = _landed(spark, [(seq, "sensor/101/data", {"i": 101, "t": "20"}, at) for seq, at in rows])
+        alerts.alert_batch(landed, number, f"{root}/alerts", f"{root}/newest")
+    got = spark.read.parquet(f"{root}/alerts").orderBy("last_seen").collect()
+    assert [((r.last_seen - T0).seconds // 60, (r.resumed - T0).seconds // 60) for r in got] == [(0, 45), (45, 80), (81, 200)]
