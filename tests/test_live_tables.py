@@ -84,6 +84,30 @@ def test_a_batch_is_claimed_once(spark, root):
     assert kept == {2: (T0 + dt.timedelta(minutes=1), "a/devices/n2/up"), 4: (T0 + dt.timedelta(minutes=3), None)}
 
 
+def test_a_batch_is_read_and_judged_once(spark, root):
+    read, judged = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    def seen(key):
+        judged.add(1)
+        return key
+
+    landed = _landed(spark, [(seq, "sensor/101/data", {"i": 101, "t": "20"}, at) for seq, at in enumerate((0, 1, 0, 2, 1))])
+    assert nightly.catch_up(landed.mapInPandas(counted, landed.schema), root) == 1
+    assert read.value == 5
+    key = F.udf(seen).asNondeterministic()
+    wifi = dataclasses.replace(families.WIFI, key=lambda: key(families.text_key("id", F.unix_micros("srv_ts"))))
+    for rows, highest, judgements in (("seq < 2", 1, 2), ("seq >= 2", 4, 2 + 3 + 2), ("false", None, 7)):
+        assert families.store_batch(landed.filter(rows), f"{root}/own", [wifi]) == highest
+        assert judged.value == judgements           # new rows, and the stored ones of the same day
+    fates = {r.seq: r.fate for r in families.message_fates(spark, f"{root}/own", [wifi]).collect()}
+    assert fates == {0: "stored", 1: "stored", 2: "repeated", 3: "stored", 4: "repeated"}
+
+
 def test_a_declared_family_is_stored_across_a_restart(spark, root):
     thermo = families.Family.from_dialect(Dialect(
         name="thermo", topic_filter="thermo/+/reading", keys=("device", "ts"), time_field="at", error_column="raw",
