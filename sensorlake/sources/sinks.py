resume_deliveries: build the portal payloads once for both runs

Symptom: The second delivery run parsed all messages again and rebuilt every payload, only to find that the outbox had them.
Evidence: With 202,564 messages, two runs read 810,256 rows of the messages table: once for each device family and run. Payloads that the caller had persisted were dropped by the outbox writer.
Fix: The job keeps the payloads on local disks until both runs are done, and the outbox writer leaves alone what its caller has persisted. The first write to a new outbox no longer caches the payloads, as there is nothing to compare them with.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2187 -> 2001 s, shuffle 8.06 -> 7.22 GB, spill 0.00 -> 0.00 GB, read 33.17 -> 12.47 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 11925 -> 7280 s, shuffle 48.27 -> 43.25 GB, spill 2.47 -> 2.47 GB, read 141.10 -> 74.88 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2106 -> 1890 s, shuffle 7.84 -> 7.02 GB, spill 0.00 -> 0.00 GB, read 32.36 -> 12.18 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -95,12 +95,21 @@ def append_rows(df: DataFrame, target: str, ts_col: str, row_key=("seq",)) -> in
 
 
 def append_outbox(payloads: DataFrame, target: str) -> None:
-    """Add portal payloads that the outbox lacks; only its part with the same range of ``seq`` is read."""
-    spark, rows = payloads.sparkSession, payloads.persist()
+    """Add portal payloads that the outbox lacks; only its part with the same range of ``seq`` is read.
+
+    Payloads that the caller has persisted stay so for its next run.
+    """
+    spark = payloads.sparkSession
+    if not path_exists(spark, target):
+        payloads.write.mode("append").parquet(target)
+        return
+    held = payloads.storageLevel.useMemory or payloads.storageLevel.useDisk
+    rows = payloads if held else payloads.persist()
     low, high = rows.agg(F.min("seq"), F.max("seq")).first()
-    stored = spark.read.parquet(target).filter(F.col("seq").between(low, high)) if low is not None and path_exists(spark, target) else None
+    stored = spark.read.parquet(target).filter(F.col("seq").between(low, high)) if low is not None else None
     insert_if_absent(rows, stored, ["seq", "topic"]).write.mode("append").parquet(target)
-    rows.unpersist()
+    if not held:
+        rows.unpersist()
 
 
 def archive_then_trim(traveltime: DataFrame, plan: DataFrame, archive_root: str, live_root: str) -> tuple:

@@ -58,6 +58,17 @@ def test_delivered_messages_are_not_sent_again(spark, sf0001, target):
     assert (tried.delivered == 1).all() and set(tried.tries) == {1, 2}
 
 
+def test_a_repeated_delivery_finds_the_payloads_that_the_caller_holds(spark, sf0001, target):
+    payloads = exports.forward_readings(spark, sf0001).persist()
+    for sent in (payloads.count(), 0):
+        tried = spark.sparkContext.accumulator(0)
+        store.deliver_outbox(spark, sf0001, target, lambda topic, body, seq, tried=tried: tried.add(1))
+        assert tried.value == sent
+        assert exports.forward_readings(spark, sf0001).storageLevel.useMemory
+    payloads.unpersist()
+    assert spark.read.parquet(f"{target}/outbox").select(*payloads.columns).exceptAll(payloads).isEmpty()
+
+
 def test_traffic_is_stored_once_and_archived(spark, sf0001, target):
     want = traffic.import_traffic(spark, sf0001).count()
     first, second = (store.store_traffic(spark, sf0001, f"{target}/traveltime") for _ in range(2))
