@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -51,22 +51,30 @@ def ingest_batch(batch: DataFrame, tables: IngestTables) -> None:
         pool.map(lambda store: store(batch, tables), (_store_wifi, _store_lora))
 
 
+def _days(rows: DataFrame, good: Column, bad: Column, time: str) -> tuple[list, list]:
+    """Dates of the good rows by ``time`` and of the bad ones by arrival, found in one pass."""
+    dates = [F.collect_set(F.when(kind, F.to_date(ts))) for kind, ts in ((good, time), (bad, "srv_ts"))]
+    return tuple(rows.agg(*dates).first())
+
+
 def _store_wifi(batch: DataFrame, tables: IngestTables) -> None:
     accepted = F.col("reason").isin(*ops.STORED_REASONS)
     # only rejects need their payload, so the others are held without it
     wifi = ops.parse_wifi(batch).withColumn("payload", F.when(~accepted, F.col("payload"))).persist()
+    days, reject_days = _days(wifi, accepted, ~accepted, "srv_ts")
     # quarantined rows (id -1) are all kept; real ids follow the key rule
-    append_unique(wifi.filter(accepted).select(*ops.WIFI_COLUMNS), tables.wifi, ["id", "srv_ts"], "srv_ts", keyed=F.col("id") >= 0)
-    append_rows(wifi.filter(~accepted).select("seq", "topic", "srv_ts", "id", "reason", "payload"), tables.wifi_rejects, "srv_ts")
+    append_unique(wifi.filter(accepted).select(*ops.WIFI_COLUMNS), tables.wifi, ["id", "srv_ts"], "srv_ts", keyed=F.col("id") >= 0, days=days)
+    append_rows(wifi.filter(~accepted).select("seq", "topic", "srv_ts", "id", "reason", "payload"), tables.wifi_rejects, "srv_ts", days=reject_days)
     wifi.unpersist()
 
 
 def _store_lora(batch: DataFrame, tables: IngestTables) -> None:
     bad = F.col("reason").isin("too_long", "unparseable")
     lora = ops.parse_lora(batch).withColumn("payload", F.when(bad, F.col("payload"))).persist()
-    good = lora.filter(F.col("reason") == "ok").select(*ops.LORA_COLUMNS)
-    append_unique(good, tables.lora, ["hardware_serial", "server_time"], "server_time")
-    append_rows(lora.filter(bad).select("seq", "topic", "srv_ts", "reason", "payload"), tables.lora_rejects, "srv_ts")
+    good = F.col("reason") == "ok"
+    days, reject_days = _days(lora, good, bad, "server_time")
+    append_unique(lora.filter(good).select(*ops.LORA_COLUMNS), tables.lora, ["hardware_serial", "server_time"], "server_time", days=days)
+    append_rows(lora.filter(bad).select("seq", "topic", "srv_ts", "reason", "payload"), tables.lora_rejects, "srv_ts", days=reject_days)
     lora.unpersist()
 
 

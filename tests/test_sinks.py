@@ -15,6 +15,7 @@ from sensorlake.plans import report
 from sensorlake.plans.common import DAILY_AS_OF_LOCAL, LOCAL_TZ, messages, stored_wifi
 from sensorlake.plans.traffic import import_traffic
 from sensorlake.schemas import MEASURES
+from sensorlake.sources import sinks
 from sensorlake.sources.sinks import append_unique, archive_then_trim, write_ordered_csv
 from sensorlake.streaming.ingest import IngestTables, ingest_batch
 from sensorlake.streaming import windows
@@ -47,6 +48,22 @@ def test_batch_ingest_is_idempotent_and_complete(spark, sf0001):
     assert lora.count() == ingest_jobs.ingest_lora_messages(spark, sf0001).count()
 
 
+def test_one_pass_per_family_finds_the_days_of_a_batch(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "touched_days", None)    # no table looks for its own days
+    noon = dt.datetime(2025, 6, 3, 12)
+    uplink = b'{"hardware_serial": "s1", "payload_fields": {"temp": 20.0}, "metadata": {"time": "2025-06-01T12:00:00Z"}}'
+    # made-up messages: a reading, a bad number, an unreadable text, an uplink that was two days on its way
+    rows = [("sensor/101/data", b'{"i": "101", "t": "20"}', noon), ("sensor/101/data", b'{"i": "101", "t": "warm"}', noon + dt.timedelta(days=1)),
+            ("sensor/102/data", b"{", noon), ("a/devices/n1/up", uplink, noon)]
+    batch = spark.createDataFrame([(seq, topic, bytearray(payload), at) for seq, (topic, payload, at) in enumerate(rows)],
+                                  "seq long, topic string, payload binary, srv_ts timestamp")
+    tables = IngestTables(_fresh())
+    for _ in range(2):
+        ingest_batch(batch, tables)
+        stored = [sorted((r.seq, r.date.day) for r in spark.read.parquet(t).collect()) for t in (tables.wifi, tables.wifi_rejects, tables.lora)]
+        assert stored == [[(0, 3), (2, 3)], [(1, 4)], [(3, 1)]]
+
+
 def test_stored_row_wins_over_a_later_arrival(spark):
     target = os.path.join(_fresh(), "t")
     t0 = dt.datetime(2025, 6, 3, 12)
